@@ -40,3 +40,8 @@ def assert_same(df, con, sql, ordered: bool = False, columns=None):
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: {g} != {w}"
+
+
+def sorted_rows(df):
+    """Rows of ``df`` in a canonical order (NULLs sort apart from values)."""
+    return sorted(spark_rows(df), key=_key)

@@ -11,7 +11,7 @@ from authlens.operators import lifecycle
 from authlens.plans import lifecycle as plans
 from authlens.schemas import ALERTS
 from authlens.sources import read_table
-from tests.compare import assert_same, spark_rows
+from tests.compare import assert_same, sorted_rows
 
 PLANS = {"end_sessions": plans.end_sessions, "acknowledge_alerts": plans.acknowledge_alerts,
          "resolve_alerts": plans.resolve_alerts, "apply_alert_actions": plans.apply_alert_actions}
@@ -112,12 +112,12 @@ def test_jobs_are_idempotent(spark, sf_dir, scratch_dir):
     ends = read_table(spark, sf_dir, "session_ends")
     plans.run_commands(spark, store, "apply_alert_actions", actions)
     plans.run_commands(spark, store, "end_sessions", ends)
-    once_a = sorted(spark_rows(store.read("alerts")))
-    once_s = sorted(spark_rows(store.read("auth_sessions")))
-    assert once_a == sorted(spark_rows(plans.apply_alert_actions(spark, sf_dir)))
+    once_a = sorted_rows(store.read("alerts"))
+    once_s = sorted_rows(store.read("auth_sessions"))
+    assert once_a == sorted_rows(plans.apply_alert_actions(spark, sf_dir))
     plans.run_commands(spark, store, "apply_alert_actions", actions)
     plans.run_commands(spark, store, "end_sessions", ends)
-    assert sorted(spark_rows(store.read("alerts"))) == once_a
-    assert sorted(spark_rows(store.read("auth_sessions"))) == once_s
+    assert sorted_rows(store.read("alerts")) == once_a
+    assert sorted_rows(store.read("auth_sessions")) == once_s
     assert store.versions("alerts") == [1, 2, 3]
     assert store.read("end_sessions_refused").count() > 0
