@@ -11,13 +11,11 @@ rerunning a job on the same input adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from authlens.functions.ids import assign_row_ids
 from authlens.operators import ingest
-from authlens.schemas import AUTH_EVENTS, AUTH_SESSIONS, ALERTS
+from authlens.schemas import ALERTS, AUTH_SESSIONS, STORED_EVENT
 from authlens.sources import read_table
-from authlens.sources.store import TableStore
+from authlens.sources.store import TableStore, append_new, quarantine
 
 
 def ingest_single_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,36 +38,6 @@ def open_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.open_alerts(read_table(spark, base_dir, "alert_posts"))[0]
 
 
-def _append_new(store: TableStore, table: str, schema, rows: DataFrame, key: str,
-                time_col: str) -> int:
-    """Append the rows whose ``key`` is not yet in ``table``, numbered after its
-    largest id; returns how many were appended.
-
-    Only stored rows in the time span of the new rows can share a key (new
-    keys are derived from posts received in that span), so the anti-join reads
-    just that slice of the table.
-    """
-    target = store.read(table, schema)
-    span = rows.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
-    existing = (target.join(F.broadcast(span), (F.col(time_col) >= F.col("lo"))
-                            & (F.col(time_col) <= F.col("hi")), "left_semi").select(key))
-    fresh = rows.join(existing, key, "left_anti").checkpoint()
-    n = fresh.count()
-    if n:
-        next_id = target.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-        numbered = assign_row_ids(fresh, next_id)
-        store.append(table, numbered.select(*schema.fieldNames()))
-    return n
-
-
-def _quarantine(store: TableStore, name: str, rejected: DataFrame, key: list[str]) -> None:
-    if store.exists(name):
-        rejected = rejected.join(store.read(name).select(*key), key, "left_anti")
-    rejected = rejected.checkpoint()
-    if not rejected.isEmpty():
-        store.append(name, rejected)
-
-
 def run_event_ingest(spark: SparkSession, posts: DataFrame, store: TableStore) -> dict:
     """Ingest single posts and bulk calls into ``auth_events`` of ``store``.
 
@@ -79,18 +47,19 @@ def run_event_ingest(spark: SparkSession, posts: DataFrame, store: TableStore) -
     """
     single, single_rejected = ingest.ingest_single_events(posts)
     bulk, bulk_rejected = ingest.ingest_bulk_events(posts)
-    _quarantine(store, "event_post_quarantine", single_rejected, ["batch_id", "item_no"])
-    _quarantine(store, "bulk_call_quarantine", bulk_rejected, ["batch_id"])
+    quarantine(store, "event_post_quarantine", single_rejected, ["batch_id", "item_no"])
+    quarantine(store, "bulk_call_quarantine", bulk_rejected, ["batch_id"])
     accepted = single.unionByName(bulk)
-    appended = _append_new(store, "auth_events", AUTH_EVENTS, accepted, "event_id", "created_at")
+    appended = append_new(store, "auth_events", STORED_EVENT, accepted, "event_id",
+                          "created_at")
     return {"appended": appended}
 
 
 def run_open_sessions(spark: SparkSession, requests: DataFrame, store: TableStore) -> dict:
     """Append new sessions to ``auth_sessions``; quarantine rejected requests."""
     accepted, rejected = ingest.open_sessions(requests)
-    _quarantine(store, "session_request_quarantine", rejected, ["request_id"])
-    appended = _append_new(store, "auth_sessions", AUTH_SESSIONS, accepted, "session_id",
+    quarantine(store, "session_request_quarantine", rejected, ["request_id"])
+    appended = append_new(store, "auth_sessions", AUTH_SESSIONS, accepted, "session_id",
                            "started_at")
     return {"appended": appended}
 
@@ -98,8 +67,8 @@ def run_open_sessions(spark: SparkSession, requests: DataFrame, store: TableStor
 def run_open_alerts(spark: SparkSession, requests: DataFrame, store: TableStore) -> dict:
     """Append new alerts to ``alerts``; quarantine rejected requests."""
     accepted, rejected = ingest.open_alerts(requests)
-    _quarantine(store, "alert_request_quarantine", rejected, ["request_id"])
-    appended = _append_new(store, "alerts", ALERTS, accepted, "alert_id", "triggered_at")
+    quarantine(store, "alert_request_quarantine", rejected, ["request_id"])
+    appended = append_new(store, "alerts", ALERTS, accepted, "alert_id", "triggered_at")
     return {"appended": appended}
 
 

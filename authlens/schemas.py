@@ -73,6 +73,11 @@ ALERT_ACTIONS = _schema(
     ("cmd_id", S), ("cmd_ts", T), ("alert_row_id", L), ("action", S), ("actor", S),
 )
 
+# Stored events as ingest appends them: the event columns plus the key of the
+# post they came from (NULL for events stored by other means).
+STORED_EVENT = StructType(AUTH_EVENTS.fields + [StructField("batch_id", S, True),
+                                                StructField("item_no", I, True)])
+
 TABLES: dict[str, StructType] = {
     "auth_events": AUTH_EVENTS,
     "auth_sessions": AUTH_SESSIONS,

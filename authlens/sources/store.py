@@ -14,8 +14,11 @@ any other store the cluster mounts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from authlens.functions.ids import assign_row_ids
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -77,3 +80,34 @@ class TableStore:
             self.replace(name, df)
         else:
             df.write.mode("append").parquet(path)
+
+
+def append_new(store: TableStore, table: str, schema, rows: DataFrame, key: str,
+                time_col: str) -> int:
+    """Append the rows whose ``key`` is not yet in ``table``, numbered after its
+    largest id; returns how many were appended.
+
+    Only stored rows in the time span of the new rows can share a key (new
+    keys are derived from posts received in that span), so the anti-join reads
+    just that slice of the table.
+    """
+    target = store.read(table, schema)
+    span = rows.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
+    existing = (target.join(F.broadcast(span), (F.col(time_col) >= F.col("lo"))
+                            & (F.col(time_col) <= F.col("hi")), "left_semi").select(key))
+    fresh = rows.join(existing, key, "left_anti").checkpoint()
+    n = fresh.count()
+    if n:
+        next_id = target.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
+        numbered = assign_row_ids(fresh, next_id)
+        store.append(table, numbered.select(*schema.fieldNames()))
+    return n
+
+
+def quarantine(store: TableStore, name: str, rejected: DataFrame, key: list[str]) -> None:
+    """Append rejected rows to ``name``, skipping keys already quarantined."""
+    if store.exists(name):
+        rejected = rejected.join(store.read(name).select(*key), key, "left_anti")
+    rejected = rejected.checkpoint()
+    if not rejected.isEmpty():
+        store.append(name, rejected)

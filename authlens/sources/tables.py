@@ -24,10 +24,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str,
+def stream_path(base_dir: str, name: str) -> str:
+    """Source path of table ``name`` as a stream: a one-entry glob, so the
+    file source accepts the table whether it is one file or a folder of files
+    (new files arriving in the folder are picked up by later triggers)."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def read_stream(spark: SparkSession, base_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of the parquet files arriving in folder ``path``."""
+    """Streaming scan of table ``name`` under ``base_dir`` with its declared schema."""
+    if name not in TABLES:
+        raise ValueError(f"unknown table {name!r}")
     reader = spark.readStream.schema(TABLES[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(stream_path(base_dir, name))
