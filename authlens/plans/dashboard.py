@@ -220,6 +220,11 @@ def alert_severity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.alert_severity_summary(read_table(spark, base_dir, "alerts"))
 
 
+def alert_severity_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active alerts per severity as one row holding a severity -> count map."""
+    return metrics.alert_severity_map(read_table(spark, base_dir, "alerts"))
+
+
 ALERT_SEVERITY_SUMMARY_SQL = """
 SELECT severity, count(*) AS count FROM alerts WHERE status = 'active' GROUP BY severity
 """
