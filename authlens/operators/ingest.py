@@ -3,8 +3,12 @@
 Every operator returns ``(accepted, rejected)``: accepted rows shaped as the
 stored table (without the row id, which the append assigns), rejected rows as
 posted plus an ``errors`` array naming the failed rules.  Redelivered copies
-(rows equal on the post key) count once: ``dropDuplicates`` on the key is a
-two-phase aggregate, so even a key delivered many times ships one row per task.
+count once.  A redelivered request repeats its rows exactly, so rows equal on
+the post key are equal throughout and ``distinct()`` removes the copies: a
+hash aggregate keyed by the whole row, combined map-side, so even a key
+delivered many times ships one row per task (``dropDuplicates`` on the key
+would carry every other column through ``first()`` buffers, which forces a
+sort-based aggregate).
 
 Bulk calls are atomic: a call (all distinct rows sharing ``batch_id``) is
 accepted whole or rejected whole.  The verdict is an aggregate per call
@@ -77,7 +81,7 @@ def ingest_single_events(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     caller's address, a NULL or empty user_agent the caller's agent;
     duration 0 becomes NULL; timestamp and created_at are the receive time.
     """
-    singles = posts.where(F.col("route") == "single").dropDuplicates(list(EVENT_KEY))
+    singles = posts.where(F.col("route") == "single").distinct()
     accepted, rejected = _split(singles, single_event_rules())
     duration = F.nullif(F.col("duration_ms").try_cast("int"), F.lit(0))
     out = accepted.select(*_stored_event(
@@ -111,7 +115,7 @@ def ingest_bulk_events(posts: DataFrame, max_events: int = MAX_BULK_EVENTS
     missing or empty, NULL when unreadable.
     """
     verdicts = bulk_verdicts(posts, max_events)
-    rows = posts.where(F.col("route") == "bulk").dropDuplicates(list(EVENT_KEY))
+    rows = posts.where(F.col("route") == "bulk").distinct()
     accepted_calls = verdicts.where("accepted").select("batch_id")
     kept = rows.join(accepted_calls, "batch_id", "left_semi")
     duration = F.nullif(F.when(F.col("duration_ms").rlike(SIGNED_DIGITS),
@@ -134,7 +138,7 @@ def session_rules() -> dict:
 
 def open_sessions(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New active sessions from valid session-open requests."""
-    unique = requests.dropDuplicates(["request_id"])
+    unique = requests.distinct()
     accepted, rejected = _split(unique, session_rules())
     out = accepted.select(
         "request_id",
@@ -162,7 +166,7 @@ def alert_rules() -> dict:
 
 def open_alerts(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New active alerts from valid alert-create requests."""
-    unique = requests.dropDuplicates(["request_id"])
+    unique = requests.distinct()
     accepted, rejected = _split(unique, alert_rules())
     no_time = F.lit(None).cast("timestamp")
     no_text = F.lit(None).cast("string")

@@ -3,25 +3,25 @@
 A bundle is several result tables computed from one read of the inputs.  To
 hand it over as a single DataFrame, each section's rows become
 ``(section, position, row)`` with ``row`` the JSON text of the record and
-``position`` its place in the section's order.  Each section is bounded (top-k
-or a handful of time buckets), so the positions come from a window over one
-small section at a time.
+``position`` a key that sorts the section's rows in their order.  Positions
+come from ``monotonically_increasing_id`` over the section's ordered output
+(increasing with partition index and row), so no section is ever pulled into
+one task to be numbered; they are increasing, not consecutive.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def stack_sections(sections: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in sections.items():
-        with_pos = df.withColumn("_order", F.monotonically_increasing_id())
-        parts.append(with_pos.select(
+        parts.append(df.select(
             F.lit(name).alias("section"),
-            F.row_number().over(Window.orderBy("_order")).alias("position"),
+            F.monotonically_increasing_id().alias("position"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row")))
     return reduce(DataFrame.unionByName, parts)

@@ -40,3 +40,20 @@ def test_plan_matches_sql(spark, sf_dir, duck, name):
 def test_plan_matches_sql_on_odd_tables(spark, odd_dir, duck_odd, name):
     sql = dashboard.oracle_statements()[name]
     assert_same(PLANS[name](spark, odd_dir), duck_odd, sql, ordered=name in ORDERED)
+
+
+def test_severity_map_equals_rows(spark, sf_dir):
+    rows = {r.severity: r["count"] for r in dashboard.alert_severity_summary(spark, sf_dir).collect()}
+    one = dashboard.alert_severity_map(spark, sf_dir).collect()
+    assert len(one) == 1 and one[0].by_severity == rows
+
+
+def test_bundle_positions_follow_section_order(spark, sf_dir):
+    import json
+    rows = dashboard.failure_analysis(spark, sf_dir).collect()
+    hours = [json.loads(r.row)["hour"] for r in sorted(
+        (r for r in rows if r.section == "failures_over_time"), key=lambda r: r.position)]
+    assert hours == sorted(hours) and hours
+    codes = [json.loads(r.row)["count"] for r in sorted(
+        (r for r in rows if r.section == "error_codes"), key=lambda r: r.position)]
+    assert codes == sorted(codes, reverse=True)

@@ -77,8 +77,8 @@ def test_bulk_calls_are_atomic(spark):
     def call(batch, n, **override):
         return [{"batch_id": batch, "item_no": i, "route": "bulk", **(override if i == n - 1 else {})}
                 for i in range(n)]
-    rows = (call("ok", 3, timestamp="2025-03-01 10:00:00", duration_ms="-7")
-            + call("ok", 3)                                  # redelivered copy
+    ok = call("ok", 3, timestamp="2025-03-01 10:00:00", duration_ms="-7")
+    rows = (ok + ok                                          # redelivered copy
             + call("bad", 4, status="ok")
             + call("big", 1001)
             + call("max", 1000, timestamp="garbage", client_ip="", metadata="42"))
