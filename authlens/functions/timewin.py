@@ -63,6 +63,26 @@ def period_length(period: str, allowed: tuple[str, ...]) -> timedelta:
     return PERIODS[period]
 
 
+def day_column(column: str) -> str:
+    """Name of the UTC-date partition column derived from time column ``column``
+    in tables laid out by day (see :func:`authlens.sources.layout.write_by_day`)."""
+    return f"{column}_day"
+
+
+def _day_bounds(df: DataFrame, column: str, start: datetime | None,
+                end: datetime | None) -> DataFrame:
+    """Add the date bounds implied by a time bound when the table is laid out
+    by day, so Spark prunes whole day folders before reading any file."""
+    day = day_column(column)
+    if day not in df.columns:
+        return df
+    if start is not None:
+        df = df.where(F.col(day) >= F.lit(instant(start).date()))
+    if end is not None:
+        df = df.where(F.col(day) <= F.lit(instant(end).date()))
+    return df
+
+
 def look_back(df: DataFrame, column: str, as_of: datetime | str, window: timedelta,
               bounded: bool = False) -> DataFrame:
     """Rows whose ``column`` is at or after ``as_of - window`` (and at or before
@@ -71,13 +91,14 @@ def look_back(df: DataFrame, column: str, as_of: datetime | str, window: timedel
     cond = F.col(column) >= ts(start)
     if bounded:
         cond = cond & (F.col(column) <= ts(as_of))
-    return df.where(cond)
+    return _day_bounds(df, column, start, instant(as_of) if bounded else None).where(cond)
 
 
 def in_range(df: DataFrame, column: str, start: datetime | str,
              end: datetime | str) -> DataFrame:
     """Rows whose ``column`` lies in ``[start, end]``; NULL times excluded."""
-    return df.where(F.col(column).between(ts(start), ts(end)))
+    return _day_bounds(df, column, instant(start), instant(end)).where(
+        F.col(column).between(ts(start), ts(end)))
 
 
 def default_range(as_of: datetime | str, start=None, end=None) -> tuple[datetime, datetime]:

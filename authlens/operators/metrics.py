@@ -189,15 +189,17 @@ def session_stats(sessions: DataFrame, as_of: datetime) -> DataFrame:
     """One row: active sessions, mean length of ended sessions, sessions started in 24 h.
 
     The mean is over exact microsecond differences (negative ones included),
-    rounded half up to whole seconds, 0 when there is no ended session.
+    summed as decimals so it stays exact over any number of sessions, rounded
+    half up to whole seconds, 0 when there is no ended session.
     """
-    length_us = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    length_us = (F.unix_micros("ended_at") - F.unix_micros("started_at")).cast("decimal(38,0)")
     ended = (F.col("status") == "ended") & F.col("ended_at").isNotNull()
     recent = F.col("started_at") >= ts(instant(as_of) - DAY)
+    mean_seconds = F.avg(F.when(ended, length_us)) / F.lit(1_000_000)
     return sessions.agg(
         count_where(F.col("status") == "active").alias("active_sessions"),
-        F.coalesce(F.round(F.avg(F.when(ended, length_us)) / F.lit(1e6)), F.lit(0.0))
-        .cast("bigint").alias("average_duration_seconds"),
+        F.coalesce(F.round(mean_seconds, 0), F.lit(0)).cast("bigint")
+        .alias("average_duration_seconds"),
         count_where(recent).alias("sessions_last_24h"),
     ).select(F.coalesce("active_sessions", F.lit(0)).cast("bigint").alias("active_sessions"),
              "average_duration_seconds",

@@ -7,7 +7,6 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from authlens.operators import ingest as ingest_ops
