@@ -111,11 +111,12 @@ def apply_retention(tables: dict[str, DataFrame], as_of: datetime) -> tuple[Data
     return reduce(DataFrame.unionByName, reports), kept
 
 
-def incremental_slice(events: DataFrame, since: datetime, after_id: int | None = None,
-                      max_events: int = 10_000) -> DataFrame:
+def incremental_slice(events: DataFrame, since: datetime | F.Column,
+                      after_id: int | None = None, max_events: int = 10_000) -> DataFrame:
     """Events inserted after the mark (created_at, id), oldest first, at most
-    ``max_events``.  Without an id the mark is exclusive on created_at alone."""
-    mark = ts(since)
+    ``max_events``.  Without an id the mark is exclusive on created_at alone.
+    ``since`` is an instant or a timestamp Column (such as a stored mark)."""
+    mark = since if isinstance(since, F.Column) else ts(since)
     if after_id is None:
         newer = F.col("created_at") > mark
     else:
@@ -126,6 +127,8 @@ def incremental_slice(events: DataFrame, since: datetime, after_id: int | None =
 
 
 def next_mark(slice_: DataFrame) -> DataFrame:
-    """One row: the (created_at, id) of the last event of a slice (NULLs when empty)."""
+    """One row: the (created_at, id) of the last event of a slice (NULLs when
+    empty), with created_at also as epoch microseconds."""
     return slice_.agg(F.max(F.struct("created_at", "id")).alias("m")).select(
-        F.col("m.created_at").alias("created_at"), F.col("m.id").alias("id"))
+        F.col("m.created_at").alias("created_at"), F.col("m.id").alias("id"),
+        F.unix_micros("m.created_at").alias("created_us"))

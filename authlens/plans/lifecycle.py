@@ -52,12 +52,12 @@ def run_commands(spark: SparkSession, store: TableStore, operation: str,
     """Apply ``commands`` to the current version of the table in ``store``.
 
     The new table is written as the next version (never over the version being
-    read); refused commands are appended to ``<operation>_refused``.
+    read); refused commands are appended to ``<operation>_refused``.  Both are
+    derived from the version read at the start, whose files stay in place.
     """
     table_name, operator = _OPERATORS[operation]
     current = store.read(table_name)
     table, refused = operator(current, commands)
-    refused = refused.checkpoint()
     version = store.replace(table_name, table)
     store.append(f"{operation}_refused", refused)
     return {"version": version}

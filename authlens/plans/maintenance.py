@@ -123,7 +123,6 @@ def run_retention(spark: SparkSession, store: TableStore, as_of: datetime) -> Da
     returns the kept / removed report computed before the rewrite."""
     tables = {name: store.read(name) for name in rollup.RETENTION}
     report, kept = rollup.apply_retention(tables, instant(as_of))
-    report = report.checkpoint()
     for name, rows in kept.items():
         store.replace(name, rows)
     return report
@@ -155,16 +154,21 @@ def run_incremental_sync(spark: SparkSession, events: DataFrame, store: TableSto
     simply repeated: it starts from the same mark and rewrites the same slice,
     so no event is lost or delivered twice.
     """
-    marks = store.read("sync_mark") if store.exists("sync_mark") else None
-    mark = marks.orderBy(F.desc("created_at"), F.desc("id")).first() if marks else None
-    start_ts, start_id = (mark.created_at, mark.id) if mark else (instant(since), None)
-    slice_ = rollup.incremental_slice(events, start_ts, start_id, max_events).checkpoint()
-    tag = f"{instant(start_ts).strftime('%Y%m%dT%H%M%S%f')}_{start_id if start_id is not None else 'start'}"
-    slice_.write.mode("overwrite").parquet(f"{store.root}/sync_slices/after={tag}")
-    new_mark = rollup.next_mark(slice_).where(F.col("created_at").isNotNull()).checkpoint()
-    if not new_mark.isEmpty():
-        store.append("sync_mark", new_mark)
-    return {"slice": f"{store.root}/sync_slices/after={tag}", "events": slice_.count()}
+    mark = None
+    if store.exists("sync_mark"):
+        mark = (store.read("sync_mark").orderBy(F.desc("created_us"), F.desc("id"))
+                .select("created_us", "id").first())
+    if mark is not None:
+        start, start_id = F.timestamp_micros(F.lit(mark.created_us)), mark.id
+        tag = f"{mark.created_us}_{mark.id}"
+    else:
+        start, start_id, tag = instant(since), None, "start"
+    slice_ = rollup.incremental_slice(events, start, start_id, max_events)
+    folder = f"{store.root}/sync_slices/after={tag}"
+    slice_.coalesce(1).write.mode("overwrite").parquet(folder)
+    written = spark.read.parquet(folder)
+    store.append("sync_mark", rollup.next_mark(written).where(F.col("created_at").isNotNull()))
+    return {"slice": folder, "events": written.count()}
 
 
 def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
