@@ -94,7 +94,8 @@ def ingest_single_events(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def bulk_verdicts(posts: DataFrame, max_events: int = MAX_BULK_EVENTS) -> DataFrame:
     """One row per bulk call: distinct items, invalid items, accepted flag, reason."""
     bulk = posts.where(F.col("route") == "bulk")
-    invalid = ~(non_empty("event_type") & F.coalesce(_valid_status(), F.lit(False)))
+    rules = bulk_item_rules()
+    invalid = ~(rules["event_type_required"] & rules["status_invalid"])
     per_call = bulk.groupBy("batch_id").agg(
         F.count_distinct("item_no").alias("events"),
         F.max(invalid.cast("int")).alias("_bad"),
@@ -105,9 +106,20 @@ def bulk_verdicts(posts: DataFrame, max_events: int = MAX_BULK_EVENTS) -> DataFr
                            reason.alias("reason")).withColumn("accepted", F.col("reason").isNull())
 
 
-def ingest_bulk_events(posts: DataFrame, max_events: int = MAX_BULK_EVENTS
-                       ) -> tuple[DataFrame, DataFrame]:
-    """Atomic bulk ingest: events of accepted calls, and the rejected calls.
+def bulk_item_rules() -> dict:
+    """The rules each event of a bulk call must meet."""
+    return {"event_type_required": non_empty("event_type"),
+            "status_invalid": F.coalesce(_valid_status(), F.lit(False))}
+
+
+def ingest_bulk_events(posts: DataFrame, max_events: int = MAX_BULK_EVENTS,
+                       atomic: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Bulk ingest: events of accepted calls, and the rejected calls.
+
+    With ``atomic`` (the default) a call is accepted or rejected whole.
+    Without it, calls within the size limit keep their valid events and only
+    the invalid ones are rejected (rows with an ``errors`` array), for loading
+    historical dumps where one bad row should not hold back its neighbours.
 
     Stored values: empty strings become NULL (no fallback to the caller's
     address or agent); duration is the text as an integer, NULL when 0 or not
@@ -116,16 +128,24 @@ def ingest_bulk_events(posts: DataFrame, max_events: int = MAX_BULK_EVENTS
     """
     verdicts = bulk_verdicts(posts, max_events)
     rows = posts.where(F.col("route") == "bulk").distinct()
-    accepted_calls = verdicts.where("accepted").select("batch_id")
-    kept = rows.join(accepted_calls, "batch_id", "left_semi")
+    if atomic:
+        kept = rows.join(verdicts.where("accepted").select("batch_id"), "batch_id", "left_semi")
+        rejected = verdicts.where(~F.col("accepted")).drop("accepted")
+    else:
+        sized = rows.join(verdicts.where(F.col("events") <= max_events).select("batch_id"),
+                          "batch_id", "left_semi")
+        kept, bad_rows = _split(sized, bulk_item_rules())
+        oversized = verdicts.where(F.col("events") > max_events).drop("accepted")
+        rejected = bad_rows.unionByName(
+            rows.join(oversized.select("batch_id"), "batch_id", "left_semi")
+            .withColumn("errors", F.array(F.lit("too_many_events"))))
     duration = F.nullif(F.when(F.col("duration_ms").rlike(SIGNED_DIGITS),
                                F.col("duration_ms").try_cast("int")), F.lit(0))
     timestamp = F.when(F.coalesce(F.col("timestamp"), F.lit("")) == "",
                        F.col("received_at")).otherwise(parse_instant("timestamp"))
     out = kept.select(*_stored_event(duration, timestamp, blank_to_null("client_ip"),
                                      blank_to_null("user_agent")))
-    return out.select(*INGESTED_EVENT_COLUMNS), verdicts.where(~F.col("accepted")).drop(
-        "accepted")
+    return out.select(*INGESTED_EVENT_COLUMNS), rejected
 
 
 def session_rules() -> dict:

@@ -77,16 +77,37 @@ def list_events(events: DataFrame, status=None, event_type=None, user_id=None, s
                  event_order(), page, limit)
 
 
-def page_info(events: DataFrame, status=None, event_type=None, user_id=None, start=None,
-              end=None, page: int = 1, limit: int = 20) -> DataFrame:
-    """One row: matching total, number of pages, and the page parameters."""
+def page_count(matching: DataFrame, page: int = 1, limit: int = 20) -> DataFrame:
+    """One row for any filtered listing: total rows, number of pages of
+    ``limit`` rows (0 when empty), and the page parameters."""
     check_page(page, limit)
-    return (filter_events(events, status, event_type, user_id, start, end)
-            .agg(F.count(F.lit(1)).alias("total"))
+    return (matching.agg(F.count(F.lit(1)).alias("total"))
             .select("total", F.ceil(F.col("total") / F.lit(limit)).cast("bigint").alias("pages"),
                     F.lit(page).cast("int").alias("page"), F.lit(limit).cast("int").alias("limit")))
 
 
+def page_info(events: DataFrame, status=None, event_type=None, user_id=None, start=None,
+              end=None, page: int = 1, limit: int = 20) -> DataFrame:
+    """Page count of an event listing filter."""
+    return page_count(filter_events(events, status, event_type, user_id, start, end),
+                      page, limit)
+
+
+def session_page_info(sessions: DataFrame, status=None, user_id=None, start=None, end=None,
+                      page: int = 1, limit: int = 20) -> DataFrame:
+    """Page count of a session listing filter."""
+    matching = _range(_equal_filters(sessions, status=status, user_id=user_id), "started_at",
+                      start, end)
+    return page_count(matching, page, limit)
+
+
+def alert_page_info(alerts: DataFrame, status=None, severity=None, alert_type=None,
+                    page: int = 1, limit: int = 20) -> DataFrame:
+    """Page count of an alert listing filter."""
+    matching = _equal_filters(alerts, status=status, severity=severity, alert_type=alert_type)
+    return page_count(matching, page, limit)
+
+
 def list_events_after(events: DataFrame, cursor_ts: datetime, cursor_id: int,
                       limit: int = 20, status=None, event_type=None, user_id=None,
                       start=None, end=None) -> DataFrame:

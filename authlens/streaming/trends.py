@@ -26,12 +26,15 @@ SUSPICIOUS_TABLE = "suspicious_ip_windows"
 USER_SKETCH_LG_K = 12
 
 
-def hourly_counts(events: DataFrame, state_horizon: str | None = None) -> DataFrame:
-    """Streaming aggregate: per UTC hour window, total, success and failure."""
+def hourly_counts(events: DataFrame, state_horizon: str | None = None,
+                  bucket: str = "1 hour") -> DataFrame:
+    """Streaming aggregate: per tumbling window of length ``bucket`` (an hour by
+    default; '1 minute' or '1 day' for the other chart views), total, success
+    and failure."""
     ev = events.where(F.col("timestamp").isNotNull())
     if state_horizon:
         ev = ev.withWatermark("timestamp", state_horizon)
-    return (ev.groupBy(F.window("timestamp", "1 hour").alias("w"))
+    return (ev.groupBy(F.window("timestamp", bucket).alias("w"))
             .agg(F.count(F.lit(1)).alias("total"), successes().alias("success"),
                  failures().alias("failure"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -39,12 +42,12 @@ def hourly_counts(events: DataFrame, state_horizon: str | None = None) -> DataFr
 
 
 def stream_auth_trends(events: DataFrame, store: TableStore, checkpoint: str,
-                       available_now: bool = False, state_horizon: str | None = None
-                       ) -> StreamingQuery:
-    """Keep ``auth_trends_hourly`` in ``store`` current from the event stream."""
+                       available_now: bool = False, state_horizon: str | None = None,
+                       bucket: str = "1 hour", table: str = TREND_TABLE) -> StreamingQuery:
+    """Keep the window counts table ``table`` of ``store`` current from the event stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(store, TREND_TABLE, batch, ("window_start",))
-    return start(hourly_counts(events, state_horizon), checkpoint, handle,
+        merge_by_key(store, table, batch, ("window_start",))
+    return start(hourly_counts(events, state_horizon, bucket), checkpoint, handle,
                  available_now=available_now)
 
 
