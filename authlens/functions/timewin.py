@@ -108,13 +108,48 @@ def default_range(as_of: datetime | str, start=None, end=None) -> tuple[datetime
     return start, end
 
 
+def utc_wall_clock(column: str | Column) -> Column:
+    """The UTC wall-clock time of a timestamp, as a zone-less timestamp.
+
+    Casting to TIMESTAMP_NTZ yields the wall clock of the session zone;
+    converting that from the session zone to UTC makes labels and dates UTC
+    whatever zone the session runs in (with a UTC session it folds away).
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+
+
 def label(column: str | Column, pattern: str) -> Column:
-    """Text label of a timestamp in the session time zone (UTC)."""
-    return F.date_format(F.col(column) if isinstance(column, str) else column, pattern)
+    """Text label of a timestamp's UTC wall clock, e.g. 'yyyy-MM-dd HH:00'."""
+    return F.date_format(utc_wall_clock(column), pattern)
 
 
-def hour_start(column: str | Column) -> Column:
-    """Start of the UTC hour holding the timestamp, independent of the session zone."""
+def utc_date(column: str | Column) -> Column:
+    """UTC calendar date of a timestamp."""
+    return F.to_date(utc_wall_clock(column))
+
+
+# Bucket lengths in microseconds; UTC minutes, hours and days all start at
+# whole multiples since the epoch.
+MINUTE_US = 60_000_000
+HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
+
+# Bucket length per trend period (the label pattern above shows the same unit).
+TREND_BUCKETS = {"hour": MINUTE_US, "day": HOUR_US, "week": DAY_US, "month": DAY_US}
+
+
+def floor_to(column: str | Column, length_us: int) -> Column:
+    """Start of the UTC bucket of ``length_us`` microseconds holding the timestamp.
+
+    Pure integer arithmetic, so grouping on it hashes an 8-byte value instead
+    of a formatted string; format the few resulting buckets afterwards.
+    """
     c = F.col(column) if isinstance(column, str) else column
     micros = F.unix_micros(c)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length_us)))
+
+
+def hour_start(column: str | Column) -> Column:
+    """Start of the UTC hour holding the timestamp, independent of the session zone."""
+    return floor_to(column, HOUR_US)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from authlens.functions.outcomes import count_where, failures, labelled, rate, successes
 from authlens.functions.timewin import (
-    HOUR_LABEL, PERIODS, TREND_LABELS, TREND_PERIODS, instant, label, look_back, period_length, ts,
+    HOUR_LABEL, PERIODS, TREND_BUCKETS, TREND_LABELS, TREND_PERIODS, floor_to, hour_start,
+    instant, label, look_back, period_length, ts,
 )
 
 DAY = PERIODS["day"]
@@ -81,14 +82,17 @@ def auth_trends(events: DataFrame, as_of: datetime, period: str = "day") -> Data
 
     hour: per minute of the last hour; day: per hour of the last 24 hours;
     week / month: per date of the last 7 / 30 days.  Empty buckets are not
-    emitted.  The sort runs over at most a few thousand bucket rows.
+    emitted.  Rows are grouped on the numeric bucket start and only the
+    resulting buckets (a few thousand at most) are sorted and labelled.
     """
     window = period_length(period, TREND_PERIODS)
     return (look_back(events, "timestamp", as_of, window)
-            .groupBy(label("timestamp", TREND_LABELS[period]).alias("time_bucket"))
+            .groupBy(floor_to("timestamp", TREND_BUCKETS[period]).alias("_bucket"))
             .agg(F.count(F.lit(1)).alias("total"), successes().alias("success"),
                  failures().alias("failure"))
-            .orderBy("time_bucket"))
+            .orderBy("_bucket")
+            .select(label("_bucket", TREND_LABELS[period]).alias("time_bucket"),
+                    "total", "success", "failure"))
 
 
 def top_users(events: DataFrame, as_of: datetime, limit: int = 10,
@@ -164,9 +168,10 @@ def failures_over_time(events: DataFrame, as_of: datetime, window: timedelta = D
     """Failures per UTC hour over the window, oldest first."""
     return (look_back(events, "timestamp", as_of, window)
             .where(F.col("status") == "failure")
-            .groupBy(label("timestamp", HOUR_LABEL).alias("hour"))
+            .groupBy(hour_start("timestamp").alias("_hour"))
             .agg(F.count(F.lit(1)).alias("count"))
-            .orderBy("hour"))
+            .orderBy("_hour")
+            .select(label("_hour", HOUR_LABEL).alias("hour"), "count"))
 
 
 def failure_analysis(events: DataFrame, as_of: datetime,

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from authlens.functions.outcomes import count_where, failures, labelled, rate, successes
 from authlens.functions.timewin import (
-    DATE_LABEL, HOUR_LABEL, SECURITY_PERIODS, SUMMARY_PERIODS, in_range, label, look_back,
-    period_length,
+    DATE_LABEL, DAY_US, HOUR_LABEL, HOUR_US, SECURITY_PERIODS, SUMMARY_PERIODS, floor_to,
+    in_range, label, look_back, period_length,
 )
 from authlens.operators.metrics import check_limit
 
@@ -121,8 +121,8 @@ def summary_report(events: DataFrame, sessions: DataFrame, alerts: DataFrame,
 
 # Group key per detailed-report grouping: (output column, expression builder).
 REPORT_GROUPS = {
-    "hour": ("hour", lambda: label("timestamp", HOUR_LABEL)),
-    "day": ("date", lambda: label("timestamp", DATE_LABEL)),
+    "hour": ("hour", lambda: floor_to("timestamp", HOUR_US)),
+    "day": ("date", lambda: floor_to("timestamp", DAY_US)),
     "application": ("application", lambda: labelled("application", "Unknown")),
     "realm": ("realm", lambda: labelled("realm", "Unknown")),
     "user": ("user_id", lambda: F.col("user_id")),
@@ -146,7 +146,8 @@ def auth_report(events: DataFrame, start: datetime, end: datetime,
                .agg(F.count(F.lit(1)).alias("total"), successes().alias("success"),
                     failures().alias("failure"), F.avg("duration_ms").alias("avg_duration_ms")))
     if group_by in ("hour", "day"):
-        return grouped.orderBy(key)
+        pattern = HOUR_LABEL if group_by == "hour" else DATE_LABEL
+        return grouped.orderBy(key).withColumn(key, label(key, pattern))
     return grouped.orderBy(F.desc("total"), F.asc_nulls_first(key))
 
 

@@ -1,7 +1,8 @@
 """Spark session settings the library relies on.
 
-All time labels ('yyyy-MM-dd HH:00' and the like) are UTC, so sessions run
-with ``spark.sql.session.timeZone=UTC``.  Adaptive query execution stays on so
+All time labels ('yyyy-MM-dd HH:00' and the like) are UTC whatever the
+session zone; sessions built here run in UTC anyway, so timestamps also print
+as UTC.  Adaptive query execution stays on so
 joins whose small side turns out small at run time become broadcast joins and
 skewed shuffle partitions are split.
 """

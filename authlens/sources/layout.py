@@ -10,14 +10,13 @@ instead of the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from authlens.functions.timewin import day_column
+from authlens.functions.timewin import day_column, utc_date
 
 
 def with_day(df: DataFrame, time_column: str) -> DataFrame:
     """``df`` with its UTC-date partition column."""
-    return df.withColumn(day_column(time_column), F.to_date(F.col(time_column)))
+    return df.withColumn(day_column(time_column), utc_date(time_column))
 
 
 def write_by_day(df: DataFrame, path: str, time_column: str, mode: str = "errorifexists"
