@@ -31,11 +31,11 @@ DECISIONS_TABLE = "bulk_call_decisions"
 KEY = ["batch_id", "item_no"]
 
 
-def decide_calls(store: TableStore, grace: timedelta | None) -> None:
-    """Decide the staged calls received more than ``grace`` before the newest
-    staged row (all of them when ``grace`` is None)."""
+def _pending_calls(store: TableStore, grace: timedelta | None) -> DataFrame | None:
+    """Staged rows of the undecided calls received more than ``grace`` before
+    the newest staged row (all undecided calls when ``grace`` is None)."""
     if not store.exists(STAGING_TABLE):
-        return
+        return None
     staged = store.read(STAGING_TABLE, EVENT_POSTS)
     if store.exists(DECISIONS_TABLE):
         staged = staged.join(store.read(DECISIONS_TABLE).select("batch_id"), "batch_id",
@@ -43,13 +43,24 @@ def decide_calls(store: TableStore, grace: timedelta | None) -> None:
     if grace is not None:
         horizon = store.read(STAGING_TABLE, EVENT_POSTS).select(F.max("received_at")).scalar()
         staged = staged.where(F.col("received_at") < horizon - F.lit(grace))
-    pending = staged.checkpoint()
-    if pending.isEmpty():
-        return
-    accepted, rejected = ingest.ingest_bulk_events(pending)
-    quarantine(store, "bulk_call_quarantine", rejected, ["batch_id"])
-    append_new(store, EVENTS_TABLE, STORED_EVENT, accepted, "event_id", "created_at")
-    store.append(DECISIONS_TABLE, ingest.bulk_verdicts(pending))
+    return staged.checkpoint()
+
+
+def _store(store: TableStore, single: DataFrame | None, single_rejected: DataFrame | None,
+           pending: DataFrame | None) -> None:
+    """One trigger's writes: quarantines, then every accepted event in one
+    append, then the call decisions (each write skips keys already written)."""
+    accepted = single
+    if single_rejected is not None:
+        quarantine(store, "event_post_quarantine", single_rejected, KEY)
+    if pending is not None:
+        bulk, rejected_calls = ingest.ingest_bulk_events(pending)
+        quarantine(store, "bulk_call_quarantine", rejected_calls, ["batch_id"])
+        accepted = bulk if accepted is None else accepted.unionByName(bulk)
+    if accepted is not None:
+        append_new(store, EVENTS_TABLE, STORED_EVENT, accepted, "event_id", "created_at")
+    if pending is not None:
+        store.append(DECISIONS_TABLE, ingest.bulk_verdicts(pending))
 
 
 def stream_ingest_events(posts: DataFrame, store: TableStore, checkpoint: str,
@@ -58,17 +69,15 @@ def stream_ingest_events(posts: DataFrame, store: TableStore, checkpoint: str,
     """Validate and store the stream of event posts into ``store``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         single, rejected = ingest.ingest_single_events(batch)
-        quarantine(store, "event_post_quarantine", rejected, KEY)
-        append_new(store, EVENTS_TABLE, STORED_EVENT, single, "event_id", "created_at")
-        bulk = batch.where(F.col("route") == "bulk").dropDuplicates(KEY)
+        bulk = batch.where(F.col("route") == "bulk").distinct()
         if store.exists(STAGING_TABLE):
             bulk = bulk.join(store.read(STAGING_TABLE, EVENT_POSTS).select(*KEY), KEY,
                              "left_anti")
         store.append(STAGING_TABLE, bulk.select(*EVENT_POSTS.fieldNames()))
-        decide_calls(store, grace)
+        _store(store, single, rejected, _pending_calls(store, grace))
     return start(posts, checkpoint, handle, output_mode="append", available_now=available_now)
 
 
 def flush(store: TableStore) -> None:
     """Decide every call still staged; for when the input is known complete."""
-    decide_calls(store, None)
+    _store(store, None, None, _pending_calls(store, None))

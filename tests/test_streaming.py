@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from authlens.operators import ingest as ingest_ops
@@ -89,13 +90,18 @@ def test_trends_and_brute_force_survive_restart(spark, sf_dir, duck, scratch_dir
     assert sorted_rows(got.select(*want.columns)) == sorted_rows(want)
 
 
-def test_stream_auth_trends_plan_equals_grouping_whole_table(spark, sf_dir, duck):
-    assert_same(streams.stream_auth_trends(spark, sf_dir), duck, STREAM_TRENDS_SQL)
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_stream_auth_trends_plan_equals_grouping_whole_table(spark, sf_dir, odd_dir, duck,
+                                                             duck_odd, which):
+    base, con = (sf_dir, duck) if which == "sf" else (odd_dir, duck_odd)
+    assert_same(streams.stream_auth_trends(spark, base), con, STREAM_TRENDS_SQL)
 
 
-def test_stream_suspicious_ips_plan(spark, sf_dir, duck):
-    got = {(r[0], r[2]): r for r in streams.stream_suspicious_ips(spark, sf_dir).collect()}
-    want = {(r[0].replace(tzinfo=None), r[2]): r for r in duck.execute(SLIDING_SQL).fetchall()}
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_stream_suspicious_ips_plan(spark, sf_dir, odd_dir, duck, duck_odd, which):
+    base, con = (sf_dir, duck) if which == "sf" else (odd_dir, duck_odd)
+    got = {(r[0], r[2]): r for r in streams.stream_suspicious_ips(spark, base).collect()}
+    want = {(r[0].replace(tzinfo=None), r[2]): r for r in con.execute(SLIDING_SQL).fetchall()}
     assert set(got) == set(want) and got
     for key, w in want.items():
         g = got[key]
@@ -104,11 +110,13 @@ def test_stream_suspicious_ips_plan(spark, sf_dir, duck):
         assert abs(g.targeted_users - exact) <= (1 if exact < 20 else 0.05 * exact)
 
 
-def test_stream_hourly_rollup_plan(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_stream_hourly_rollup_plan(spark, sf_dir, odd_dir, which):
     from authlens.operators.rollup import hourly_rollup
-    got = streams.stream_hourly_rollup(spark, sf_dir)
-    new = hourly_rollup(read_table(spark, sf_dir, "auth_events"))
-    old = rollup.latest_per_key(read_table(spark, sf_dir, "metrics_hourly")).drop("created_at")
+    base = sf_dir if which == "sf" else odd_dir
+    got = streams.stream_hourly_rollup(spark, base)
+    new = hourly_rollup(read_table(spark, base, "auth_events"))
+    old = rollup.latest_per_key(read_table(spark, base, "metrics_hourly")).drop("created_at")
     keys = ["metric_type", "metric_name", "dimension", "dimension_value", "hour_timestamp"]
     untouched = old.join(new, [old[k].eqNullSafe(new[k]) for k in keys], "left_anti")
     assert sorted_rows(got) == sorted_rows(untouched.unionByName(new))
