@@ -82,30 +82,58 @@ class TableStore:
             df.write.mode("append").parquet(path)
 
 
+def in_span(df: DataFrame, of: DataFrame, time_col: str) -> DataFrame:
+    """Rows of ``df`` whose ``time_col`` lies within the span of ``time_col`` in
+    ``of``.  The bounds are scalar subqueries, so they reach the parquet reader
+    as pushed filters and only row groups of that span are read."""
+    lo = of.select(F.min(time_col)).scalar()
+    hi = of.select(F.max(time_col)).scalar()
+    return df.where((F.col(time_col) >= lo) & (F.col(time_col) <= hi))
+
+
+def reserve_ids(store: TableStore, table: str, n: int) -> int:
+    """Reserve ``n`` consecutive row ids of ``table``; returns the first.
+
+    The last reserved id is kept in the small table ``<table>_last_id`` and
+    written *before* the rows that use the ids, so a run that stops in between
+    only leaves a gap and a rerun never hands out an id twice.  Without a mark
+    yet, the table's largest id is read once.
+    """
+    mark_table = f"{table}_last_id"
+    if store.exists(mark_table):
+        last = store.read(mark_table).agg(F.max("last_id")).first()[0]
+    else:
+        last = store.read(table).agg(F.max("id")).first()[0] if store.exists(table) else None
+    first = (last or 0) + 1
+    store.replace(mark_table, store.spark.createDataFrame(
+        [(first + n - 1,)], "last_id bigint"))
+    return first
+
+
 def append_new(store: TableStore, table: str, schema, rows: DataFrame, key: str,
-                time_col: str) -> int:
-    """Append the rows whose ``key`` is not yet in ``table``, numbered after its
-    largest id; returns how many were appended.
+               time_col: str) -> int:
+    """Append the rows whose ``key`` is not yet in ``table``, with new row ids;
+    returns how many were appended.
 
     Only stored rows in the time span of the new rows can share a key (new
-    keys are derived from posts received in that span), so the anti-join reads
-    just that slice of the table.
+    keys are derived from requests received in that span), so the anti-join
+    reads just that slice of the table.
     """
     target = store.read(table, schema)
-    span = rows.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
-    existing = (target.join(F.broadcast(span), (F.col(time_col) >= F.col("lo"))
-                            & (F.col(time_col) <= F.col("hi")), "left_semi").select(key))
+    existing = in_span(target, rows, time_col).select(key)
     fresh = rows.join(existing, key, "left_anti").checkpoint()
     n = fresh.count()
     if n:
-        next_id = target.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
-        numbered = assign_row_ids(fresh, next_id)
+        numbered = assign_row_ids(fresh, reserve_ids(store, table, n))
         store.append(table, numbered.select(*schema.fieldNames()))
     return n
 
 
-def quarantine(store: TableStore, name: str, rejected: DataFrame, key: list[str]) -> None:
-    """Append rejected rows to ``name``, skipping keys already quarantined."""
+def quarantine(store: TableStore, name: str, rejected: DataFrame, key: list[str],
+               time_col: str = "received_at") -> None:
+    """Append rejected rows to ``name``, skipping keys already quarantined
+    (looked up within the receive-time span of the new rows)."""
     if store.exists(name):
-        rejected = rejected.join(store.read(name).select(*key), key, "left_anti")
+        known = in_span(store.read(name), rejected, time_col).select(*key)
+        rejected = rejected.join(known, key, "left_anti")
     store.append(name, rejected)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators import ingest
 from authlens.schemas import EVENT_POSTS, STORED_EVENT
-from authlens.sources.store import TableStore, append_new, quarantine
+from authlens.sources.store import TableStore, append_new, in_span, quarantine
 from authlens.streaming.runner import start
 
 EVENTS_TABLE = "auth_events"
@@ -31,21 +31,36 @@ DECISIONS_TABLE = "bulk_call_decisions"
 KEY = ["batch_id", "item_no"]
 
 
-def _pending_calls(store: TableStore, grace: timedelta | None) -> DataFrame | None:
+def _pending_calls(store: TableStore, grace: timedelta | None,
+                   clock: DataFrame | None = None) -> DataFrame | None:
     """Staged rows of the undecided calls received more than ``grace`` before
-    the newest staged row (all undecided calls when ``grace`` is None)."""
+    the stream's newest receive time (that of the staged rows and of ``clock``,
+    the current micro-batch); all undecided calls when ``grace`` is None."""
     if not store.exists(STAGING_TABLE):
         return None
     staged = store.read(STAGING_TABLE, EVENT_POSTS)
     if store.exists(DECISIONS_TABLE):
-        staged = staged.join(store.read(DECISIONS_TABLE).select("batch_id"), "batch_id",
-                             "left_anti")
+        decided = in_span(store.read(DECISIONS_TABLE), staged, "received_at")
+        staged = staged.join(decided.select("batch_id"), "batch_id", "left_anti")
     if grace is not None:
-        horizon = store.read(STAGING_TABLE, EVENT_POSTS).select(F.max("received_at")).scalar()
+        times = store.read(STAGING_TABLE, EVENT_POSTS).select("received_at")
+        if clock is not None:
+            times = times.unionByName(clock.select("received_at"))
+        horizon = times.select(F.max("received_at")).scalar()
         staged = staged.where(F.col("received_at") < horizon - F.lit(grace))
     return staged.checkpoint()
 
 
+def _prune_staging(store: TableStore) -> None:
+    """Drop decided calls from the staging table, keeping it to the open calls.
+
+    Decisions are written first, so a stop before this step only leaves
+    decided rows staged, which the next trigger skips and prunes."""
+    staged = store.read(STAGING_TABLE, EVENT_POSTS)
+    decided = in_span(store.read(DECISIONS_TABLE), staged, "received_at").select("batch_id")
+    store.replace(STAGING_TABLE, staged.join(decided, "batch_id", "left_anti"))
+
+
 def _store(store: TableStore, single: DataFrame | None, single_rejected: DataFrame | None,
            pending: DataFrame | None) -> None:
     """One trigger's writes: quarantines, then every accepted event in one
@@ -61,6 +76,7 @@ def _store(store: TableStore, single: DataFrame | None, single_rejected: DataFra
         append_new(store, EVENTS_TABLE, STORED_EVENT, accepted, "event_id", "created_at")
     if pending is not None:
         store.append(DECISIONS_TABLE, ingest.bulk_verdicts(pending))
+        _prune_staging(store)
 
 
 def stream_ingest_events(posts: DataFrame, store: TableStore, checkpoint: str,
@@ -70,11 +86,13 @@ def stream_ingest_events(posts: DataFrame, store: TableStore, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         single, rejected = ingest.ingest_single_events(batch)
         bulk = batch.where(F.col("route") == "bulk").distinct()
-        if store.exists(STAGING_TABLE):
-            bulk = bulk.join(store.read(STAGING_TABLE, EVENT_POSTS).select(*KEY), KEY,
-                             "left_anti")
+        for seen in (STAGING_TABLE, DECISIONS_TABLE):
+            if store.exists(seen):
+                known = in_span(store.read(seen), bulk, "received_at")
+                cols = KEY if seen == STAGING_TABLE else ["batch_id"]
+                bulk = bulk.join(known.select(*cols).distinct(), cols, "left_anti")
         store.append(STAGING_TABLE, bulk.select(*EVENT_POSTS.fieldNames()))
-        _store(store, single, rejected, _pending_calls(store, grace))
+        _store(store, single, rejected, _pending_calls(store, grace, batch))
     return start(posts, checkpoint, handle, output_mode="append", available_now=available_now)
 
 
