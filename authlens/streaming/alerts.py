@@ -1,7 +1,8 @@
 """Alert acknowledge / resolve commands applied continuously.
 
 Each trigger appends its new commands to a log table (skipping cmd_ids already
-logged, so a replayed micro-batch adds nothing), then re-derives only the
+logged — a redelivered command repeats its cmd_ts, so only that span of the
+log is consulted — and a replayed micro-batch adds nothing), then re-derives only the
 alerts those commands target: their rows as they were before any command,
 with their whole logged command history applied in (cmd_ts, cmd_id) order.
 A command that arrives after a later-timed one for the same alert therefore
@@ -19,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from authlens.operators import lifecycle
 from authlens.schemas import ALERT_ACTIONS
-from authlens.sources.store import TableStore
+from authlens.sources.store import TableStore, in_span
 from authlens.streaming.runner import merge_by_key, replace_groups, start
 
 LOG_TABLE = "alert_action_log"
@@ -37,9 +38,11 @@ def stream_alert_actions(commands: DataFrame, alerts: DataFrame, store: TableSto
         store.replace(ALERTS_TABLE, alerts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        logged = store.read(LOG_TABLE, ALERT_ACTIONS).select("cmd_id")
-        fresh = (batch.dropDuplicates(["cmd_id"]).join(logged, "cmd_id", "left_anti")
-                 .select(*ALERT_ACTIONS.fieldNames()).checkpoint())
+        batch = batch.distinct()
+        if store.exists(LOG_TABLE):
+            logged = in_span(store.read(LOG_TABLE, ALERT_ACTIONS), batch, "cmd_ts")
+            batch = batch.join(logged.select("cmd_id"), "cmd_id", "left_anti")
+        fresh = batch.select(*ALERT_ACTIONS.fieldNames()).checkpoint()
         if fresh.isEmpty():
             return
         store.append(LOG_TABLE, fresh)
