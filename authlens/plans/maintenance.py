@@ -165,7 +165,7 @@ def run_incremental_sync(spark: SparkSession, events: DataFrame, store: TableSto
         start, start_id, tag = instant(since), None, "start"
     slice_ = rollup.incremental_slice(events, start, start_id, max_events)
     folder = f"{store.root}/sync_slices/after={tag}"
-    slice_.coalesce(1).write.mode("overwrite").parquet(folder)
+    slice_.write.mode("overwrite").parquet(folder)
     written = spark.read.parquet(folder)
     store.append("sync_mark", rollup.next_mark(written).where(F.col("created_at").isNotNull()))
     return {"slice": folder, "events": written.count()}

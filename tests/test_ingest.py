@@ -43,6 +43,7 @@ def _posts(spark, rows):
 
 
 def test_single_event_rules(spark):
+    # Posts made up for the test, several with deliberately malformed values.
     rows = [
         {},                                              # valid, all defaults
         {"event_type": ""},                              # empty type

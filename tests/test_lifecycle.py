@@ -82,6 +82,7 @@ def test_end_sessions_equal_sequential_replay(spark, sf_dir, odd_dir, which):
 
 
 def test_mixed_log_on_one_alert(spark):
+    # Alerts, actors and commands made up for the test.
     t = lambda m: datetime(2025, 3, 30, 10, m, tzinfo=timezone.utc)
     alerts = spark.createDataFrame(
         [(1, "a1", "X", "critical", "t", None, None, "active", t(0), None, None, None, None, None),

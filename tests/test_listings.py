@@ -56,6 +56,7 @@ def T(h, m=0):
 
 
 def test_paging_orders_nulls_last_and_breaks_ties_by_id(spark):
+    # Events made up for the test.
     rows = [{"id": i, "event_id": f"e{i}", "event_type": "LOGIN", "status": "failure",
              "timestamp": None if i == 3 else T(10 if i < 5 else 11), "created_at": T(12)}
             for i in range(1, 8)]

@@ -165,6 +165,7 @@ def test_bulk_call_waits_for_grace(spark, scratch_dir):
     from authlens.schemas import EVENT_POSTS
     t0 = datetime(2025, 3, 30, tzinfo=timezone.utc)
 
+    # Bulk calls made up for the test.
     def rows(batch, items, at):
         return [(batch, i, "bulk", at, "x", None, "LOGIN", "success") + (None,) * 12
                 for i in items]
