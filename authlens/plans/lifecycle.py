@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from authlens.operators import lifecycle
 from authlens.sources import read_table
-from authlens.sources.store import TableStore
+from authlens.sources.store import TableStore, in_span
 
 
 def end_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,14 +52,24 @@ def run_commands(spark: SparkSession, store: TableStore, operation: str,
     """Apply ``commands`` to the current version of the table in ``store``.
 
     The new table is written as the next version (never over the version being
-    read); refused commands are appended to ``<operation>_refused``.  Both are
-    derived from the version read at the start, whose files stay in place.
+    read).  Every command processed is recorded: refused ones with their reason
+    in ``<operation>_refused``, the others in ``<operation>_applied``.  Commands
+    already recorded are skipped, so running a job again on the same commands
+    changes nothing, not even the refusal record.  Everything is derived from
+    the version read at the start, whose files stay in place.
     """
     table_name, operator = _OPERATORS[operation]
+    refused_name, applied_name = f"{operation}_refused", f"{operation}_applied"
+    for seen in (refused_name, applied_name):
+        if store.exists(seen):
+            done = in_span(store.read(seen), commands, "cmd_ts").select("cmd_id")
+            commands = commands.join(done, "cmd_id", "left_anti")
+    commands = commands.checkpoint()
     current = store.read(table_name)
     table, refused = operator(current, commands)
     version = store.replace(table_name, table)
-    store.append(f"{operation}_refused", refused)
+    store.append(refused_name, refused)
+    store.append(applied_name, commands.join(refused.select("cmd_id"), "cmd_id", "left_anti"))
     return {"version": version}
 
 

@@ -121,4 +121,8 @@ def test_jobs_are_idempotent(spark, sf_dir, scratch_dir):
     assert sorted_rows(store.read("alerts")) == once_a
     assert sorted_rows(store.read("auth_sessions")) == once_s
     assert store.versions("alerts") == [1, 2, 3]
-    assert store.read("end_sessions_refused").count() > 0
+    refused = store.read("end_sessions_refused")
+    applied = store.read("end_sessions_applied")
+    assert refused.count() > 0 and applied.count() > 0
+    assert refused.count() + applied.count() == ends.count()
+    assert refused.select("cmd_id").distinct().count() == refused.count()
