@@ -187,3 +187,20 @@ def test_bulk_call_waits_for_grace(spark, scratch_dir):
     verdicts = {r.batch_id: r.reason for r in store.read(ingest.DECISIONS_TABLE).collect()}
     assert verdicts == {"c0": None, "c1": "too_many_events"}
     assert store.read("auth_events").count() == 3
+
+
+def test_state_horizon_bounds_state_and_keeps_timely_events(spark, sf_dir, scratch_dir):
+    add_rest = _split_table(spark, sf_dir, "auth_events", scratch_dir, "created_at")
+    store = TableStore(spark, scratch_dir + "/store")
+    for step in range(2):
+        trends.stream_auth_trends(read_stream(spark, scratch_dir, "auth_events"), store,
+                                  scratch_dir + "/ck", available_now=True,
+                                  state_horizon="400 days").awaitTermination()
+        if step == 0:
+            add_rest()
+    got = {r.window_start: r.total for r in store.read(trends.TREND_TABLE).collect()}
+    events = spark.read.parquet(scratch_dir + "/auth_events.parquet").where(
+        F.col("timestamp") >= F.lit(datetime(2025, 1, 1, tzinfo=timezone.utc)))
+    want = {r.w.start: r["count"] for r in events.groupBy(
+        F.window("timestamp", "1 hour").alias("w")).count().collect()}
+    assert {k: v for k, v in got.items() if k in want} == want
