@@ -15,7 +15,6 @@ commands, and every command that did not take effect with its reason.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +55,13 @@ def end_sessions(sessions: DataFrame, commands: DataFrame) -> tuple[DataFrame, D
     first = _first(commands, "session_row_id", "cmd")
     joined = sessions.join(first.withColumnRenamed("session_row_id", "id"), "id", "left")
     ends = (F.col("status") == "active") & F.col("cmd").isNotNull()
-    table = joined.select(*[
-        (F.when(ends, F.col("cmd.cmd_ts")).otherwise(F.col("ended_at")).alias("ended_at")
-         if c == "ended_at" else
-         F.when(ends, F.lit("ended")).otherwise(F.col("status")).alias("status")
-         if c == "status" else F.col(c)) for c in SESSION_COLUMNS])
-    effective = (joined.where(ends).select(F.col("cmd.cmd_id").alias("cmd_id")))
+    replace = {
+        "ended_at": F.when(ends, F.col("cmd.cmd_ts")).otherwise(F.col("ended_at")),
+        "status": F.when(ends, F.lit("ended")).otherwise(F.col("status")),
+    }
+    table = joined.select(*[replace[c].alias(c) if c in replace else F.col(c)
+                            for c in SESSION_COLUMNS])
+    effective = joined.where(ends).select(F.col("cmd.cmd_id").alias("cmd_id"))
     refused = _refused(commands, "session_row_id", sessions, effective, F.lit("not_active"))
     return table, refused
 
