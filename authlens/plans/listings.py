@@ -89,6 +89,34 @@ ORDER BY """ + SEVERITY_RANK_SQL + """, triggered_at DESC, id DESC LIMIT {limit}
 """
 
 
+def page_info_sessions(spark: SparkSession, base_dir: str, status="ended", user_id=None,
+                       start=None, end=None, page: int = 1, limit: int = 50) -> DataFrame:
+    """Total and page count of a session filter (here: ended sessions, 50 per page)."""
+    return listing.session_page_info(read_table(spark, base_dir, "auth_sessions"), status,
+                                     user_id, start, end, page, limit)
+
+
+PAGE_INFO_SESSIONS_SQL = """
+SELECT count(*) AS total, CAST(ceil(count(*) / {limit}) AS BIGINT) AS pages,
+       CAST({page} AS INTEGER) AS page, CAST({limit} AS INTEGER) AS "limit"
+FROM auth_sessions WHERE status = {status}
+"""
+
+
+def page_info_alerts(spark: SparkSession, base_dir: str, status="active", severity=None,
+                     alert_type=None, page: int = 1, limit: int = 100) -> DataFrame:
+    """Total and page count of an alert filter (here: active alerts, 100 per page)."""
+    return listing.alert_page_info(read_table(spark, base_dir, "alerts"), status, severity,
+                                   alert_type, page, limit)
+
+
+PAGE_INFO_ALERTS_SQL = """
+SELECT count(*) AS total, CAST(ceil(count(*) / {limit}) AS BIGINT) AS pages,
+       CAST({page} AS INTEGER) AS page, CAST({limit} AS INTEGER) AS "limit"
+FROM alerts WHERE status = {status}
+"""
+
+
 def _lookup_smallest(spark, base_dir, name):
     table = read_table(spark, base_dir, name)
     return listing.lookup(table, listing.smallest_id(table))
@@ -206,6 +234,8 @@ def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
     out = {
         "list_events_page": render(LIST_EVENTS_PAGE_SQL, status="failure", limit=20, offset=20),
         "page_info_events": render(PAGE_INFO_EVENTS_SQL, status="failure", limit=20, page=1),
+        "page_info_sessions": render(PAGE_INFO_SESSIONS_SQL, status="ended", limit=50, page=1),
+        "page_info_alerts": render(PAGE_INFO_ALERTS_SQL, status="active", limit=100, page=1),
         "list_events_after": render(LIST_EVENTS_AFTER_SQL, cursor_ts=CURSOR_TS,
                                     cursor_id=CURSOR_ID, limit=100),
         "list_sessions_page": render(LIST_SESSIONS_PAGE_SQL, status="ended", limit=50, offset=0),

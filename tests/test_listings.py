@@ -14,6 +14,8 @@ from tests.compare import assert_same
 PLANS = {
     "list_events_page": (listings.list_events_page, True),
     "page_info_events": (listings.page_info_events, False),
+    "page_info_sessions": (listings.page_info_sessions, False),
+    "page_info_alerts": (listings.page_info_alerts, False),
     "list_events_after": (listings.list_events_after, True),
     "list_sessions_page": (listings.list_sessions_page, True),
     "list_alerts_page": (listings.list_alerts_page, True),
