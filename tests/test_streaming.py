@@ -204,3 +204,31 @@ def test_state_horizon_bounds_state_and_keeps_timely_events(spark, sf_dir, scrat
     want = {r.w.start: r["count"] for r in events.groupBy(
         F.window("timestamp", "1 hour").alias("w")).count().collect()}
     assert {k: v for k, v in got.items() if k in want} == want
+
+
+def test_rollup_and_brute_force_survive_restart(spark, sf_dir, scratch_dir):
+    from authlens.operators.rollup import hourly_rollup
+    add_rest = _split_table(spark, sf_dir, "auth_events", scratch_dir, "created_at")
+    store = TableStore(spark, scratch_dir + "/store")
+    initial = read_table(spark, sf_dir, "metrics_hourly")
+    for step in range(2):
+        events = read_stream(spark, scratch_dir, "auth_events")
+        rollup.stream_hourly_rollup(events, store, scratch_dir + "/ck1", initial=initial,
+                                    available_now=True).awaitTermination()
+        trends.stream_suspicious_ips(events, store, scratch_dir + "/ck2",
+                                     available_now=True).awaitTermination()
+        if step == 0:
+            add_rest()
+    delivered = spark.read.parquet(scratch_dir + "/auth_events.parquet")
+    new = hourly_rollup(delivered)
+    old = rollup.latest_per_key(initial).drop("created_at")
+    keys = ["metric_type", "metric_name", "dimension", "dimension_value", "hour_timestamp"]
+    untouched = old.join(new, [old[k].eqNullSafe(new[k]) for k in keys], "left_anti")
+    got = store.read(rollup.METRICS_TABLE).drop("created_at")
+    assert sorted_rows(got) == sorted_rows(untouched.unionByName(new))
+    flagged = (trends.failure_windows(delivered)
+               .where(F.col("failure_count") >= 5)
+               .select(F.col("w.start").alias("window_start"), "client_ip", "failure_count"))
+    windows = store.read(trends.SUSPICIOUS_TABLE).select("window_start", "client_ip",
+                                                         "failure_count")
+    assert sorted_rows(windows) == sorted_rows(flagged)
