@@ -186,3 +186,55 @@ def test_page_counts_for_sessions_and_alerts(spark):
     alerts = frame(spark, ALERTS, [])
     info = listing.alert_page_info(alerts, limit=5).collect()[0]
     assert (info.total, info.pages) == (0, 0)
+
+
+def test_null_and_unknown_groups(spark):
+    # Events made up for the test: NULL versus the literal 'Unknown' / 'UNKNOWN'.
+    apps = [None, None, "Unknown", "portal", "Portal", "portal ", None]
+    rows = [{"id": i + 1, "event_id": f"e{i}", "event_type": "LOGIN", "status": "failure",
+             "application": a, "realm": a, "error_code": None if a is None else "UNKNOWN",
+             "timestamp": NOW - timedelta(minutes=i), "created_at": NOW}
+            for i, a in enumerate(apps)]
+    ev = frame(spark, AUTH_EVENTS, rows)
+    by_app = [(r.application, r.application_label, r.total_events)
+              for r in metrics.metrics_by_application(ev, NOW).collect()]
+    assert by_app == [(None, "Unknown", 3), ("Portal", "Portal", 1), ("Unknown", "Unknown", 1),
+                      ("portal", "portal", 1), ("portal ", "portal ", 1)]
+    from authlens.operators import reports
+    merged = {r.application: r.total for r in
+              reports.auth_report(ev, NOW - timedelta(days=1), NOW, "application").collect()}
+    assert merged == {"Unknown": 4, "Portal": 1, "portal": 1, "portal ": 1}
+    codes = [(r.error_code, r.error_code_label, r["count"])
+             for r in metrics.failures_by_error_code(ev, NOW).collect()]
+    assert codes == [("UNKNOWN", "UNKNOWN", 4), (None, "UNKNOWN", 3)]
+
+
+def test_latest_username_ties_go_to_larger_id(spark):
+    # Events made up for the test: two events of one user at the same instant.
+    rows = [{"id": 7, "event_id": "a", "event_type": "LOGIN", "status": "failure",
+             "user_id": "u1", "username": "older.name", "timestamp": NOW, "created_at": NOW},
+            {"id": 9, "event_id": "b", "event_type": "LOGIN", "status": "failure",
+             "user_id": "u1", "username": "NEW.NAME", "timestamp": NOW, "created_at": NOW},
+            {"id": 3, "event_id": "c", "event_type": "LOGIN", "status": "failure",
+             "user_id": "u1", "username": "first", "timestamp": NOW - timedelta(minutes=5),
+             "created_at": NOW}]
+    ev = frame(spark, AUTH_EVENTS, rows)
+    assert metrics.top_users(ev, NOW).collect()[0].username == "NEW.NAME"
+    from authlens.operators import reports
+    user = reports.security_users(ev, NOW, "day").collect()[0]
+    assert (user.username, user.failure_count, user.unique_ips) == ("NEW.NAME", 3, 0)
+
+
+def test_empty_windows(spark):
+    ev = frame(spark, AUTH_EVENTS, [])
+    row = metrics.overview_auth(ev, NOW).collect()[0]
+    assert (row.auth_total, row.auth_success, row.auth_failure, row.success_rate) == (
+        0, None, None, 100.0)
+    from authlens.operators import reports
+    s = reports.summary_auth(ev, NOW, "day").collect()[0]
+    assert (s.total_events, s.successful, s.unique_users, s.avg_duration_ms, s.success_rate) == (
+        0, None, 0, None, 100.0)
+    assert metrics.auth_trends(ev, NOW, "day").count() == 0
+    sessions = frame(spark, AUTH_SESSIONS, [])
+    st = metrics.session_stats(sessions, NOW).collect()[0]
+    assert (st.active_sessions, st.average_duration_seconds, st.sessions_last_24h) == (0, 0, 0)
