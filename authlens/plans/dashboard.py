@@ -231,12 +231,12 @@ SELECT severity, count(*) AS count FROM alerts WHERE status = 'active' GROUP BY
 
 def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
     """The SQL statements above rendered for one as_of, keyed by plan name."""
-    from authlens.plans.sqltext import render
+    from authlens.plans.sqltext import render, utc_naive
     as_of = instant(as_of)
     day, hour = as_of - PERIODS["day"], as_of - PERIODS["hour"]
     out = {
         "dashboard_overview": render(DASHBOARD_OVERVIEW_SQL, day_start=day, hour_start=hour),
-        "top_users": render(TOP_USERS_SQL, start=day, limit=10),
+        "top_users": utc_naive(render(TOP_USERS_SQL, start=day, limit=10), ["last_activity"]),
         "metrics_by_application": render(METRICS_BY_APPLICATION_SQL, start=day),
         "metrics_by_realm": render(METRICS_BY_REALM_SQL, start=day),
         "failures_by_error_code": render(FAILURES_BY_ERROR_CODE_SQL, start=day, limit=10),

@@ -152,9 +152,14 @@ def oracle_statements() -> dict[str, str]:
     from authlens.plans.sqltext import sql_value
     params = {"ipv4": sql_value(IPV4_PATTERN), "ipv6": sql_value(IPV6_PATTERN),
               "iso": sql_value(ISO_DATETIME)}
+    from authlens.plans.sqltext import utc_naive
+    event_times = ["timestamp", "created_at"]
     return {
-        "ingest_single_events": INGEST_SINGLE_EVENTS_SQL.format(**params),
-        "ingest_bulk_events": INGEST_BULK_EVENTS_SQL.format(**params),
-        "open_sessions": OPEN_SESSIONS_SQL.format(**params),
-        "open_alerts": OPEN_ALERTS_SQL.format(**params),
+        "ingest_single_events": utc_naive(INGEST_SINGLE_EVENTS_SQL.format(**params),
+                                          event_times),
+        "ingest_bulk_events": utc_naive(INGEST_BULK_EVENTS_SQL.format(**params), event_times),
+        "open_sessions": utc_naive(OPEN_SESSIONS_SQL.format(**params),
+                                   ["started_at", "last_activity", "ended_at"]),
+        "open_alerts": utc_naive(OPEN_ALERTS_SQL.format(**params),
+                                 ["triggered_at", "acknowledged_at", "resolved_at"]),
     }

@@ -118,9 +118,14 @@ FROM d
 
 
 def oracle_statements() -> dict[str, str]:
+    from authlens.plans.sqltext import timestamp_columns, utc_naive
+    from authlens.schemas import ALERTS, AUTH_SESSIONS
+    alerts = timestamp_columns(ALERTS)
     return {
-        "end_sessions": END_SESSIONS_SQL,
-        "acknowledge_alerts": ALERT_ACTIONS_SQL.format(actions="'acknowledge'"),
-        "resolve_alerts": ALERT_ACTIONS_SQL.format(actions="'resolve'"),
-        "apply_alert_actions": ALERT_ACTIONS_SQL.format(actions="'acknowledge', 'resolve'"),
+        "end_sessions": utc_naive(END_SESSIONS_SQL, timestamp_columns(AUTH_SESSIONS)),
+        "acknowledge_alerts": utc_naive(ALERT_ACTIONS_SQL.format(actions="'acknowledge'"),
+                                        alerts),
+        "resolve_alerts": utc_naive(ALERT_ACTIONS_SQL.format(actions="'resolve'"), alerts),
+        "apply_alert_actions": utc_naive(
+            ALERT_ACTIONS_SQL.format(actions="'acknowledge', 'resolve'"), alerts),
     }

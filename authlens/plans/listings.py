@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from authlens.functions.timewin import default_range, instant
 from authlens.operators import listing
 from authlens.plans import TABLES_AS_OF
-from authlens.plans.sqltext import render
-from authlens.schemas import TIME_COLUMN
+from authlens.plans.sqltext import render, timestamp_columns, utc_naive
+from authlens.schemas import TABLES, TIME_COLUMN
 from authlens.sources import read_table
 
 
@@ -254,4 +254,14 @@ def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
         sql = EXPORT_ROWS_SQL.format(table=table, time_col=TIME_COLUMN[table],
                                      start="{start}", end="{end}", limit=1000)
         out[f"export_{name}_json"] = out[f"export_{name}_csv"] = render(sql, start=lo, end=hi)
+    source = {"list_events_page": "auth_events", "list_events_after": "auth_events",
+              "list_sessions_page": "auth_sessions", "list_alerts_page": "alerts",
+              "active_sessions": "auth_sessions", "active_alerts": "alerts",
+              "dashboard_top_alerts": "alerts", "lookup_event": "auth_events",
+              "lookup_session": "auth_sessions", "lookup_alert": "alerts",
+              "export_events_json": "auth_events", "export_events_csv": "auth_events",
+              "export_sessions_json": "auth_sessions", "export_sessions_csv": "auth_sessions",
+              "export_alerts_json": "alerts", "export_alerts_csv": "alerts"}
+    for name, table in source.items():
+        out[name] = utc_naive(out[name], timestamp_columns(TABLES[table]))
     return out

@@ -44,7 +44,7 @@ m AS (
   UNION ALL SELECT 'avg_duration_ms', avg_d, * FROM g WHERE avg_d IS NOT NULL)
 SELECT 'auth' AS metric_type, metric_name, metric_value, CAST(dimension AS VARCHAR) AS dimension,
        CAST(dimension_value AS VARCHAR) AS dimension_value,
-       timezone('UTC', h) AS hour_timestamp
+       h AS hour_timestamp
 FROM m
 """
 
@@ -60,10 +60,11 @@ def upsert_rollup(spark: SparkSession, base_dir: str,
 UPSERT_ROLLUP_SQL = """
 WITH n AS ({rollup}),
 u AS (SELECT metric_type, metric_name, metric_value, dimension, dimension_value,
-             hour_timestamp, created_at, 0 AS is_new, id FROM metrics_hourly
+             timezone('UTC', hour_timestamp) AS hour_timestamp,
+             timezone('UTC', created_at) AS created_at, 0 AS is_new, id FROM metrics_hourly
       UNION ALL
       SELECT metric_type, metric_name, metric_value, dimension, dimension_value,
-             hour_timestamp, {as_of}, 1, NULL FROM n),
+             hour_timestamp, timezone('UTC', {as_of}), 1, NULL FROM n),
 r AS (SELECT *, row_number() OVER (
         PARTITION BY metric_type, metric_name, dimension, dimension_value, hour_timestamp
         ORDER BY created_at DESC, is_new DESC, id DESC NULLS LAST) AS rn FROM u)
@@ -175,6 +176,8 @@ def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
     from datetime import timedelta
     as_of = instant(as_of)
     cut = {name: as_of - timedelta(days=days) for name, (days, _) in rollup.RETENTION.items()}
+    from authlens.plans.sqltext import timestamp_columns, utc_naive
+    from authlens.schemas import AUTH_EVENTS
     return {
         "hourly_rollup": HOURLY_ROLLUP_SQL,
         "upsert_rollup": UPSERT_ROLLUP_SQL.format(rollup=HOURLY_ROLLUP_SQL,
@@ -182,6 +185,7 @@ def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
         "apply_retention": render(APPLY_RETENTION_SQL, events=cut["auth_events"],
                                   sessions=cut["auth_sessions"], logs=cut["api_access_logs"],
                                   alerts=cut["alerts"], metrics=cut["metrics_hourly"]),
-        "incremental_sync": render(INCREMENTAL_SYNC_SQL, since=SYNC_SINCE,
-                                   max_events=SYNC_MAX_EVENTS),
+        "incremental_sync": utc_naive(render(INCREMENTAL_SYNC_SQL, since=SYNC_SINCE,
+                                             max_events=SYNC_MAX_EVENTS),
+                                      timestamp_columns(AUTH_EVENTS)),
     }

@@ -10,7 +10,8 @@ from authlens.functions.timewin import PERIODS, default_range, instant
 from authlens.operators import reports
 from authlens.plans import TABLES_AS_OF
 from authlens.plans.bundles import stack_sections
-from authlens.plans.sqltext import render
+from authlens.plans.sqltext import render, timestamp_columns, utc_naive
+from authlens.schemas import ALERTS
 from authlens.sources import read_table
 
 # Start of the detailed reports' range in the stored tables' last week.
@@ -260,9 +261,14 @@ def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
         "error_distribution": render(ERROR_DISTRIBUTION_SQL, start=week),
         "critical_open_alerts": render(CRITICAL_OPEN_ALERTS_SQL, start=week),
     }
+    attempts = ["first_attempt", "last_attempt"]
+    out["security_ips"] = utc_naive(out["security_ips"], attempts)
+    out["security_users"] = utc_naive(out["security_users"], attempts)
+    out["critical_open_alerts"] = utc_naive(out["critical_open_alerts"],
+                                            timestamp_columns(ALERTS))
     out["security_counts"] = SECURITY_COUNTS_SQL.format(
         ips=out["security_ips"], users=out["security_users"],
-        alerts=out["critical_open_alerts"].replace("ORDER BY triggered_at DESC, id DESC", ""))
+        alerts=render(CRITICAL_OPEN_ALERTS_SQL, start=week))
     for group_by, (key, name, order) in AUTH_REPORT_KEYS.items():
         out[f"auth_report_{group_by}"] = AUTH_REPORT_SQL.format(
             key=key, name=name, order=order, start=render("{v}", v=REPORT_START),

@@ -26,3 +26,18 @@ def sql_value(value) -> str:
 def render(template: str, **params) -> str:
     """Substitute rendered literals for the ``{name}`` placeholders."""
     return template.format(**{k: sql_value(v) for k, v in params.items()})
+
+
+def utc_naive(sql: str, columns) -> str:
+    """Wrap ``sql`` so its timestamp ``columns`` come out as zone-less UTC wall
+    clock values, the form Spark hands back for its timestamps."""
+    columns = list(columns)
+    if not columns:
+        return sql
+    swaps = ", ".join(f"timezone('UTC', \"{c}\") AS \"{c}\"" for c in columns)
+    return f"SELECT * REPLACE ({swaps}) FROM ({sql.strip()}) AS q"
+
+
+def timestamp_columns(schema) -> list[str]:
+    """Names of the timestamp fields of a StructType."""
+    return [f.name for f in schema.fields if f.dataType.typeName() == "timestamp"]
