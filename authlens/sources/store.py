@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from authlens.functions.ids import assign_row_ids
+from authlens.session import ensure_checkpoint_dir
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        ensure_checkpoint_dir(spark)
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
