@@ -19,7 +19,7 @@ skewed call's rows across tasks when one call is huge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.ids import name_uuid
@@ -33,16 +33,13 @@ from authlens.schemas import ALERT_SEVERITIES, EVENT_STATUSES, INGESTED_EVENT_CO
 MAX_BULK_EVENTS = 1000
 MAX_TITLE_LENGTH = 255
 
-EVENT_KEY = ("batch_id", "item_no")
-
-
 def _split(df: DataFrame, rules: dict) -> tuple[DataFrame, DataFrame]:
     checked = df.withColumn("errors", failed_rules(rules))
     return checked.where(F.size("errors") == 0).drop("errors"), checked.where(
         F.size("errors") > 0)
 
 
-def _valid_status() -> F.Column:
+def _valid_status() -> Column:
     return F.col("status").isin(*EVENT_STATUSES)
 
 
@@ -57,8 +54,9 @@ def single_event_rules() -> dict:
     }
 
 
-def _stored_event(duration: F.Column, timestamp: F.Column, client_ip: F.Column,
-                  user_agent: F.Column) -> DataFrame:
+def _stored_event(duration: Column, timestamp: Column, client_ip: Column,
+                  user_agent: Column) -> list:
+    """Columns of a stored event built from an accepted post."""
     return [
         "batch_id", "item_no",
         name_uuid("auth-event", F.col("batch_id"), F.col("item_no")).alias("event_id"),
