@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.outcomes import failures, successes
@@ -86,7 +86,7 @@ def upsert_rollup(old: DataFrame, new: DataFrame, created_at: datetime) -> DataF
                     F.col("_win.created_at").alias("created_at")))
 
 
-def retained(df: DataFrame, time_column: str, as_of: datetime, days: int) -> F.Column:
+def retained(time_column: str, as_of: datetime, days: int) -> Column:
     """Keep rule: time at or after as_of - days, or NULL time."""
     cutoff = ts(instant(as_of) - timedelta(days=days))
     return F.col(time_column).isNull() | (F.col(time_column) >= cutoff)
@@ -102,7 +102,7 @@ def apply_retention(tables: dict[str, DataFrame], as_of: datetime) -> tuple[Data
     kept, reports = {}, []
     for name, (days, column) in RETENTION.items():
         df = tables[name]
-        keep = retained(df, column, as_of, days)
+        keep = retained(column, as_of, days)
         kept[name] = df.where(keep)
         reports.append(df.agg(
             F.count(F.when(keep, F.lit(1))).alias("kept_rows"),
@@ -111,12 +111,12 @@ def apply_retention(tables: dict[str, DataFrame], as_of: datetime) -> tuple[Data
     return reduce(DataFrame.unionByName, reports), kept
 
 
-def incremental_slice(events: DataFrame, since: datetime | F.Column,
+def incremental_slice(events: DataFrame, since: datetime | Column,
                       after_id: int | None = None, max_events: int = 10_000) -> DataFrame:
     """Events inserted after the mark (created_at, id), oldest first, at most
     ``max_events``.  Without an id the mark is exclusive on created_at alone.
     ``since`` is an instant or a timestamp Column (such as a stored mark)."""
-    mark = since if isinstance(since, F.Column) else ts(since)
+    mark = since if isinstance(since, Column) else ts(since)
     if after_id is None:
         newer = F.col("created_at") > mark
     else:
