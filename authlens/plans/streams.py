@@ -63,7 +63,7 @@ def stream_alert_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     _run(alerts.stream_alert_actions(read_stream(spark, base_dir, "alert_actions"),
                                      read_table(spark, base_dir, "alerts"), store,
                                      root + "/checkpoint", available_now=True))
-    return store.read(alerts.ALERTS_TABLE)
+    return alerts.current_alerts(store)
 
 
 def stream_ingest_events(spark: SparkSession, base_dir: str) -> DataFrame:

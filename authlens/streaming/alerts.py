@@ -2,57 +2,89 @@
 
 Each trigger appends its new commands to a log table (skipping cmd_ids already
 logged — a redelivered command repeats its cmd_ts, so only that span of the
-log is consulted — and a replayed micro-batch adds nothing), then re-derives only the
-alerts those commands target: their rows as they were before any command,
-with their whole logged command history applied in (cmd_ts, cmd_id) order.
-A command that arrives after a later-timed one for the same alert therefore
-still lands in its place, and the final table equals applying the whole log
-at once.  Refused commands of the touched alerts are re-derived the same way,
-since a late, earlier-timed command can turn an effective one into a refused
-one.
+log is consulted — and a replayed micro-batch adds nothing), then re-derives
+only the alerts the batch's commands target: their rows as they were before any
+command, with their whole logged command history applied in (cmd_ts, cmd_id)
+order.  A command that arrives after a later-timed one for the same alert
+therefore still lands in its place, and the final state equals applying the
+whole log at once.
+
+Nothing is rewritten per trigger: the re-derived alert rows and refusal lists
+are appended, tagged with the trigger's batch id, and readers take the latest
+entry per alert (:func:`current_alerts`, :func:`refused_commands`), so a
+trigger costs in proportion to the alerts it touches, not to the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from authlens.operators import lifecycle
-from authlens.schemas import ALERT_ACTIONS
+from authlens.schemas import ALERT_ACTIONS, ALERTS
 from authlens.sources.store import TableStore, in_span
-from authlens.streaming.runner import merge_by_key, replace_groups, start
+from authlens.streaming.runner import start
 
 LOG_TABLE = "alert_action_log"
 BASE_TABLE = "alerts_before_commands"
-ALERTS_TABLE = "alerts"
-REFUSED_TABLE = "alert_actions_refused"
+CHANGES_TABLE = "alert_changes"
+REFUSED_LOG_TABLE = "alert_refusal_log"
+TOUCH_TABLE = "alert_touches"
 REFUSED_SCHEMA = StructType(ALERT_ACTIONS.fields + [StructField("reason", StringType())])
 
 
+def _latest_batch(store: TableStore) -> DataFrame:
+    """Per alert, the last trigger that re-derived it."""
+    return store.read(TOUCH_TABLE).groupBy("alert_row_id").agg(F.max("_batch").alias("_batch"))
+
+
+def current_alerts(store: TableStore) -> DataFrame:
+    """The alerts table as the command stream has left it."""
+    base = store.read(BASE_TABLE, ALERTS)
+    if not store.exists(TOUCH_TABLE):
+        return base
+    latest = _latest_batch(store).withColumnRenamed("alert_row_id", "id")
+    changed = store.read(CHANGES_TABLE).join(latest, ["id", "_batch"]).select(
+        *ALERTS.fieldNames()).dropDuplicates(["id"])
+    return base.join(latest.select("id"), "id", "left_anti").unionByName(changed)
+
+
+def refused_commands(store: TableStore) -> DataFrame:
+    """Every command refused so far, with its reason."""
+    if not store.exists(TOUCH_TABLE):
+        return store.spark.createDataFrame([], REFUSED_SCHEMA)
+    return (store.read(REFUSED_LOG_TABLE).join(_latest_batch(store), ["alert_row_id", "_batch"])
+            .select(*REFUSED_SCHEMA.fieldNames()).dropDuplicates(["cmd_id"]))
+
+
 def stream_alert_actions(commands: DataFrame, alerts: DataFrame, store: TableStore,
                          checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Apply the command stream to ``alerts``, keeping ``alerts`` of ``store`` current."""
+    """Apply the command stream to ``alerts``; read the result with :func:`current_alerts`."""
     if not store.exists(BASE_TABLE):
         store.replace(BASE_TABLE, alerts)
-        store.replace(ALERTS_TABLE, alerts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.distinct()
+        batch = batch.select(*ALERT_ACTIONS.fieldNames()).distinct().checkpoint()
+        if batch.isEmpty():
+            return
+        fresh = batch
         if store.exists(LOG_TABLE):
             logged = in_span(store.read(LOG_TABLE, ALERT_ACTIONS), batch, "cmd_ts")
-            batch = batch.join(logged.select("cmd_id"), "cmd_id", "left_anti")
-        fresh = batch.select(*ALERT_ACTIONS.fieldNames()).checkpoint()
-        if fresh.isEmpty():
-            return
+            fresh = batch.join(logged.select("cmd_id"), "cmd_id", "left_anti")
         store.append(LOG_TABLE, fresh)
-        touched = fresh.select("alert_row_id").distinct()
-        base = store.read(BASE_TABLE).join(
+        # Re-derive every alert the batch names, also for commands logged before:
+        # a batch replayed after a stop between the writes below completes them.
+        touched = batch.select("alert_row_id").distinct()
+        base = store.read(BASE_TABLE, ALERTS).join(
             touched.withColumnRenamed("alert_row_id", "id"), "id", "left_semi")
         history = store.read(LOG_TABLE, ALERT_ACTIONS).join(touched, "alert_row_id", "left_semi")
         table, refused = lifecycle.apply_alert_actions(base, history)
-        merge_by_key(store, ALERTS_TABLE, table, ("id",))
-        replace_groups(store, REFUSED_TABLE, refused.select(*REFUSED_SCHEMA.fieldNames()),
-                       touched, "alert_row_id", REFUSED_SCHEMA)
+        tag = F.lit(batch_id).cast("bigint").alias("_batch")
+        store.append(CHANGES_TABLE, table.select(*ALERTS.fieldNames(), tag))
+        store.append(REFUSED_LOG_TABLE, refused.select(*REFUSED_SCHEMA.fieldNames(), tag))
+        # Written last: a trigger counts for readers only once its rows are in.
+        store.append(TOUCH_TABLE, touched.select("alert_row_id", tag))
     return start(commands, checkpoint, handle, output_mode="append",
                  available_now=available_now)

@@ -56,13 +56,3 @@ def merge_by_key(store: TableStore, table: str, rows: DataFrame, keys: tuple[str
                   [current[k].eqNullSafe(right[f"_key_{k}"]) for k in keys])
     kept = current.join(right, cond, "left_anti")
     store.replace(table, kept.unionByName(rows.select(*current.columns)))
-
-
-def replace_groups(store: TableStore, table: str, rows: DataFrame, groups: DataFrame,
-                   key: str, schema=None) -> None:
-    """Replace every row of ``table`` whose ``key`` is in ``groups`` by ``rows``
-    (which may hold several rows per key, or none); written as a new version."""
-    rows = rows.checkpoint()
-    current = store.read(table, schema if schema is not None else rows.schema)
-    kept = current.join(groups.select(key).distinct(), key, "left_anti")
-    store.replace(table, kept.unionByName(rows.select(*current.columns)))

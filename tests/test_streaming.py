@@ -134,9 +134,9 @@ def test_stream_alert_actions_equals_batch_with_restart(spark, sf_dir, scratch_d
             add_rest()
     table, refused = lifecycle.apply_alert_actions(base, read_table(spark, sf_dir,
                                                                     "alert_actions"))
-    assert sorted_rows(store.read(alerts.ALERTS_TABLE)) == sorted_rows(table)
-    assert sorted_rows(store.read(alerts.REFUSED_TABLE)) == sorted_rows(
-        refused.select(*store.read(alerts.REFUSED_TABLE).columns))
+    assert sorted_rows(alerts.current_alerts(store)) == sorted_rows(table)
+    got_refused = alerts.refused_commands(store)
+    assert sorted_rows(got_refused) == sorted_rows(refused.select(*got_refused.columns))
     assert sorted_rows(streams.stream_alert_actions(spark, sf_dir)) == sorted_rows(table)
 
 
