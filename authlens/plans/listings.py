@@ -14,12 +14,18 @@ from authlens.schemas import TABLES, TIME_COLUMN
 from authlens.sources import read_table
 
 
+def _stored(df: DataFrame, table: str) -> DataFrame:
+    """The table's own columns (tables laid out by day carry a date column too)."""
+    return df.select(*TABLES[table].fieldNames())
+
+
 def list_events_page(spark: SparkSession, base_dir: str, status="failure", event_type=None,
                      user_id=None, start=None, end=None, page: int = 2,
                      limit: int = 20) -> DataFrame:
     """A page of events (here: the second page of failures)."""
-    return listing.list_events(read_table(spark, base_dir, "auth_events"), status, event_type,
-                               user_id, start, end, page, limit)
+    return _stored(listing.list_events(read_table(spark, base_dir, "auth_events"), status,
+                                       event_type, user_id, start, end, page, limit),
+                   "auth_events")
 
 
 LIST_EVENTS_PAGE_SQL = """
@@ -50,8 +56,8 @@ CURSOR_ID = 9223372036854775807
 def list_events_after(spark: SparkSession, base_dir: str, cursor_ts=CURSOR_TS,
                       cursor_id: int = CURSOR_ID, limit: int = 100) -> DataFrame:
     """The page of events after a (timestamp, id) cursor."""
-    return listing.list_events_after(read_table(spark, base_dir, "auth_events"), cursor_ts,
-                                     cursor_id, limit)
+    return _stored(listing.list_events_after(read_table(spark, base_dir, "auth_events"),
+                                             cursor_ts, cursor_id, limit), "auth_events")
 
 
 LIST_EVENTS_AFTER_SQL = """
@@ -64,8 +70,8 @@ ORDER BY "timestamp" DESC, id DESC LIMIT {limit}
 def list_sessions_page(spark: SparkSession, base_dir: str, status="ended", user_id=None,
                        start=None, end=None, page: int = 1, limit: int = 50) -> DataFrame:
     """A page of sessions (here: the first 50 ended ones)."""
-    return listing.list_sessions(read_table(spark, base_dir, "auth_sessions"), status,
-                                 user_id, start, end, page, limit)
+    return _stored(listing.list_sessions(read_table(spark, base_dir, "auth_sessions"), status,
+                                         user_id, start, end, page, limit), "auth_sessions")
 
 
 LIST_SESSIONS_PAGE_SQL = """
@@ -77,8 +83,8 @@ ORDER BY started_at DESC, id DESC LIMIT {limit} OFFSET {offset}
 def list_alerts_page(spark: SparkSession, base_dir: str, status="active", severity=None,
                      alert_type=None, page: int = 1, limit: int = 100) -> DataFrame:
     """A page of alerts (here: the first 100 active ones)."""
-    return listing.list_alerts(read_table(spark, base_dir, "alerts"), status, severity,
-                               alert_type, page, limit)
+    return _stored(listing.list_alerts(read_table(spark, base_dir, "alerts"), status, severity,
+                                       alert_type, page, limit), "alerts")
 
 
 SEVERITY_RANK_SQL = ("CASE severity WHEN 'critical' THEN 1 WHEN 'warning' THEN 2 "
@@ -119,7 +125,7 @@ FROM alerts WHERE status = {status}
 
 def _lookup_smallest(spark, base_dir, name):
     table = read_table(spark, base_dir, name)
-    return listing.lookup(table, listing.smallest_id(table))
+    return _stored(listing.lookup(table, listing.smallest_id(table)), name)
 
 
 def lookup_event(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +148,8 @@ LOOKUP_SMALLEST_SQL = "SELECT * FROM {table} WHERE id = (SELECT min(id) FROM {ta
 
 def active_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """All active sessions, latest activity first."""
-    return listing.active_sessions(read_table(spark, base_dir, "auth_sessions"))
+    return _stored(listing.active_sessions(read_table(spark, base_dir, "auth_sessions")),
+                   "auth_sessions")
 
 
 ACTIVE_SESSIONS_SQL = """
@@ -152,7 +159,7 @@ SELECT * FROM auth_sessions WHERE status = 'active' ORDER BY last_activity DESC,
 
 def active_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All active alerts, most severe and newest first."""
-    return listing.active_alerts(read_table(spark, base_dir, "alerts"))
+    return _stored(listing.active_alerts(read_table(spark, base_dir, "alerts")), "alerts")
 
 
 ACTIVE_ALERTS_SQL = ("SELECT * FROM alerts WHERE status = 'active' ORDER BY "
@@ -161,7 +168,7 @@ ACTIVE_ALERTS_SQL = ("SELECT * FROM alerts WHERE status = 'active' ORDER BY "
 
 def dashboard_top_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five alerts on the dashboard."""
-    return listing.dashboard_top_alerts(read_table(spark, base_dir, "alerts"))
+    return _stored(listing.dashboard_top_alerts(read_table(spark, base_dir, "alerts")), "alerts")
 
 
 def session_durations(spark: SparkSession, base_dir: str,
@@ -202,8 +209,8 @@ def export_rows(spark: SparkSession, base_dir: str, table: str, start=None, end=
     """Rows of ``table`` an export writes: [start, end] by the table's time
     column (default the 24 hours up to as_of), newest first, ``limit`` rows."""
     lo, hi = default_range(as_of, start, end)
-    return listing.export_rows(read_table(spark, base_dir, table), TIME_COLUMN[table], lo, hi,
-                               limit)
+    return _stored(listing.export_rows(read_table(spark, base_dir, table), TIME_COLUMN[table],
+                                       lo, hi, limit), table)
 
 
 def export_events_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from authlens.functions.timewin import instant
 from authlens.operators import rollup
 from authlens.plans import TABLES_AS_OF
 from authlens.plans.sqltext import render
+from authlens.schemas import AUTH_EVENTS
 from authlens.sources import read_table
 from authlens.sources.store import TableStore
 
@@ -138,7 +139,7 @@ def incremental_sync(spark: SparkSession, base_dir: str, since: datetime = SYNC_
                      max_events: int = SYNC_MAX_EVENTS) -> DataFrame:
     """The next slice of events inserted after ``since``, oldest first."""
     return rollup.incremental_slice(read_table(spark, base_dir, "auth_events"), instant(since),
-                                    None, max_events)
+                                    None, max_events).select(*AUTH_EVENTS.fieldNames())
 
 
 INCREMENTAL_SYNC_SQL = """
@@ -177,7 +178,6 @@ def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
     as_of = instant(as_of)
     cut = {name: as_of - timedelta(days=days) for name, (days, _) in rollup.RETENTION.items()}
     from authlens.plans.sqltext import timestamp_columns, utc_naive
-    from authlens.schemas import AUTH_EVENTS
     return {
         "hourly_rollup": HOURLY_ROLLUP_SQL,
         "upsert_rollup": UPSERT_ROLLUP_SQL.format(rollup=HOURLY_ROLLUP_SQL,

@@ -215,7 +215,8 @@ GROUP BY error_code ORDER BY count DESC, error_code ASC NULLS FIRST
 def critical_open_alerts(spark: SparkSession, base_dir: str, period: str = "week",
                          as_of: datetime = TABLES_AS_OF) -> DataFrame:
     """Open critical alerts raised in the period, newest first."""
-    return reports.critical_open_alerts(_t(spark, base_dir, "alerts"), instant(as_of), period)
+    return reports.critical_open_alerts(_t(spark, base_dir, "alerts"), instant(as_of),
+                                        period).select(*ALERTS.fieldNames())
 
 
 CRITICAL_OPEN_ALERTS_SQL = """

@@ -20,8 +20,8 @@ def test_day_layout_prunes_and_agrees(spark, sf_dir, scratch_dir):
                  reports.security_users, listings.export_events_rows):
         got = plan(spark, base)
         want = plan(spark, sf_dir)
-        cols = [c for c in want.columns]
-        assert sorted_rows(got.select(*cols)) == sorted_rows(want)
+        assert got.columns == want.columns
+        assert sorted_rows(got) == sorted_rows(want)
     plan_text = dashboard.auth_trends_day(spark, base)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters" in plan_text and "timestamp_day" in plan_text
