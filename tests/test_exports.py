@@ -8,6 +8,8 @@ import json
 import os
 from datetime import datetime, timezone
 
+import pytest
+
 from authlens.plans import exports, listings
 from authlens.sources.exports import write_csv, write_json
 
@@ -36,9 +38,10 @@ def test_json_export_round_trip(spark, sf_dir, scratch_dir):
             tzinfo=timezone.utc)
 
 
-def test_csv_export_round_trip(spark, sf_dir, scratch_dir):
-    folder = exports.export(spark, sf_dir, scratch_dir, "alerts", "csv")
-    rows = listings.export_alerts_rows(spark, sf_dir).collect()
+@pytest.mark.parametrize("kind", ["alerts", "events", "sessions"])
+def test_csv_export_round_trip(spark, sf_dir, scratch_dir, kind):
+    folder = exports.export(spark, sf_dir, scratch_dir, kind, "csv")
+    rows = getattr(listings, f"export_{kind}_rows")(spark, sf_dir).collect()
     with open(_file(folder, ".csv"), newline="") as fh:
         table = list(csv.reader(fh))
     assert table[0] == list(rows[0].asDict()) if rows else table == []
