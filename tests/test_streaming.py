@@ -232,3 +232,13 @@ def test_rollup_and_brute_force_survive_restart(spark, sf_dir, scratch_dir):
     windows = store.read(trends.SUSPICIOUS_TABLE).select("window_start", "client_ip",
                                                          "failure_count")
     assert sorted_rows(windows) == sorted_rows(flagged)
+
+
+def test_stream_plans_on_odd_tables(spark, odd_dir):
+    posts = read_table(spark, odd_dir, "event_posts")
+    want = ingest_ops.ingest_single_events(posts)[0].unionByName(
+        ingest_ops.ingest_bulk_events(posts)[0])
+    assert sorted_rows(streams.stream_ingest_events(spark, odd_dir)) == sorted_rows(want)
+    table, _ = lifecycle.apply_alert_actions(read_table(spark, odd_dir, "alerts"),
+                                             read_table(spark, odd_dir, "alert_actions"))
+    assert sorted_rows(streams.stream_alert_actions(spark, odd_dir)) == sorted_rows(table)
