@@ -57,3 +57,29 @@ def test_bundle_positions_follow_section_order(spark, sf_dir):
     codes = [json.loads(r.row)["count"] for r in sorted(
         (r for r in rows if r.section == "error_codes"), key=lambda r: r.position)]
     assert codes == sorted(codes, reverse=True)
+
+
+@pytest.mark.parametrize("period", ["hour", "day", "week", "month"])
+def test_trend_totals_add_up_to_the_window(spark, sf_dir, period):
+    from pyspark.sql import functions as F
+    from authlens.functions.timewin import PERIODS
+    from authlens.plans import TABLES_AS_OF
+    from authlens.sources import read_table
+    trend = dashboard.auth_trends(spark, sf_dir, period).agg(
+        F.sum("total"), F.sum("success"), F.sum("failure")).collect()[0]
+    window = read_table(spark, sf_dir, "auth_events").where(
+        F.col("timestamp") >= F.lit(TABLES_AS_OF - PERIODS[period]))
+    assert trend[0] == window.count()
+    assert trend[1] == window.where(F.col("status") == "success").count()
+    assert trend[2] == window.where(F.col("status") == "failure").count()
+
+
+def test_overview_outcomes_and_pending_add_up(spark, sf_dir):
+    from pyspark.sql import functions as F
+    from authlens.plans import TABLES_AS_OF
+    from authlens.sources import read_table
+    row = dashboard.dashboard_overview(spark, sf_dir).collect()[0]
+    pending = read_table(spark, sf_dir, "auth_events").where(
+        (F.col("timestamp") >= F.lit(TABLES_AS_OF.replace(day=30)))
+        & ~F.col("status").isin("success", "failure")).count()
+    assert row.auth_success + row.auth_failure + pending == row.auth_total
