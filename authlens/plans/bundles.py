@@ -11,8 +11,11 @@ one task to be numbered; they are increasing, not consecutive.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +28,23 @@ def stack_sections(sections: dict[str, DataFrame]) -> DataFrame:
             F.monotonically_increasing_id().alias("position"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row")))
     return reduce(DataFrame.unionByName, parts)
+
+
+@contextmanager
+def shared_slice(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` (the filtered slice several bundle sections read) persisted
+    while the sections are consumed one by one, then release it::
+
+        with shared_slice(look_back(events, "timestamp", as_of, DAY)) as day:
+            sections = failure_analysis(day, as_of)
+            for name, frame in sections.items():
+                frame.write.parquet(f"{out}/{name}")
+
+    Memory-and-disk storage, so a lost executor only costs recomputing its
+    part of the slice.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

@@ -59,3 +59,16 @@ def test_summary_report_sections(spark, sf_dir):
     assert got["alerts"] == _rows(reports.summary_alerts(al, TABLES_AS_OF, "week"))
     assert got["top_event_types"] == _rows(reports.top_event_types(ev, TABLES_AS_OF, "week"))
     assert got["top_applications"] == _rows(reports.top_applications(ev, TABLES_AS_OF, "week"))
+
+
+def test_shared_slice_feeds_every_section(spark, sf_dir):
+    from authlens.functions.timewin import PERIODS, look_back
+    from authlens.plans.bundles import shared_slice
+    ev = read_table(spark, sf_dir, "auth_events")
+    with shared_slice(look_back(ev, "timestamp", TABLES_AS_OF, PERIODS["day"])) as day:
+        assert day.is_cached
+        sections = metrics.failure_analysis(day, TABLES_AS_OF)
+        got = {name: _rows(df) for name, df in sections.items()}
+    assert not day.is_cached
+    assert got["error_codes"] == _rows(metrics.failures_by_error_code(ev, TABLES_AS_OF))
+    assert got["failures_over_time"] == _rows(metrics.failures_over_time(ev, TABLES_AS_OF))
