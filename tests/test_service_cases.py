@@ -238,3 +238,25 @@ def test_empty_windows(spark):
     sessions = frame(spark, AUTH_SESSIONS, [])
     st = metrics.session_stats(sessions, NOW).collect()[0]
     assert (st.active_sessions, st.average_duration_seconds, st.sessions_last_24h) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("success,total,rate", [(1, 160, 0.63), (1, 32, 3.13), (2, 3, 66.67),
+                                                (0, 5, 0.0), (7, 7, 100.0)])
+def test_success_rate_rounds_half_up(spark, success, total, rate):
+    rows = [{"id": i, "event_id": f"e{i}", "event_type": "LOGIN",
+             "status": "success" if i < success else "pending",
+             "timestamp": NOW, "created_at": NOW} for i in range(total)]
+    row = metrics.overview_auth(frame(spark, AUTH_EVENTS, rows), NOW).collect()[0]
+    assert row.success_rate == rate
+
+
+def test_ties_at_the_limit_break_by_key(spark):
+    # Twelve made-up users with the same number of events.
+    rows = [{"id": n * 10 + k, "event_id": f"e{n}-{k}", "event_type": "LOGIN",
+             "status": "failure", "user_id": f"user-{n:02d}", "client_ip": f"192.0.2.{n}",
+             "timestamp": NOW, "created_at": NOW} for n in range(12) for k in range(5)]
+    ev = frame(spark, AUTH_EVENTS, rows)
+    users = [r.user_id for r in metrics.top_users(ev, NOW).collect()]
+    assert users == [f"user-{n:02d}" for n in range(10)]
+    ips = [r.client_ip for r in metrics.suspicious_ips(ev, NOW).collect()]
+    assert ips == sorted(f"192.0.2.{n}" for n in range(12))[:10]
