@@ -6,9 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from authlens.functions.timewin import default_range, in_range
 from authlens.plans import TABLES_AS_OF
 from authlens.plans.listings import export_rows
-from authlens.sources.exports import write_csv, write_json
+from authlens.schemas import TABLES, TIME_COLUMN
+from authlens.sources import read_table
+from authlens.sources.exports import ISO_TIMESTAMP, write_csv, write_json
+from authlens.sources.layout import with_day
 
 EXPORT_TABLES = {"events": "auth_events", "sessions": "auth_sessions", "alerts": "alerts"}
 
@@ -23,3 +27,28 @@ def export(spark: SparkSession, base_dir: str, export_dir: str, kind: str, fmt:
     rows = export_rows(spark, base_dir, EXPORT_TABLES[kind], start, end, limit, as_of)
     target = f"{export_dir.rstrip('/')}/{kind}.{fmt}"
     return write_json(rows, target) if fmt == "json" else write_csv(rows, target)
+
+
+def export_range(spark: SparkSession, base_dir: str, export_dir: str, kind: str, fmt: str,
+                 start=None, end=None, as_of: datetime = TABLES_AS_OF) -> str:
+    """Write every row of ``kind`` in [start, end] (no row limit) as ``fmt``
+    files under ``<export_dir>/<kind>_range.<fmt>``, one folder per UTC date.
+
+    For bulk extracts of any size: no sort and no single writer — each task
+    writes its own rows into the date folders they belong to.
+    """
+    if kind not in EXPORT_TABLES or fmt not in ("json", "csv"):
+        raise ValueError(f"unknown export {kind!r} / {fmt!r}")
+    table = EXPORT_TABLES[kind]
+    lo, hi = default_range(as_of, start, end)
+    column = TIME_COLUMN[table]
+    rows = with_day(in_range(read_table(spark, base_dir, table), column, lo, hi)
+                    .select(*TABLES[table].fieldNames()), column)
+    target = f"{export_dir.rstrip('/')}/{kind}_range.{fmt}"
+    writer = (rows.write.mode("overwrite").partitionBy(f"{column}_day")
+              .option("timestampFormat", ISO_TIMESTAMP))
+    if fmt == "json":
+        writer.option("ignoreNullFields", "false").json(target)
+    else:
+        writer.option("header", "true").option("quote", '"').option("escape", '"').csv(target)
+    return target
