@@ -40,13 +40,15 @@ def test_plan_matches_sql_on_odd_tables(spark, odd_dir, duck_odd, name):
 
 
 @pytest.mark.parametrize("period", ["day", "week", "month"])
-def test_approximate_summary_within_bound(spark, sf_dir, duck, period):
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_approximate_summary_within_bound(spark, sf_dir, odd_dir, duck, duck_odd, period, which):
     from authlens.functions.timewin import PERIODS
     from authlens.plans import TABLES_AS_OF
     from authlens.plans.sqltext import render
-    approx = spark_rows(reports.summary_auth_approx(spark, sf_dir, period))[0]
-    exact = duck_rows(duck, render(reports.SUMMARY_AUTH_SQL,
-                                   start=TABLES_AS_OF - PERIODS[period]))[0]
+    base, con = (sf_dir, duck) if which == "sf" else (odd_dir, duck_odd)
+    approx = spark_rows(reports.summary_auth_approx(spark, base, period))[0]
+    exact = duck_rows(con, render(reports.SUMMARY_AUTH_SQL,
+                                  start=TABLES_AS_OF - PERIODS[period]))[0]
     for i in (0, 1, 2, 5, 6):
         assert approx[i] == exact[i]
     for i in (3, 4):
