@@ -47,8 +47,14 @@ _OPERATORS = {
 }
 
 
+# Largest number of distinct command targets shipped to every task (about
+# 50 bytes each once reduced, so at most about 100 MB); beyond it the join
+# shuffles the table on its row id.
+BROADCAST_TARGETS = 2_000_000
+
+
 def run_commands(spark: SparkSession, store: TableStore, operation: str,
-                 commands: DataFrame) -> dict:
+                 commands: DataFrame, broadcast_targets: int = BROADCAST_TARGETS) -> dict:
     """Apply ``commands`` to the current version of the table in ``store``.
 
     The new table is written as the next version (never over the version being
@@ -56,7 +62,10 @@ def run_commands(spark: SparkSession, store: TableStore, operation: str,
     in ``<operation>_refused``, the others in ``<operation>_applied``.  Commands
     already recorded are skipped, so running a job again on the same commands
     changes nothing, not even the refusal record.  Everything is derived from
-    the version read at the start, whose files stay in place.
+    the version read at the start, whose files stay in place.  The reduced
+    commands are broadcast when they target at most ``broadcast_targets``
+    rows (counted on the materialised commands), so the table is not
+    shuffled; above that the join shuffles both sides on the row id.
     """
     table_name, operator = _OPERATORS[operation]
     refused_name, applied_name = f"{operation}_refused", f"{operation}_applied"
@@ -65,8 +74,10 @@ def run_commands(spark: SparkSession, store: TableStore, operation: str,
             done = in_span(store.read(seen), commands, "cmd_ts").select("cmd_id")
             commands = commands.join(done, "cmd_id", "left_anti")
     commands = commands.checkpoint()
+    target = "session_row_id" if operation == "end_sessions" else "alert_row_id"
+    targets = commands.select(target).distinct().count()
     current = store.read(table_name)
-    table, refused = operator(current, commands)
+    table, refused = operator(current, commands, broadcast=targets <= broadcast_targets)
     version = store.replace(table_name, table)
     store.append(refused_name, refused)
     store.append(applied_name, commands.join(refused.select("cmd_id"), "cmd_id", "left_anti"))

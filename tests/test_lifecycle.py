@@ -126,3 +126,18 @@ def test_jobs_are_idempotent(spark, sf_dir, scratch_dir):
     assert refused.count() > 0 and applied.count() > 0
     assert refused.count() + applied.count() == ends.count()
     assert refused.select("cmd_id").distinct().count() == refused.count()
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_job_with_and_without_broadcast(spark, sf_dir, scratch_dir, limit):
+    from authlens.sources.store import TableStore
+    store = TableStore(spark, scratch_dir + f"/store{limit}")
+    store.replace("alerts", read_table(spark, sf_dir, "alerts"))
+    plans.run_commands(spark, store, "apply_alert_actions",
+                       read_table(spark, sf_dir, "alert_actions"), broadcast_targets=limit)
+    assert sorted_rows(store.read("alerts")) == sorted_rows(
+        plans.apply_alert_actions(spark, sf_dir))
+    table, _ = lifecycle.apply_alert_actions(read_table(spark, sf_dir, "alerts"),
+                                             read_table(spark, sf_dir, "alert_actions"),
+                                             broadcast=True)
+    assert "BroadcastHashJoin" in table._jdf.queryExecution().executedPlan().toString()
