@@ -1,9 +1,10 @@
-"""Structured Streaming forms of the ingest, trend, rollup, brute-force and
+"""Structured Streaming forms of the ingest, trend, brute-force, rollup and
 alert-lifecycle jobs.
 
-Each job is a streaming query whose results are merged into a table of a
-:class:`~authlens.sources.store.TableStore` by ``foreachBatch``.  Merges are
-keyed and idempotent: a micro-batch replayed after a failure writes the same
-rows again, and the query's checkpoint restores its offsets and aggregation
-state, so restarts neither lose nor double count input.
+Each job is a streaming query whose ``foreachBatch`` handler writes into the
+tables of a :class:`~authlens.sources.store.TableStore`.  Every write is keyed
+and idempotent — merged by key, or appended with the batch id and read as the
+latest entry per key — so a micro-batch replayed after a failure writes the
+same result again, and the query's checkpoint restores its offsets and
+aggregation state: restarts neither lose nor double count input.
 """
