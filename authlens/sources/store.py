@@ -85,12 +85,15 @@ class TableStore:
 
 
 def in_span(df: DataFrame, of: DataFrame, time_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``time_col`` lies within the span of ``time_col`` in
-    ``of``.  The bounds are scalar subqueries, so they reach the parquet reader
-    as pushed filters and only row groups of that span are read."""
-    lo = of.select(F.min(time_col)).scalar()
-    hi = of.select(F.max(time_col)).scalar()
-    return df.where((F.col(time_col) >= lo) & (F.col(time_col) <= hi))
+    """Rows of ``df`` whose ``time_col`` is at or after the earliest
+    ``time_col`` of ``of`` — the only stored rows that can repeat a key of
+    ``of`` when keys derive from requests received at that time.
+
+    The bound is one scalar subquery, which reaches the parquet reader as a
+    pushed filter, so only row groups from that time on are read.  (A second,
+    upper bound would be merged with it into one struct-valued subquery, which
+    is no longer pushed; new rows are the latest anyway.)"""
+    return df.where(F.col(time_col) >= of.select(F.min(time_col)).scalar())
 
 
 def reserve_ids(store: TableStore, table: str, n: int) -> int:
@@ -117,9 +120,9 @@ def append_new(store: TableStore, table: str, schema, rows: DataFrame, key: str,
     """Append the rows whose ``key`` is not yet in ``table``, with new row ids;
     returns how many were appended.
 
-    Only stored rows in the time span of the new rows can share a key (new
-    keys are derived from requests received in that span), so the anti-join
-    reads just that slice of the table.
+    Only stored rows from the earliest time of the new rows on can share a key
+    (new keys are derived from requests received then), so the anti-join reads
+    just that slice of the table.
     """
     target = store.read(table, schema)
     existing = in_span(target, rows, time_col).select(key)
@@ -134,7 +137,7 @@ def append_new(store: TableStore, table: str, schema, rows: DataFrame, key: str,
 def quarantine(store: TableStore, name: str, rejected: DataFrame, key: list[str],
                time_col: str = "received_at") -> None:
     """Append rejected rows to ``name``, skipping keys already quarantined
-    (looked up within the receive-time span of the new rows)."""
+    (looked up from the earliest receive time of the new rows on)."""
     if store.exists(name):
         known = in_span(store.read(name), rejected, time_col).select(*key)
         rejected = rejected.join(known, key, "left_anti")

@@ -1,8 +1,9 @@
 """Alert acknowledge / resolve commands applied continuously.
 
 Each trigger appends its new commands to a log table (skipping cmd_ids already
-logged — a redelivered command repeats its cmd_ts, so only that span of the
-log is consulted — and a replayed micro-batch adds nothing), then re-derives
+logged — a redelivered command repeats its cmd_ts, so only the log from the
+batch's earliest cmd_ts on is consulted — and a replayed micro-batch adds
+nothing), then re-derives
 only the alerts the batch's commands target: their rows as they were before any
 command, with their whole logged command history applied in (cmd_ts, cmd_id)
 order.  A command that arrives after a later-timed one for the same alert
