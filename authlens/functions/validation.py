@@ -80,9 +80,14 @@ def optional_json_object(column: str) -> Column:
 
 
 def failed_rules(rules: dict[str, Column]) -> Column:
-    """Array of the names of the rules that do not hold (NULL counts as failing)."""
-    return F.filter(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
-                              for name, ok in rules.items()]), lambda x: x.isNotNull())
+    """Array of the names of the rules that do not hold (NULL counts as failing).
+
+    Built with ``array_except`` against a one-NULL array rather than a lambda
+    filter, so the expression stays inside whole-stage code generation.
+    """
+    names = F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
+                      for name, ok in rules.items()])
+    return F.array_except(names, F.array(F.lit(None).cast("string")))
 
 
 def stored_json(column: str) -> Column:

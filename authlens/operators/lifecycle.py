@@ -120,8 +120,9 @@ def _transition(alerts: DataFrame, state: DataFrame,
     }
     table = joined.select(*[replace[c].alias(c) if c in replace else F.col(c)
                             for c in ALERT_COLUMNS])
-    effective = joined.select(F.explode(F.array_compact(F.array(
-        F.when(ack_ok, F.col("ack.cmd_id")), F.when(res_ok, F.col("res.cmd_id"))))).alias("cmd_id"))
+    taken = F.array(F.when(ack_ok, F.col("ack.cmd_id")), F.when(res_ok, F.col("res.cmd_id")))
+    effective = joined.select(F.explode(F.array_except(
+        taken, F.array(F.lit(None).cast("string")))).alias("cmd_id"))
     return table, effective
 
 
