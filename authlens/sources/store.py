@@ -8,7 +8,9 @@ version into a new folder and becomes current when that write has committed
 being read and a failed rewrite leaves the previous version in place.
 
 Paths go through Hadoop's FileSystem API, so the root may be on HDFS, S3 or
-any other store the cluster mounts.
+any other store the cluster mounts.  Completeness is read from the output
+committer's ``_SUCCESS`` marker, which Spark writes by default
+(``mapreduce.fileoutputcommitter.marksuccessfuljobs``); keep it on.
 """
 
 from __future__ import annotations
