@@ -70,20 +70,27 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version of ``name``; returns the version number."""
         versions = self.versions(name)
         version = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={version}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/v={version}")
         return version
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to the current version (creating version 1)."""
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Add the rows of ``df`` to the current version (creating version 1).
+        ``partition_by`` must be the same on every write of a table."""
         path = self.current_path(name)
         if path is None:
-            self.replace(name, df)
+            self.replace(name, df, partition_by)
         else:
-            df.write.mode("append").parquet(path)
+            writer = df.write.mode("append")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
 
 
 def in_span(df: DataFrame, of: DataFrame, time_col: str) -> DataFrame:

@@ -29,6 +29,9 @@ from authlens.sources.store import TableStore, in_span
 from authlens.streaming.runner import start
 
 LOG_TABLE = "alert_action_log"
+# The command log is partitioned by a hash bucket of the target alert, so the
+# history of a trigger's alerts is read from the folders of their buckets only.
+LOG_BUCKETS = 64
 BASE_TABLE = "alerts_before_commands"
 CHANGES_TABLE = "alert_changes"
 REFUSED_LOG_TABLE = "alert_refusal_log"
@@ -36,6 +39,10 @@ TOUCH_TABLE = "alert_touches"
 REFUSED_SCHEMA = StructType(ALERT_ACTIONS.fields + [StructField("reason", StringType())])
 
 
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("alert_row_id"), F.lit(LOG_BUCKETS)).cast("int")
+
+
 def _latest_batch(store: TableStore) -> DataFrame:
     """Per alert, the last trigger that re-derived it."""
     return store.read(TOUCH_TABLE).groupBy("alert_row_id").agg(F.max("_batch").alias("_batch"))
@@ -72,15 +79,19 @@ def stream_alert_actions(commands: DataFrame, alerts: DataFrame, store: TableSto
             return
         fresh = batch
         if store.exists(LOG_TABLE):
-            logged = in_span(store.read(LOG_TABLE, ALERT_ACTIONS), batch, "cmd_ts")
+            logged = in_span(store.read(LOG_TABLE), batch, "cmd_ts")
             fresh = batch.join(logged.select("cmd_id"), "cmd_id", "left_anti")
-        store.append(LOG_TABLE, fresh)
+        store.append(LOG_TABLE, fresh.withColumn("bucket", _bucket()), ["bucket"])
         # Re-derive every alert the batch names, also for commands logged before:
         # a batch replayed after a stop between the writes below completes them.
         touched = batch.select("alert_row_id").distinct()
         base = store.read(BASE_TABLE, ALERTS).join(
             touched.withColumnRenamed("alert_row_id", "id"), "id", "left_semi")
-        history = store.read(LOG_TABLE, ALERT_ACTIONS).join(touched, "alert_row_id", "left_semi")
+        # At most LOG_BUCKETS small numbers: the log folders holding these alerts.
+        buckets = [r[0] for r in touched.select(_bucket()).distinct().collect()]
+        history = (store.read(LOG_TABLE).where(F.col("bucket").isin(buckets))
+                   .join(touched, "alert_row_id", "left_semi")
+                   .select(*ALERT_ACTIONS.fieldNames()))
         table, refused = lifecycle.apply_alert_actions(base, history)
         tag = F.lit(batch_id).cast("bigint").alias("_batch")
         store.append(CHANGES_TABLE, table.select(*ALERTS.fieldNames(), tag))
