@@ -38,19 +38,22 @@ class TableStore:
         fs, p = self._fs_path(path)
         return fs.exists(p)
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of ``name``, oldest first."""
+    def _version_folders(self, name: str) -> list[tuple[int, bool]]:
+        """(version, committed) of every version folder of ``name``."""
         fs, p = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         out = []
         for status in fs.listStatus(p):
             child = status.getPath().getName()
-            if child.startswith("v=") and child[2:].isdigit() and fs.exists(
-                    status.getPath().suffix("/_SUCCESS")):
-                out.append(int(child[2:]))
+            if child.startswith("v=") and child[2:].isdigit():
+                out.append((int(child[2:]), fs.exists(status.getPath().suffix("/_SUCCESS"))))
         return sorted(out)
 
+    def versions(self, name: str) -> list[int]:
+        """Committed versions of ``name``, oldest first."""
+        return [v for v, committed in self._version_folders(name) if committed]
+
     def current_path(self, name: str) -> str | None:
         versions = self.versions(name)
         return f"{self.root}/{name}/v={versions[-1]}" if versions else None
@@ -72,8 +75,10 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version of ``name``; returns the version number."""
-        versions = self.versions(name)
-        version = (versions[-1] + 1) if versions else 1
+        # Number past every folder, committed or not: a write that stopped
+        # half-way leaves a folder that must not be reused.
+        folders = self._version_folders(name)
+        version = (folders[-1][0] + 1) if folders else 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

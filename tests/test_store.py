@@ -47,3 +47,15 @@ def test_span_lookup_reaches_the_scan(spark, scratch_dir):
         hit._jdf.queryExecution(), "formatted")
     assert "GreaterThanOrEqual(ts,ScalarSubquery" in plan
     assert hit.where(F.col("id") > 100).count() == 0
+
+
+def test_replacement_skips_an_unfinished_version(spark, scratch_dir):
+    import os
+    store = TableStore(spark, scratch_dir + "/store")
+    store.replace("t", spark.createDataFrame([(1,)], "id bigint"))
+    # A write that stopped half-way: its folder exists without a commit marker.
+    os.makedirs(scratch_dir + "/store/t/v=2/_temporary")
+    assert store.versions("t") == [1]
+    assert store.replace("t", spark.createDataFrame([(2,)], "id bigint")) == 3
+    assert store.versions("t") == [1, 3]
+    assert [r.id for r in store.read("t").collect()] == [2]
