@@ -29,8 +29,7 @@ def stream_auth_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     store = TableStore(spark, root + "/tables")
     _run(trends.stream_auth_trends(read_stream(spark, base_dir, "auth_events"), store,
                                    root + "/checkpoint", available_now=True))
-    return store.read(trends.TREND_TABLE).select(
-        "window_start", "window_end", "total", "success", "failure")
+    return trends.current_trends(store)
 
 
 def stream_suspicious_ips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,8 +38,7 @@ def stream_suspicious_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     store = TableStore(spark, root + "/tables")
     _run(trends.stream_suspicious_ips(read_stream(spark, base_dir, "auth_events"), store,
                                       root + "/checkpoint", available_now=True))
-    return store.read(trends.SUSPICIOUS_TABLE).select(
-        "window_start", "window_end", "client_ip", "failure_count", "targeted_users")
+    return trends.current_flagged(store)
 
 
 def stream_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,9 +49,7 @@ def stream_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
                                      root + "/checkpoint",
                                      initial=read_table(spark, base_dir, "metrics_hourly"),
                                      available_now=True))
-    return store.read(rollup.METRICS_TABLE).select(
-        "metric_type", "metric_name", "metric_value", "dimension", "dimension_value",
-        "hour_timestamp")
+    return rollup.current_metrics(store).drop("created_at")
 
 
 def stream_alert_actions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 A streaming aggregation with the rollup's three grouping sets keeps, per
 (hour, dimension, value), the running counts and duration mean in the state
-store; each trigger turns the touched groups into metric rows and merges them
-into ``metrics_hourly`` by key (NULL equal to NULL), stamped with the write
-time.  Keys the stream never touched keep the values they had.
+store; each trigger turns the touched groups into metric rows, stamped with
+the write time, and appends them to ``metrics_hourly``; readers take the
+latest row per key (NULL equal to NULL).  Keys the stream never touched keep
+the values they had.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from authlens.operators.rollup import METRIC_KEY, ROLLUP_COLUMNS, hourly_rollup
 from authlens.sources.store import TableStore
-from authlens.streaming.runner import merge_by_key, start
+from authlens.streaming.runner import append_changes, latest, start
 
 METRICS_TABLE = "metrics_hourly"
 
@@ -46,5 +47,10 @@ def stream_hourly_rollup(events: DataFrame, store: TableStore, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = F.lit(datetime.now(timezone.utc))
         rows = batch.select(*ROLLUP_COLUMNS, stamp.alias("created_at"))
-        merge_by_key(store, METRICS_TABLE, rows, METRIC_KEY, initial=seed)
+        append_changes(store, METRICS_TABLE, rows, batch_id, METRIC_KEY, initial=seed)
     return start(hourly_rollup(ev), checkpoint, handle, available_now=available_now)
+
+
+def current_metrics(store: TableStore) -> DataFrame:
+    """The metrics table as the stream has left it, one row per key."""
+    return latest(store, METRICS_TABLE, METRIC_KEY).select(*ROLLUP_COLUMNS, "created_at")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,25 +33,36 @@ def start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], No
     return writer.start()
 
 
-def merge_by_key(store: TableStore, table: str, rows: DataFrame, keys: tuple[str, ...],
-                 initial: DataFrame | None = None) -> None:
-    """Replace the rows of ``table`` whose key (NULL equal to NULL) appears in
-    ``rows`` by ``rows``; other rows stay.  Written as the table's next version,
-    so the version being read is never overwritten.
+BATCH_COLUMN = "_batch"
+COMPACT_EVERY = 50
 
-    ``rows`` must hold one row per key; it is checkpointed first so the merge
-    reads a fixed input.  ``initial`` seeds the table on the first merge.
+
+def append_changes(store: TableStore, table: str, rows: DataFrame, batch_id: int,
+                   keys: tuple[str, ...], initial: DataFrame | None = None,
+                   compact_every: int = COMPACT_EVERY) -> None:
+    """Append one trigger's changed rows (one per key) tagged with its batch id.
+
+    Readers take the latest row per key (:func:`latest`), so a trigger costs in
+    proportion to the keys it changed.  Every ``compact_every`` batches the
+    table is rewritten as a new version holding only the latest rows, which
+    bounds what readers scan.  A replayed batch appends the same rows with the
+    same batch id, which readers treat as one.  ``initial`` seeds the table
+    (as batch -1) on the first write.
     """
-    rows = rows.checkpoint()
-    if store.exists(table):
-        current = store.read(table)
-    elif initial is not None:
-        current = initial
-    else:
-        store.replace(table, rows)
-        return
-    right = rows.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
-    cond = reduce(lambda a, b: a & b,
-                  [current[k].eqNullSafe(right[f"_key_{k}"]) for k in keys])
-    kept = current.join(right, cond, "left_anti")
-    store.replace(table, kept.unionByName(rows.select(*current.columns)))
+    if not store.exists(table) and initial is not None:
+        store.replace(table, initial.withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint")))
+    store.append(table, rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        store.replace(table, latest(store, table, keys, keep_batch=True))
+
+
+def latest(store: TableStore, table: str, keys: tuple[str, ...],
+           keep_batch: bool = False) -> DataFrame:
+    """The latest row per key (NULL equal to NULL) of a table written by
+    :func:`append_changes`: one aggregation, combined map-side."""
+    rows = store.read(table)
+    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+    carried = values + ([BATCH_COLUMN] if keep_batch else [])
+    return (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_v"))
+            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in carried]))

@@ -2,7 +2,7 @@
 
 Both are streaming aggregations in update mode: each trigger emits the groups
 its new events touched, with their running totals from the state store, and
-the handler merges those rows into the result table by key.  Events arriving
+the handler appends those rows; readers take the latest row per key.  Events arriving
 days late still update their window.  No watermark is set by default, because
 late events must count; the state then holds one row per window (per address
 for brute force), and ``state_horizon`` bounds it when very late events may be
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from authlens.functions.outcomes import failures, successes
 from authlens.sources.store import TableStore
-from authlens.streaming.runner import merge_by_key, start
+from authlens.streaming.runner import append_changes, latest, start
 
 TREND_TABLE = "auth_trends_hourly"
 SUSPICIOUS_TABLE = "suspicious_ip_windows"
@@ -46,11 +46,17 @@ def stream_auth_trends(events: DataFrame, store: TableStore, checkpoint: str,
                        bucket: str = "1 hour", table: str = TREND_TABLE) -> StreamingQuery:
     """Keep the window counts table ``table`` of ``store`` current from the event stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(store, table, batch, ("window_start",))
+        append_changes(store, table, batch, batch_id, ("window_start",))
     return start(hourly_counts(events, state_horizon, bucket), checkpoint, handle,
                  available_now=available_now)
 
 
+def current_trends(store: TableStore, table: str = TREND_TABLE) -> DataFrame:
+    """The window counts as the stream has left them."""
+    return latest(store, table, ("window_start",)).select(
+        "window_start", "window_end", "total", "success", "failure")
+
+
 def failure_windows(events: DataFrame, state_horizon: str | None = None) -> DataFrame:
     """Streaming aggregate: failures per (1-hour window sliding by 5 minutes,
     address), with a sketch of the targeted users."""
@@ -75,6 +81,12 @@ def stream_suspicious_ips(events: DataFrame, store: TableStore, checkpoint: str,
                            F.col("w.end").alias("window_end"), "client_ip", "failure_count",
                            F.hll_sketch_estimate("users_sketch").cast("bigint")
                            .alias("targeted_users")))
-        merge_by_key(store, SUSPICIOUS_TABLE, flagged, ("window_start", "client_ip"))
+        append_changes(store, SUSPICIOUS_TABLE, flagged, batch_id, ("window_start", "client_ip"))
     return start(failure_windows(events, state_horizon), checkpoint, handle,
                  available_now=available_now)
+
+
+def current_flagged(store: TableStore) -> DataFrame:
+    """The flagged windows as the stream has left them."""
+    return latest(store, SUSPICIOUS_TABLE, ("window_start", "client_ip")).select(
+        "window_start", "window_end", "client_ip", "failure_count", "targeted_users")

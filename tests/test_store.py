@@ -59,3 +59,23 @@ def test_replacement_skips_an_unfinished_version(spark, scratch_dir):
     assert store.replace("t", spark.createDataFrame([(2,)], "id bigint")) == 3
     assert store.versions("t") == [1, 3]
     assert [r.id for r in store.read("t").collect()] == [2]
+
+
+def test_change_log_latest_and_compaction(spark, scratch_dir):
+    from authlens.streaming.runner import append_changes, latest
+    store = TableStore(spark, scratch_dir + "/store")
+    initial = spark.createDataFrame([("a", None, 1.0), ("z", "x", 9.0)], "k string, d string, v double")
+    keys = ("k", "d")
+    expected = {("a", None): 1.0, ("z", "x"): 9.0}
+    for batch_id in range(7):
+        rows = [("a", None, float(batch_id)), (f"n{batch_id % 3}", "x", float(batch_id))]
+        append_changes(store, "t", spark.createDataFrame(rows, "k string, d string, v double"),
+                       batch_id, keys, initial=initial, compact_every=3)
+        if batch_id == 4:   # a replayed batch writes its rows again
+            append_changes(store, "t", spark.createDataFrame(rows, "k string, d string, v double"),
+                           batch_id, keys, initial=initial, compact_every=3)
+        for k, d, v in rows:
+            expected[(k, d)] = v
+        got = {(r.k, r.d): r.v for r in latest(store, "t", keys).collect()}
+        assert got == expected
+    assert len(store.versions("t")) == 3

@@ -78,7 +78,7 @@ def test_trends_and_brute_force_survive_restart(spark, sf_dir, duck, scratch_dir
             add_rest()
     # The redelivered early rows come in new files, so the stream counts them
     # again, as a batch over the delivered files does.
-    got = store.read(trends.TREND_TABLE)
+    got = trends.current_trends(store)
     with_copies = spark.read.parquet(scratch_dir + "/auth_events.parquet")
     want = (with_copies.where(F.col("timestamp").isNotNull())
             .groupBy(F.window("timestamp", "1 hour").alias("w"))
@@ -198,7 +198,7 @@ def test_state_horizon_bounds_state_and_keeps_timely_events(spark, sf_dir, scrat
                                   state_horizon="400 days").awaitTermination()
         if step == 0:
             add_rest()
-    got = {r.window_start: r.total for r in store.read(trends.TREND_TABLE).collect()}
+    got = {r.window_start: r.total for r in trends.current_trends(store).collect()}
     events = spark.read.parquet(scratch_dir + "/auth_events.parquet").where(
         F.col("timestamp") >= F.lit(datetime(2025, 1, 1, tzinfo=timezone.utc)))
     want = {r.w.start: r["count"] for r in events.groupBy(
@@ -224,13 +224,13 @@ def test_rollup_and_brute_force_survive_restart(spark, sf_dir, scratch_dir):
     old = rollup.latest_per_key(initial).drop("created_at")
     keys = ["metric_type", "metric_name", "dimension", "dimension_value", "hour_timestamp"]
     untouched = old.join(new, [old[k].eqNullSafe(new[k]) for k in keys], "left_anti")
-    got = store.read(rollup.METRICS_TABLE).drop("created_at")
+    got = rollup.current_metrics(store).drop("created_at")
     assert sorted_rows(got) == sorted_rows(untouched.unionByName(new))
     flagged = (trends.failure_windows(delivered)
                .where(F.col("failure_count") >= 5)
                .select(F.col("w.start").alias("window_start"), "client_ip", "failure_count"))
-    windows = store.read(trends.SUSPICIOUS_TABLE).select("window_start", "client_ip",
-                                                         "failure_count")
+    windows = trends.current_flagged(store).select("window_start", "client_ip",
+                                                   "failure_count")
     assert sorted_rows(windows) == sorted_rows(flagged)
 
 
