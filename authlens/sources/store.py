@@ -34,29 +34,29 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return fs.exists(p)
-
-    def _version_folders(self, name: str) -> list[tuple[int, bool]]:
-        """(version, committed) of every version folder of ``name``."""
+    def _version_numbers(self, name: str) -> list[int]:
+        """Numbers of every version folder of ``name`` (committed or not), ascending."""
         fs, p = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
-        out = []
-        for status in fs.listStatus(p):
-            child = status.getPath().getName()
-            if child.startswith("v=") and child[2:].isdigit():
-                out.append((int(child[2:]), fs.exists(status.getPath().suffix("/_SUCCESS"))))
-        return sorted(out)
+        names = (status.getPath().getName() for status in fs.listStatus(p))
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+    def _committed(self, name: str, version: int) -> bool:
+        fs, p = self._fs_path(f"{self.root}/{name}/v={version}/_SUCCESS")
+        return fs.exists(p)
 
     def versions(self, name: str) -> list[int]:
         """Committed versions of ``name``, oldest first."""
-        return [v for v, committed in self._version_folders(name) if committed]
+        return [v for v in self._version_numbers(name) if self._committed(name, v)]
 
     def current_path(self, name: str) -> str | None:
-        versions = self.versions(name)
-        return f"{self.root}/{name}/v={versions[-1]}" if versions else None
+        """Folder of the newest committed version (checked newest first, so
+        usually one listing and one marker lookup)."""
+        for version in reversed(self._version_numbers(name)):
+            if self._committed(name, version):
+                return f"{self.root}/{name}/v={version}"
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -77,8 +77,8 @@ class TableStore:
         """Write ``df`` as the next version of ``name``; returns the version number."""
         # Number past every folder, committed or not: a write that stopped
         # half-way leaves a folder that must not be reused.
-        folders = self._version_folders(name)
-        version = (folders[-1][0] + 1) if folders else 1
+        numbers = self._version_numbers(name)
+        version = (numbers[-1] + 1) if numbers else 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
