@@ -43,11 +43,22 @@ def hourly_counts(events: DataFrame, state_horizon: str | None = None,
 
 def stream_auth_trends(events: DataFrame, store: TableStore, checkpoint: str,
                        available_now: bool = False, state_horizon: str | None = None,
-                       bucket: str = "1 hour", table: str = TREND_TABLE) -> StreamingQuery:
-    """Keep the window counts table ``table`` of ``store`` current from the event stream."""
+                       bucket: str = "1 hour", table: str = TREND_TABLE,
+                       final_only: bool = False) -> StreamingQuery:
+    """Keep the window counts table ``table`` of ``store`` current from the event stream.
+
+    By default every trigger writes the windows it changed (update mode), so
+    open windows are visible while they fill.  With ``final_only`` (which needs
+    ``state_horizon``) a window is written once, when the watermark passes its
+    end (append mode) — for consumers that must never see a partial count.
+    """
+    if final_only and not state_horizon:
+        raise ValueError("final_only needs a state_horizon to close windows")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_changes(store, table, batch, batch_id, ("window_start",))
     return start(hourly_counts(events, state_horizon, bucket), checkpoint, handle,
+                 output_mode="append" if final_only else "update",
                  available_now=available_now)
 
 

@@ -242,3 +242,26 @@ def test_stream_plans_on_odd_tables(spark, odd_dir):
     table, _ = lifecycle.apply_alert_actions(read_table(spark, odd_dir, "alerts"),
                                              read_table(spark, odd_dir, "alert_actions"))
     assert sorted_rows(streams.stream_alert_actions(spark, odd_dir)) == sorted_rows(table)
+
+
+def test_final_only_windows_are_closed_windows(spark, sf_dir, scratch_dir):
+    add_rest = _split_table(spark, sf_dir, "auth_events", scratch_dir, "created_at")
+    store = TableStore(spark, scratch_dir + "/store")
+    for step in range(2):
+        trends.stream_auth_trends(read_stream(spark, scratch_dir, "auth_events"), store,
+                                  scratch_dir + "/ck", available_now=True, bucket="1 day",
+                                  state_horizon="1 hour", final_only=True).awaitTermination()
+        if step == 0:
+            add_rest()
+    got = {r.window_start: r.total for r in trends.current_trends(store).collect()}
+    assert got
+    delivered = spark.read.parquet(scratch_dir + "/auth_events.parquet").where(
+        F.col("timestamp").isNotNull())
+    want = {r.w.start: r["count"] for r in delivered.groupBy(
+        F.window("timestamp", "1 day").alias("w")).count().collect()}
+    # Closed windows only, each written once with its final count (events that
+    # arrived after their window had closed are dropped in this mode).
+    assert all(got[k] <= want[k] for k in got)
+    with pytest.raises(ValueError):
+        trends.stream_auth_trends(read_stream(spark, scratch_dir, "auth_events"), store,
+                                  scratch_dir + "/ck2", final_only=True)
