@@ -60,21 +60,27 @@ def avg_response_ms(logs: DataFrame, as_of: datetime, window: timedelta = HOUR)
         .cast("bigint").alias("avg_response_ms"))
 
 
-def dashboard_overview(events: DataFrame, sessions: DataFrame, alerts: DataFrame,
-                       logs: DataFrame, as_of: datetime) -> DataFrame:
-    """The dashboard's headline row.
+def one_row(parts: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """One row whose columns are taken from one-row aggregates.
 
-    Four global aggregates, each one row, side by side.  The cross joins are
-    1 x 1 (planned as broadcast nested loops over single rows), so they cost
-    nothing whatever the table sizes.
+    Each value is a scalar subquery; Spark computes each aggregate once (the
+    subqueries over one aggregate are merged) and no join is planned.
     """
-    return (overview_auth(events, as_of)
-            .crossJoin(overview_sessions(sessions))
-            .crossJoin(overview_alerts(alerts))
-            .crossJoin(avg_response_ms(logs, as_of))
-            .select("auth_total", "auth_success", "auth_failure", "success_rate",
-                    "active_sessions", "active_alerts", "critical_alerts", "warning_alerts",
-                    "avg_response_ms"))
+    first = parts[0][0]
+    return first.sparkSession.range(1).select(*[
+        df.select(column).scalar().alias(column) for df, columns in parts for column in columns])
+
+
+def dashboard_overview(events: DataFrame, sessions: DataFrame, alerts: DataFrame,
+                       logs: DataFrame, as_of: datetime) -> DataFrame:
+    """The dashboard's headline row: four global aggregates side by side."""
+    return one_row([
+        (overview_auth(events, as_of),
+         ["auth_total", "auth_success", "auth_failure", "success_rate"]),
+        (overview_sessions(sessions), ["active_sessions"]),
+        (overview_alerts(alerts), ["active_alerts", "critical_alerts", "warning_alerts"]),
+        (avg_response_ms(logs, as_of), ["avg_response_ms"]),
+    ])
 
 
 def auth_trends(events: DataFrame, as_of: datetime, period: str = "day") -> DataFrame:

@@ -20,7 +20,7 @@ from authlens.functions.timewin import (
     DATE_LABEL, DAY_US, HOUR_LABEL, HOUR_US, SECURITY_PERIODS, SUMMARY_PERIODS, floor_to,
     in_range, label, look_back, period_length,
 )
-from authlens.operators.metrics import check_limit
+from authlens.operators.metrics import check_limit, one_row
 
 # lgConfigK of the HLL sketches: 2^14 buckets, about 0.8% relative standard
 # error; small sets are held exactly as coupon lists.
@@ -213,11 +213,14 @@ def security_counts(events: DataFrame, alerts: DataFrame, as_of: datetime,
                     period: str = "day") -> DataFrame:
     """One row: lengths of the suspicious-address, suspicious-user and
     critical-alert lists (the limited lists, so at most 20 / 20 / all)."""
-    return (security_ips(events, as_of, period).agg(F.count(F.lit(1)).alias("suspicious_ip_count"))
-            .crossJoin(security_users(events, as_of, period)
-                       .agg(F.count(F.lit(1)).alias("suspicious_user_count")))
-            .crossJoin(critical_open_alerts(alerts, as_of, period)
-                       .agg(F.count(F.lit(1)).alias("critical_alert_count"))))
+    return one_row([
+        (security_ips(events, as_of, period).agg(F.count(F.lit(1)).alias("suspicious_ip_count")),
+         ["suspicious_ip_count"]),
+        (security_users(events, as_of, period)
+         .agg(F.count(F.lit(1)).alias("suspicious_user_count")), ["suspicious_user_count"]),
+        (critical_open_alerts(alerts, as_of, period)
+         .agg(F.count(F.lit(1)).alias("critical_alert_count")), ["critical_alert_count"]),
+    ])
 
 
 def security_report(events: DataFrame, alerts: DataFrame, as_of: datetime,
