@@ -63,12 +63,15 @@ def avg_response_ms(logs: DataFrame, as_of: datetime, window: timedelta = HOUR)
 def one_row(parts: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """One row whose columns are taken from one-row aggregates.
 
-    Each value is a scalar subquery; Spark computes each aggregate once (the
-    subqueries over one aggregate are merged) and no join is planned.
+    Each aggregate becomes one scalar subquery returning a struct of its
+    columns, so it runs once, and no join is planned.
     """
     first = parts[0][0]
-    return first.sparkSession.range(1).select(*[
-        df.select(column).scalar().alias(column) for df, columns in parts for column in columns])
+    fields = []
+    for df, columns in parts:
+        packed = df.select(F.struct(*columns).alias("packed")).scalar()
+        fields.extend(packed.getField(c).alias(c) for c in columns)
+    return first.sparkSession.range(1).select(*fields)
 
 
 def dashboard_overview(events: DataFrame, sessions: DataFrame, alerts: DataFrame,
