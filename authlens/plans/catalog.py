@@ -65,6 +65,7 @@ PLANS = {
     # streams run to the end of the available input
     "stream_ingest_events": streams.stream_ingest_events,
     "stream_auth_trends": streams.stream_auth_trends,
+    "stream_auth_trends_minute": streams.stream_auth_trends_minute,
     "stream_suspicious_ips": streams.stream_suspicious_ips,
     "stream_hourly_rollup": streams.stream_hourly_rollup,
     "stream_alert_actions": streams.stream_alert_actions,

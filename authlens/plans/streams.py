@@ -32,6 +32,17 @@ def stream_auth_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.current_trends(store)
 
 
+def stream_auth_trends_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-minute sign-in counts maintained from the event stream (the live
+    one-hour view of the trend chart)."""
+    root = run_folder(spark, "stream_auth_trends_minute")
+    store = TableStore(spark, root + "/tables")
+    _run(trends.stream_auth_trends(read_stream(spark, base_dir, "auth_events"), store,
+                                   root + "/checkpoint", available_now=True,
+                                   bucket="1 minute", table="auth_trends_minute"))
+    return trends.current_trends(store, "auth_trends_minute")
+
+
 def stream_suspicious_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Brute-force windows flagged from the event stream."""
     root = run_folder(spark, "stream_suspicious_ips")

@@ -265,3 +265,15 @@ def test_final_only_windows_are_closed_windows(spark, sf_dir, scratch_dir):
     with pytest.raises(ValueError):
         trends.stream_auth_trends(read_stream(spark, scratch_dir, "auth_events"), store,
                                   scratch_dir + "/ck2", final_only=True)
+
+
+def test_stream_minute_trends_equal_grouping_by_minute(spark, sf_dir):
+    got = streams.stream_auth_trends_minute(spark, sf_dir)
+    events = read_table(spark, sf_dir, "auth_events").where(F.col("timestamp").isNotNull())
+    want = (events.groupBy(F.window("timestamp", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("total"),
+                 F.sum(F.when(F.col("status") == "success", 1).otherwise(0)).alias("success"),
+                 F.sum(F.when(F.col("status") == "failure", 1).otherwise(0)).alias("failure"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "total", "success", "failure"))
+    assert sorted_rows(got) == sorted_rows(want)
