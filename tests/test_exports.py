@@ -81,18 +81,21 @@ def test_empty_exports(spark, scratch_dir):
     assert sum(os.path.getsize(f) for f in glob.glob(os.path.join(folder, "part-*"))) == 0
 
 
-def test_range_export_writes_every_row(spark, sf_dir, scratch_dir):
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_range_export_writes_every_row(spark, sf_dir, scratch_dir, fmt):
     from datetime import timedelta
     from authlens.plans import TABLES_AS_OF
-    folder = exports.export_range(spark, sf_dir, scratch_dir, "events", "json",
+    folder = exports.export_range(spark, sf_dir, scratch_dir, "events", fmt,
                                   start=TABLES_AS_OF - timedelta(days=7))
-    back = spark.read.json(folder)
+    back = (spark.read.json(folder) if fmt == "json" else
+            spark.read.option("header", "true").option("multiLine", "true")
+            .option("escape", '"').csv(folder))
     from authlens.sources import read_table
     from pyspark.sql import functions as F
     want = read_table(spark, sf_dir, "auth_events").where(
         F.col("timestamp").between(F.lit(TABLES_AS_OF - timedelta(days=7)), F.lit(TABLES_AS_OF)))
     assert back.count() == want.count() > 1000
-    assert sorted(r.id for r in back.select("id").collect()) == sorted(
+    assert sorted(int(r.id) for r in back.select("id").collect()) == sorted(
         r.id for r in want.select("id").collect())
     days = {os.path.basename(p) for p in glob.glob(os.path.join(folder, "timestamp_day=*"))}
     assert len(days) >= 7
