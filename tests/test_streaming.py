@@ -277,3 +277,18 @@ def test_stream_minute_trends_equal_grouping_by_minute(spark, sf_dir):
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "total", "success", "failure"))
     assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_new_event_extraction_is_exactly_once(spark, sf_dir, scratch_dir):
+    from authlens.streaming.sync import stream_new_events
+    add_rest = _split_table(spark, sf_dir, "auth_events", scratch_dir, "created_at")
+    out = scratch_dir + "/extracted"
+    for step in range(3):
+        stream_new_events(read_stream(spark, scratch_dir, "auth_events"), out,
+                          scratch_dir + "/ck").awaitTermination()
+        if step == 0:
+            add_rest()
+    got = spark.read.parquet(out)
+    delivered = spark.read.parquet(scratch_dir + "/auth_events.parquet")
+    assert got.count() == delivered.count()
+    assert sorted_rows(got.select("id")) == sorted_rows(delivered.select("id"))
