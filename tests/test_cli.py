@@ -34,3 +34,19 @@ def test_run_plan_to_csv_and_export(spark, sf_dir, scratch_dir):
     rows = sum(len(open(f).read().splitlines())
                for f in glob.glob(os.path.join(scratch_dir, "alerts.json", "part-*")))
     assert rows <= 5
+
+
+def test_write_jobs_from_the_command_line(spark, sf_dir, scratch_dir, capsys):
+    from authlens.sources import read_table
+    from authlens.sources.store import TableStore
+    store_dir = os.path.join(scratch_dir, "store")
+    store = TableStore(spark, store_dir)
+    for name in ("alerts", "auth_events", "auth_sessions", "api_access_logs", "metrics_hourly"):
+        store.replace(name, read_table(spark, sf_dir, name))
+    assert main(["commands", "apply_alert_actions", "--commands",
+                 os.path.join(sf_dir, "alert_actions.parquet"), "--store", store_dir]) == 0
+    assert store.versions("alerts") == [1, 2]
+    assert main(["rollup", "--store", store_dir, "--as-of", "2025-03-31T00:00:00Z"]) == 0
+    assert store.versions("metrics_hourly") == [1, 2]
+    assert main(["retention", "--store", store_dir, "--as-of", "2025-03-31T00:00:00Z"]) == 0
+    assert "auth_events" in capsys.readouterr().out
