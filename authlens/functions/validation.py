@@ -15,26 +15,28 @@ from pyspark.sql import functions as F
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 IPV4_PATTERN = rf"^({_OCTET}\.){{3}}{_OCTET}$"
 
-# IPv6 in full, compressed ('::') and IPv4-suffixed forms, optionally with a
-# '%zone' suffix.
+# IPv6: eight hex groups, or six followed by a dotted IPv4 address; one '::'
+# may stand for one or more zero groups; an optional '%zone' suffix.  The
+# compressed forms are generated from that rule: with '::', at most 7 explicit
+# hex groups (at most 5 before an IPv4 tail) split in any way around it.
 _H = r"[0-9a-fA-F]{1,4}"
 _V4 = rf"({_OCTET}\.){{3}}{_OCTET}"
-IPV6_PATTERN = (
-    "^(" + "|".join([
-        rf"({_H}:){{7}}{_H}",
-        rf"({_H}:){{1,7}}:",
-        rf"({_H}:){{1,6}}:{_H}",
-        rf"({_H}:){{1,5}}(:{_H}){{1,2}}",
-        rf"({_H}:){{1,4}}(:{_H}){{1,3}}",
-        rf"({_H}:){{1,3}}(:{_H}){{1,4}}",
-        rf"({_H}:){{1,2}}(:{_H}){{1,5}}",
-        rf"{_H}:(:{_H}){{1,6}}",
-        rf":((:{_H}){{1,7}}|:)",
-        rf"({_H}:){{6}}{_V4}",
-        rf"({_H}:){{1,5}}:{_V4}",
-        rf"::({_H}:){{0,5}}{_V4}",
-    ]) + r")(%[0-9A-Za-z._~-]+)?$"
-)
+
+
+def _groups(n: int) -> str:
+    """n hex groups joined by ':' (empty for none)."""
+    return "" if n == 0 else rf"{_H}(:{_H}){{{n - 1}}}"
+
+
+def _ipv6_pattern() -> str:
+    forms = [rf"({_H}:){{7}}{_H}", rf"({_H}:){{6}}{_V4}"]
+    forms += [f"{_groups(a)}::{_groups(b)}" for a in range(8) for b in range(8 - a)]
+    forms += [f"{_groups(a)}::" + (rf"({_H}:){{{b}}}" if b else "") + _V4
+              for a in range(6) for b in range(6 - a)]
+    return "^(" + "|".join(forms) + r")(%[0-9A-Za-z._~-]+)?$"
+
+
+IPV6_PATTERN = _ipv6_pattern()
 
 PLAIN_DIGITS = r"^[0-9]+$"
 SIGNED_DIGITS = r"^-?[0-9]+$"
