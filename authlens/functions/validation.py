@@ -64,10 +64,32 @@ def is_json_null(column: str) -> Column:
     return F.col(column).rlike(JSON_NULL)
 
 
+# Parser options for strict JSON: no single quotes, comments, unquoted names,
+# raw control characters in strings, NaN / Infinity or leading zeros.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+}
+
+
 def is_json_object(column: str) -> Column:
-    """Text that parses as a JSON object (json_object_keys is NULL otherwise)."""
+    """Text that is exactly one strict JSON object (surrounding whitespace allowed).
+
+    The parser stops after the first complete value, so trailing text is
+    caught separately: the text must start with '{' and end with '}', and the
+    text wrapped in brackets must parse as an array of exactly one element.
+    """
     c = F.col(column)
-    return c.startswith("{") & F.json_object_keys(c).isNotNull()
+    as_object = F.from_json(c, "map<string,string>", STRICT_JSON)
+    as_array = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>",
+                           STRICT_JSON)
+    return (c.rlike(r"^\s*\{[\s\S]*\}\s*$") & as_object.isNotNull()
+            & (F.coalesce(F.size(as_array), F.lit(-1)) == 1))
 
 
 def optional(column: str, rule: Column) -> Column:
