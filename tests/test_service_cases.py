@@ -260,3 +260,16 @@ def test_ties_at_the_limit_break_by_key(spark):
     assert users == [f"user-{n:02d}" for n in range(10)]
     ips = [r.client_ip for r in metrics.suspicious_ips(ev, NOW).collect()]
     assert ips == sorted(f"192.0.2.{n}" for n in range(12))[:10]
+
+
+def test_title_length_counts_code_points(spark):
+    # Titles made up for the test: 255 and 256 characters outside the BMP.
+    emoji = "\U0001F510"
+    req = frame(spark, ALERT_POSTS, [
+        {"request_id": "ok", "received_at": NOW, "alert_type": "X", "severity": "info",
+         "title": emoji * 255},
+        {"request_id": "long", "received_at": NOW, "alert_type": "X", "severity": "info",
+         "title": emoji * 256}])
+    opened, rejected = ingest.open_alerts(req)
+    assert [r.request_id for r in opened.collect()] == ["ok"]
+    assert [r.errors for r in rejected.collect()] == [["title_too_long"]]
