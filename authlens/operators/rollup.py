@@ -95,12 +95,14 @@ def retained(time_column: str, as_of: datetime, days: int) -> Column:
 def apply_retention(tables: dict[str, DataFrame], as_of: datetime) -> tuple[DataFrame, dict]:
     """Rows kept per table and a report of kept and removed counts.
 
-    Returns ``(report, kept)``: the report has one row per table
+    Returns ``(report, kept)``: the report has one row per table given
     (table_name, kept_rows, removed_rows); ``kept`` maps each table name to its
     kept rows.  Each count is one global aggregate per table.
     """
     kept, reports = {}, []
     for name, (days, column) in RETENTION.items():
+        if name not in tables:
+            continue
         df = tables[name]
         keep = retained(column, as_of, days)
         kept[name] = df.where(keep)

@@ -12,7 +12,7 @@ from authlens.functions.timewin import instant
 from authlens.operators import rollup
 from authlens.plans import TABLES_AS_OF
 from authlens.plans.sqltext import render
-from authlens.schemas import AUTH_EVENTS
+from authlens.schemas import AUTH_EVENTS, METRICS_HOURLY
 from authlens.sources import read_table
 from authlens.sources.store import TableStore
 
@@ -77,12 +77,13 @@ FROM r WHERE rn = 1
 
 def run_rollup(spark: SparkSession, events: DataFrame, store: TableStore,
                as_of: datetime) -> dict:
-    """Merge the rollup of ``events`` into ``metrics_hourly`` of ``store``.
+    """Merge the rollup of ``events`` into ``metrics_hourly`` of ``store``
+    (an absent table counts as empty).
 
     The merged table is written as a new version (the version being read is
     never overwritten); running it twice gives the same table.
     """
-    old = store.read("metrics_hourly")
+    old = store.read("metrics_hourly", METRICS_HOURLY)
     merged = rollup.upsert_rollup(old, rollup.hourly_rollup(events), instant(as_of))
     numbered = merged.withColumn("id", F.xxhash64(*[F.col(c) for c in rollup.METRIC_KEY]))
     version = store.replace("metrics_hourly", numbered.select(
@@ -122,8 +123,9 @@ SELECT 'metrics_hourly',
 
 def run_retention(spark: SparkSession, store: TableStore, as_of: datetime) -> DataFrame:
     """Rewrite each table of ``store`` with its kept rows (as a new version);
-    returns the kept / removed report computed before the rewrite."""
-    tables = {name: store.read(name) for name in rollup.RETENTION}
+    returns the kept / removed report computed before the rewrite.  Tables
+    the store does not hold are skipped."""
+    tables = {name: store.read(name) for name in rollup.RETENTION if store.exists(name)}
     report, kept = rollup.apply_retention(tables, instant(as_of))
     for name, rows in kept.items():
         store.replace(name, rows)

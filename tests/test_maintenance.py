@@ -72,3 +72,13 @@ def test_incremental_sync_resumes_without_loss(spark, sf_dir, scratch_dir):
     # A run repeated after a stop between its two writes starts from the same mark.
     marks = store.read("sync_mark").count()
     assert marks == runs - 1
+
+
+def test_jobs_start_from_an_empty_store(spark, sf_dir, scratch_dir):
+    store = TableStore(spark, scratch_dir + "/fresh")
+    events = read_table(spark, sf_dir, "auth_events")
+    assert plans.run_rollup(spark, events, store, plans.TABLES_AS_OF) == {"version": 1}
+    assert store.read("metrics_hourly").count() == plans.hourly_rollup(spark, sf_dir).count()
+    report = {r.table_name for r in plans.run_retention(spark, store, plans.TABLES_AS_OF)
+              .collect()}
+    assert report == {"metrics_hourly"}
