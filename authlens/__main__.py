@@ -5,6 +5,7 @@
     python -m authlens run auth_trends --tables /data/identity --param period=day \\
         --param as_of=2025-03-31T00:00:00Z --out /reports/trends --format csv
     python -m authlens ingest --posts /incoming/event_posts --store /warehouse
+    python -m authlens requests sessions --requests /incoming/session_posts --store /warehouse
     python -m authlens commands apply_alert_actions --commands /incoming/alert_actions \\
         --store /warehouse
     python -m authlens rollup --store /warehouse --as-of 2025-03-31T00:00:00Z
@@ -25,7 +26,9 @@ import re
 import sys
 
 from authlens.functions.timewin import instant
-from authlens.schemas import ALERT_ACTIONS, EVENT_POSTS, SESSION_ENDS
+from authlens.schemas import (
+    ALERT_ACTIONS, ALERT_POSTS, EVENT_POSTS, SESSION_ENDS, SESSION_POSTS,
+)
 from authlens.session import build_session
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:?\d{2})?$")
@@ -63,6 +66,10 @@ def main(argv: list[str] | None = None) -> int:
     ing = sub.add_parser("ingest", help="validate and store posted events")
     ing.add_argument("--posts", required=True)
     ing.add_argument("--store", required=True)
+    req = sub.add_parser("requests", help="validate session-open or alert-create requests")
+    req.add_argument("kind", choices=["sessions", "alerts"])
+    req.add_argument("--requests", required=True)
+    req.add_argument("--store", required=True)
     cmd = sub.add_parser("commands", help="apply lifecycle commands")
     cmd.add_argument("operation", choices=["end_sessions", "acknowledge_alerts",
                                            "resolve_alerts", "apply_alert_actions"])
@@ -106,6 +113,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         from authlens.plans.ingest import run_event_ingest
         print(run_event_ingest(spark, spark.read.schema(EVENT_POSTS).parquet(args.posts), store))
+    elif args.command == "requests":
+        from authlens.plans.ingest import run_open_alerts, run_open_sessions
+        if args.kind == "sessions":
+            posts = spark.read.schema(SESSION_POSTS).parquet(args.requests)
+            print(run_open_sessions(spark, posts, store))
+        else:
+            posts = spark.read.schema(ALERT_POSTS).parquet(args.requests)
+            print(run_open_alerts(spark, posts, store))
     elif args.command == "commands":
         from authlens.plans.lifecycle import run_commands
         schema = SESSION_ENDS if args.operation == "end_sessions" else ALERT_ACTIONS

@@ -43,6 +43,9 @@ def test_write_jobs_from_the_command_line(spark, sf_dir, scratch_dir, capsys):
     store = TableStore(spark, store_dir)
     for name in ("alerts", "auth_events", "auth_sessions", "api_access_logs", "metrics_hourly"):
         store.replace(name, read_table(spark, sf_dir, name))
+    assert main(["requests", "alerts", "--requests", os.path.join(sf_dir, "alert_posts.parquet"),
+                 "--store", store_dir]) == 0
+    assert store.read("alerts").count() > read_table(spark, sf_dir, "alerts").count()
     assert main(["commands", "apply_alert_actions", "--commands",
                  os.path.join(sf_dir, "alert_actions.parquet"), "--store", store_dir]) == 0
     assert store.versions("alerts") == [1, 2]
