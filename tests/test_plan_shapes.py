@@ -4,6 +4,8 @@ into the parquet scan, rankings and pages as top-k operators."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from authlens.plans.catalog import PLANS
@@ -35,8 +37,8 @@ def test_plan_shape(spark, sf_dir, name):
     for operator in FORBIDDEN:
         assert operator not in plan, f"{name}: {operator}"
     if name in WINDOWED:
-        assert "PushedFilters: [IsNotNull(timestamp)" in plan or \
-            "GreaterThanOrEqual(created_at" in plan or "LessThanOrEqual(timestamp" in plan, name
-        assert "GreaterThanOrEqual(" in plan or "LessThanOrEqual(" in plan, name
+        pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plan))
+        assert re.search(r"(GreaterThanOrEqual|LessThanOrEqual)\((timestamp|created_at),", pushed), \
+            f"{name}: time bound not pushed ({pushed})"
     if name in TOP_K:
         assert "TakeOrderedAndProject" in plan, name
