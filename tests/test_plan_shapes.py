@@ -22,6 +22,11 @@ TOP_K = {"top_users", "failures_by_error_code", "suspicious_ips", "top_event_typ
          "top_applications", "security_ips", "security_users", "list_events_page",
          "list_events_after", "list_sessions_page", "list_alerts_page", "dashboard_top_alerts",
          "export_rows", "incremental_sync"}
+# Plans whose aggregation buffers hold strings (max_by of a name, min of a
+# command struct) and so aggregate by sorting; every other plan must hash.
+SORT_AGGREGATES = {"top_users", "security_users", "security_report", "upsert_rollup",
+                   "end_sessions", "acknowledge_alerts", "resolve_alerts",
+                   "apply_alert_actions"}
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -40,5 +45,7 @@ def test_plan_shape(spark, sf_dir, name):
         pushed = " ".join(re.findall(r"PushedFilters: \[(.*?)\]", plan))
         assert re.search(r"(GreaterThanOrEqual|LessThanOrEqual)\((timestamp|created_at),", pushed), \
             f"{name}: time bound not pushed ({pushed})"
+    if name not in SORT_AGGREGATES:
+        assert "SortAggregate" not in plan, f"{name}: sort-based aggregate"
     if name in TOP_K:
         assert "TakeOrderedAndProject" in plan, name
