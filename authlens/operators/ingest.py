@@ -197,3 +197,19 @@ def open_alerts(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
         no_text.alias("acknowledged_by"), no_time.alias("resolved_at"),
         no_text.alias("resolved_by"), stored_json("metadata").alias("metadata"))
     return out, rejected
+
+
+def rule_counts(posts: DataFrame) -> DataFrame:
+    """Data-quality report of single posts: how many were accepted, and how
+    many failed each rule (a post failing several rules counts under each).
+
+    One row per outcome: ``outcome`` is 'accepted' or the rule name, ``posts``
+    the number of distinct posts.  The rejected posts' rule arrays are
+    exploded and counted with a two-phase aggregate.
+    """
+    accepted, rejected = ingest_single_events(posts)
+    ok = accepted.agg(F.count(F.lit(1)).alias("posts")).select(
+        F.lit("accepted").alias("outcome"), "posts")
+    failed = (rejected.select(F.explode("errors").alias("outcome"))
+              .groupBy("outcome").agg(F.count(F.lit(1)).alias("posts")))
+    return ok.unionByName(failed)

@@ -51,6 +51,7 @@ PLANS = {
     # ingest and lifecycle (results only; the run_* jobs write)
     "ingest_single_events": ingest.ingest_single_events,
     "ingest_bulk_events": ingest.ingest_bulk_events,
+    "ingest_rule_counts": ingest.ingest_rule_counts,
     "open_sessions": ingest.open_sessions,
     "open_alerts": ingest.open_alerts,
     "end_sessions": lifecycle.end_sessions,

@@ -28,6 +28,11 @@ def ingest_bulk_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.ingest_bulk_events(read_table(spark, base_dir, "event_posts"))[0]
 
 
+def ingest_rule_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single event posts accepted, and rejected per failed rule."""
+    return ingest.rule_counts(read_table(spark, base_dir, "event_posts"))
+
+
 def open_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """New active sessions from the accepted session-open requests."""
     return ingest.open_sessions(read_table(spark, base_dir, "session_posts"))[0]

@@ -133,3 +133,23 @@ def test_session_and_alert_jobs(spark, sf_dir, scratch_dir):
     assert n_a["appended"] == plans.open_alerts(spark, sf_dir).count()
     assert plans.run_open_alerts(spark, read_table(spark, sf_dir, "alert_posts"),
                                  store)["appended"] == 0
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_rule_counts_add_up(spark, sf_dir, odd_dir, duck, duck_odd, which):
+    base, con = (sf_dir, duck) if which == "sf" else (odd_dir, duck_odd)
+    counts = {r.outcome: r.posts for r in plans.ingest_rule_counts(spark, base).collect()}
+    accepted = con.execute(
+        "SELECT count(*) FROM (" + plans.oracle_statements()["ingest_single_events"] + ")"
+    ).fetchall()[0][0]
+    assert counts["accepted"] == accepted
+    posts = con.execute(
+        "SELECT count(*) FROM (SELECT DISTINCT * FROM event_posts WHERE route = 'single')"
+    ).fetchall()[0][0]
+    rejected = ingest.ingest_single_events(
+        spark.read.parquet(base + "/event_posts.parquet"))[1]
+    assert rejected.count() == posts - accepted
+    exploded = {r.outcome: r["count"] for r in rejected.select(
+        F.explode("errors").alias("outcome")).groupBy("outcome").count().collect()}
+    assert {k: v for k, v in counts.items() if k != "accepted"} == exploded
+    assert set(exploded) <= set(ingest.single_event_rules())
