@@ -6,10 +6,12 @@ needs from the same folder, and returns one row per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import decision_lists, sharding
+from authlens.llm import bpe_automaton, decision_lists, sharding
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -30,3 +32,15 @@ def judge_quality(spark: SparkSession, base: str) -> DataFrame:
     """Text statistics and the verdict of the learned quality rules."""
     out = decision_lists.judge(table(spark, base, "documents"), table(spark, base, "labels"))
     return out.select("doc_id", *decision_lists.STATS, "base_failed", "kept")
+
+
+def vocabulary(folder: str | None = None) -> str:
+    """Content of the byte-level vocabulary in ``folder``, by default the one that
+    ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def tokenize(spark: SparkSession, base: str) -> DataFrame:
+    """Token counts, and digests of the ids and of the text decoded from them."""
+    return bpe_automaton.encode_texts(table(spark, base, "documents"), vocabulary(), ids=False, digests=True)
