@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import bpe_automaton, decision_lists, sharding
+from authlens.llm import bpe_automaton, decision_lists, decontamination, factorisation, sharding, suffix_tree
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -44,3 +44,34 @@ def vocabulary(folder: str | None = None) -> str:
 def tokenize(spark: SparkSession, base: str) -> DataFrame:
     """Token counts, and digests of the ids and of the text decoded from them."""
     return bpe_automaton.encode_texts(table(spark, base, "documents"), vocabulary(), ids=False, digests=True)
+
+
+def fold(n: int):
+    """The fold of a document, from 0 to n - 1: its id decides."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def score_language(spark: SparkSession, base: str) -> DataFrame:
+    """Scores all documents with a model of nine tenths of them."""
+    out = suffix_tree.score_texts(table(spark, base, "documents"), fold(10) != 0)
+    return out.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                      "base_score", "score")
+
+
+def n_hit():
+    """Words in the spans of ``hits``."""
+    return F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: x - n)
+
+
+def find_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents hold benchmark items, and how much of them."""
+    out = decontamination.find_items(table(spark, base, "documents"), table(spark, base, "benchmark"))
+    return out.select("doc_id", "n_words", n_hit().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                      F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def score_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality scores; learned from two thirds of the labelled documents."""
+    out = factorisation.score_quality(table(spark, base, "documents"), table(spark, base, "labels"), fold(3) != 1)
+    return out.select("doc_id", (fold(3) == 1).alias("held_out"), "score",
+                      F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
