@@ -92,7 +92,9 @@ class Machine(NamedTuple):
 
 
 def fit(x: Features, label: np.ndarray, epochs: int = EPOCHS, rate: float = 0.02, decay: float = 1e-5) -> Machine:
-    """Logistic loss, in small batches, each weight with a step size of its own."""
+    """Logistic loss, in small batches, each weight with a step size of its own.
+    Few texts are gone through more often, for 600 batches at least."""
+    epochs = max(epochs, -(-600 * BATCH // max(x.texts, 600)))
     size, draw = BUCKETS + len(FORMS), np.random.default_rng(7)
     share = np.clip(label.mean() if len(label) else 0.5, 0.01, 0.99)
     bias, weights = float(np.log(share / (1 - share))), np.zeros(size)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import bpe_automaton, decision_lists, decontamination, factorisation, sharding, suffix_tree
+from authlens.llm import bpe_automaton, decision_lists, decontamination, factorisation, line_dedup, sharding, suffix_tree
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -75,3 +75,9 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
     out = factorisation.score_quality(table(spark, base, "documents"), table(spark, base, "labels"), fold(3) != 1)
     return out.select("doc_id", (fold(3) == 1).alias("held_out"), "score",
                       F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def dedup_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines of each document repeat earlier ones, and a digest of the rest."""
+    out = line_dedup.drop_repeated_lines(table(spark, base, "documents"))
+    return out.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
