@@ -183,18 +183,6 @@ def _scan(shared):
     return run
 
 
-def cut_out(text: str | None, spans: list[int]) -> str | None:
-    """``text`` without the words in ``spans`` (first, behind the last, ...)."""
-    if not spans:
-        return text
-    piece = next(pieces(pa.array([text])))
-    begin, end, _ = piece.words(IN_WORD)
-    keep = np.ones(len(piece.data) - 1, bool)
-    for a, b in zip(spans[::2], spans[1::2]):
-        keep[begin[a]:end[b - 1]] = False
-    return piece.data[:-1][keep].tobytes().decode()
-
-
 def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text", item_bytes: int = ITEM_BYTES) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``text``, ``n_words``, ``hits`` (the
@@ -220,6 +208,39 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     return rows.withColumnRenamed("key", key)
 
 
+def cut_out(text: str | None, spans: list[int]) -> str | None:
+    """``text`` without the words in ``spans`` (first, behind the last, ...)."""
+    if not spans:
+        return text
+    piece = next(pieces(pa.array([text])))
+    begin, end, _ = piece.words(IN_WORD)
+    keep = np.ones(len(piece.data) - 1, bool)
+    for a, b in zip(spans[::2], spans[1::2]):
+        keep[begin[a]:end[b - 1]] = False
+    return piece.data[:-1][keep].tobytes().decode()
+
+
+def remove_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
+                 most_share: float = 0.5, **names) -> DataFrame:
+    """``docs`` without the words inside items' windows.  A text in which they make
+    up more than ``most_share`` of the words goes as a whole; all others stay, and
+    what isn't hit stays as it is."""
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = map(cut_out, batch.column("text").to_pylist(), batch.column("hits").to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("share"), pa.array(texts, pa.string())], ["row", "share", "clean"])
+
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: x - n)
+    found = find_items(docs, items, key, text, **names).where(F.size("hits") > 0)
+    found = written(found.select(F.xxhash64(key, "text").alias("row"), (hit / F.col("n_words")).alias("share"), "text", "hits")
+                    .dropDuplicates(["row"]).mapInArrow(clean, "row long, share double, clean string"))
+    return (docs.join(found, F.xxhash64(docs[key], docs[text]) == found["row"], "left")
+            .where(found["share"].isNull() | (found["share"] <= most_share))
+            .select(*[F.when(found["row"].isNull(), docs[c]).otherwise(found["clean"]).alias(c) if c == text else docs[c]
+                      for c in docs.columns]))
+
+
 class _Shared:
     """A broadcast value with an identity that workers can keep results by."""
 

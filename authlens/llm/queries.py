@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import bpe_automaton, decision_lists, decontamination, factorisation, line_dedup, sharding, suffix_tree
+from authlens.llm import bpe_automaton, decision_lists, decontamination, factorisation, jaccard_join, line_dedup, sharding, suffix_tree
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def dedup_lines(spark: SparkSession, base: str) -> DataFrame:
     """How many lines of each document repeat earlier ones, and a digest of the rest."""
     out = line_dedup.drop_repeated_lines(table(spark, base, "documents"))
     return out.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def group_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Near copies: four-word shingles, a similarity of 85 % or more."""
+    out = jaccard_join.group_near_copies(table(spark, base, "documents"), width=4, percent=85)
+    return out.select("doc_id", "n_shingles", F.col("component").alias("component_id"))

@@ -1,26 +1,58 @@
 """Prepares a corpus for training: quality rules, line and document
 deduplication, benchmark decontamination, tokenization.
 
-Each stage takes what the stage before it kept and returns the columns of
-``documents``; the last returns token ids.
+Each stage takes the documents that the stage before it kept and returns them
+with the same columns; the last returns their token ids.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from authlens.llm import decision_lists, queries
+from authlens.llm import bpe_automaton, decision_lists, decontamination, jaccard_join, line_dedup, queries
 from authlens.llm.shared import written
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    """``n_chars`` brought up to date after texts have changed."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drops documents that the learned quality rules reject."""
+    """Drops documents that the base rules or the learned rules reject."""
     judged = decision_lists.judge(docs, queries.table(spark, base, "labels"))
-    return docs.join(judged.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return docs.join(judged.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Removes lines that repeat earlier ones; all documents stay."""
+    return _sized(line_dedup.drop_repeated_lines(docs).select(docs.columns))
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Keeps the document with the smallest id of each group of near copies."""
+    groups = jaccard_join.group_near_copies(docs)
+    others = groups.where("component != doc_id").select("doc_id").distinct()
+    return docs.join(written(others), "doc_id", "left_anti").select(docs.columns)
+
+
+def remove_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Cuts benchmark passages out; documents that are mostly such passages go."""
+    return _sized(decontamination.remove_items(docs, queries.table(spark, base, "benchmark")))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids``."""
+    return bpe_automaton.encode_texts(docs, queries.vocabulary())
 
 
 STAGES = [
     ("quality rules", keep_good_texts),
+    ("line deduplication", drop_repeated_lines),
+    ("near copies", keep_one_of_near_copies),
+    ("benchmark decontamination", remove_benchmark),
+    ("tokenization", tokenize),
 ]
 
 
