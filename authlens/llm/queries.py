@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import bpe_automaton, decision_lists, decontamination, factorisation, jaccard_join, line_dedup, sharding, suffix_tree
+from authlens.llm import block_anchors, bpe_automaton, decision_lists, decontamination, factorisation, jaccard_join, line_dedup, sharding, suffix_tree
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -87,3 +87,9 @@ def group_documents(spark: SparkSession, base: str) -> DataFrame:
     """Near copies: four-word shingles, a similarity of 85 % or more."""
     out = jaccard_join.group_near_copies(table(spark, base, "documents"), width=4, percent=85)
     return out.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def remove_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without passages of 13 words that earlier ones hold."""
+    out = block_anchors.remove_repeated_passages(table(spark, base, "documents"))
+    return out.select("doc_id", "n_words", "n_removed", "kept_sha256")

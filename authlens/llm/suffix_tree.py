@@ -149,12 +149,15 @@ def grow_tree(rows: list[tuple[int, int, int, list]]) -> Tree:
     log_p = np.log10(np.array([p[s] for s in order])).astype(np.float32)
     log_p[:, 0] -= np.log10(rare)
     moves = np.zeros((len(order), width), np.int32)
-    for (size, context), i in order.items():
-        for symbol in seen:
-            k, at = min(size + 1, DEPTH), ((context << 8) | symbol) & ((1 << 8 * DEPTH) - 1)
-            while (k, at) not in order:
-                k, at = k - 1, at & ((1 << 8 * (k - 1)) - 1)
-            moves[i, classes[symbol]] = order[k, at]
+    for size in range(DEPTH + 1):
+        # a state moves as its suffix does, unless a longer context is a state too
+        level = [(c, i) for (k, c), i in order.items() if k == size]
+        if size:
+            for context, i in level:
+                moves[i] = moves[order[size - 1, context & ((1 << 8 * (size - 1)) - 1)]]
+        for (k, context), i in order.items():
+            if k == size + 1 and (size, context >> 8) in order:
+                moves[order[size, context >> 8], classes[context & 255]] = i
     return Tree(classes, log_p, moves)
 
 
@@ -280,7 +283,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     symbols = contexts.where("size = 0").agg(F.sum("total")).first()[0] or 0
     found = [(r.size, r.context, r.total, [tuple(x) for x in r.next])
              for r in contexts.where(F.col("total") >= LEAST * symbols)
-             .select(F.col("size").alias("size"), "context", "total", "next").toLocalIterator()]
+             .select(F.col("size").alias("size"), "context", "total", "next").collect()]
     context = docs.sparkSession.sparkContext
     tree = context.broadcast(grow_tree(found))
     frequent = context.broadcast((np.array([w for w, _ in often], U64), np.log10(np.array([n for _, n in often]) + 0.1)))
