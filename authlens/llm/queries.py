@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import block_anchors, bpe_automaton, decision_lists, decontamination, factorisation, jaccard_join, line_dedup, sharding, suffix_tree
+from authlens.llm import block_anchors, bpe_automaton, bwt_dedup, decision_lists, decontamination, factorisation, jaccard_join, line_dedup, sharding, suffix_tree
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -93,3 +93,9 @@ def remove_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without passages of 13 words that earlier ones hold."""
     out = block_anchors.remove_repeated_passages(table(spark, base, "documents"))
     return out.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def remove_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur twice."""
+    out = bwt_dedup.remove_repeats(table(spark, base, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
