@@ -10,8 +10,8 @@ What is left are regions that share an anchor but differ, mostly where a repeat
 begins or ends.  The task that owns the anchor puts them into shards, builds each
 shard's Burrows-Wheeler transform, and merges the transforms: starting from the
 shards one after the other, each round reorders the rows by the transform's next
-column, which extends the sorted prefix by one byte.  Rows that stay in one
-interval for ``width`` rounds share a prefix of that length: a repeat.
+column, which extends the sorted prefix by ``STEP`` bytes.  Rows that stay in one
+interval until the prefix has ``width`` bytes are a repeat.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ from authlens.llm.text_arrays import END, U64, Piece, byte_prefix, pieces, span_
 
 WIDTH = 200
 ANCHOR = 32
+STEP = 4
 SHARD_BYTES = 1_000_000
-BYTES_A_TASK = 48_000_000
+BYTES_A_TASK = 4_000_000
 
 
 def _least_ahead(x: np.ndarray, width: int) -> np.ndarray:
@@ -83,30 +84,50 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
             return order
 
 
+def _column(data: np.ndarray, order: np.ndarray, step: int) -> np.ndarray:
+    """The transform's column: the ``step`` bytes before each rotation."""
+    out = np.zeros(len(data), np.uint32)
+    for i in range(step, 0, -1):
+        out = (out << np.uint32(8)) | data[order - i]
+    return out
+
+
+def _sorted_by(letters: np.ndarray) -> np.ndarray:
+    """Stable order; 16 bits at a time, which NumPy sorts in linear time."""
+    order = np.argsort((letters & np.uint32(0xFFFF)).astype(np.uint16), kind="stable")
+    high = (letters >> np.uint32(16)).astype(np.uint16)
+    return order[np.argsort(high[order], kind="stable")] if high.any() else order
+
+
 def merged_repeats(shards: list[np.ndarray], width: int) -> np.ndarray:
     """Marks the places of all shards, one after the other, where ``width`` bytes
     start that start elsewhere too.  Strings in a shard end with ``END``."""
-    column, back, places, offset = [], [], [], 0
-    for data in shards:
-        order = suffix_order(data)
-        row = np.empty(len(data), np.int64)
-        row[order] = np.arange(len(data))
-        column.append(data[order - 1])  # the transform
-        back.append(row[order - 1] + offset)  # the row of the rotation one byte longer
-        places.append(order + offset)
-        offset += len(data)
-    column, back, places = np.concatenate(column), np.concatenate(back), np.concatenate(places)
-    rows = np.arange(offset)
-    interval = np.zeros(offset, np.int32)
-    for _ in range(width):
-        letters = column[rows]
-        order = np.argsort(letters, kind="stable")
-        letters, interval = letters[order], interval[order]
-        new = np.zeros(offset, np.int32)
-        new[1:] = (letters[1:] != letters[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.cumsum(new, dtype=np.int32)
-        rows = back[rows[order]]
-    out = np.zeros(offset, bool)
+    orders = [suffix_order(data) for data in shards]
+    offsets = np.cumsum([0, *map(len, shards)])
+    places = np.concatenate([order + offset for order, offset in zip(orders, offsets)])
+    rows, interval = np.arange(len(places)), np.zeros(len(places), np.int32)
+    for step, rounds in ((STEP, width // STEP), (1, width % STEP)):
+        if not rounds:
+            continue
+        column, back = [], []
+        for data, order, offset in zip(shards, orders, offsets):
+            row = np.empty(len(data), np.int64)
+            row[order] = np.arange(len(data))
+            column.append(_column(data, order, step))
+            back.append(row[order - step] + offset)  # the row of the rotation that begins with them
+        column, back = np.concatenate(column), np.concatenate(back)
+        used = np.sort(column)
+        used = used[np.concatenate([[True], used[1:] != used[:-1]])]
+        column = np.searchsorted(used, column).astype(np.uint32)
+        for _ in range(rounds):
+            letters = column[rows]
+            order = _sorted_by(letters)
+            letters, interval = letters[order], interval[order]
+            new = np.zeros(len(rows), np.int32)
+            new[1:] = (letters[1:] != letters[:-1]) | (interval[1:] != interval[:-1])
+            interval = np.cumsum(new, dtype=np.int32)
+            rows = back[rows[order]]
+    out = np.zeros(len(places), bool)
     out[places[rows]] = np.bincount(interval)[interval] > 1
     return out
 
@@ -114,9 +135,7 @@ def merged_repeats(shards: list[np.ndarray], width: int) -> np.ndarray:
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``row``,
     ``starts`` and ``counts``: runs of places where repeated windows start."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    owners = int(max(1, -(-size // BYTES_A_TASK)))
-    columns = "owner int, row long, start int, count int, anchor long, region long"
+    columns = "row long, start int, count int, anchor long, region long"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +143,6 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             for piece in pieces(batch.column("text")):
                 x = regions(piece, width)
                 yield pa.RecordBatch.from_pydict({
-                    "owner": pa.array(((x["anchor"] >> U64(32)) * U64(owners) >> U64(32)).astype(np.int32)),
                     "row": pa.array(rows[piece.first:piece.last][x["text"]]),
                     "start": pa.array(x["start"].astype(np.int32)), "count": pa.array(x["count"].astype(np.int32)),
                     "anchor": pa.array(x["anchor"].view(np.int64)), "region": pa.array(x["region"].view(np.int64))})
@@ -135,9 +153,11 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where("all > 1")
     kinds = written(kinds.join(shared, "anchor").select("anchor", "region", "n", "kinds", "one"))
     known = written(spread.join(kinds, ["anchor", "region"]).select(
-        "owner", "row", "start", "count", (F.col("n") > 1).alias("whole"),
+        "anchor", "row", "start", "count", (F.col("n") > 1).alias("whole"),
         ((F.col("kinds") > 1) & (F.struct("row", "start") == F.col("one"))).alias("sent")))
-    sent = known.where("sent").groupBy("row").agg(F.collect_list(F.struct("owner", "start", "count")).alias("parts"))
+    size = known.where("sent").agg(F.sum(F.col("count") + width)).first()[0] or 0
+    owner = F.pmod(F.xxhash64("anchor"), F.lit(-(-size // BYTES_A_TASK) or 1)).cast("int").alias("owner")
+    sent = known.where("sent").groupBy("row").agg(F.collect_list(F.struct(owner, "start", "count")).alias("parts"))
     data = F.encode("text", "utf-8")
     texts = (docs.dropDuplicates(["row"]).join(sent, "row").select("row", data.alias("data"), F.explode("parts").alias("p"))
              .select("p.owner", "row", "p.start", "p.count", F.substring("data", F.col("p.start") + 1, F.col("p.count") + width - 1).alias("data")))

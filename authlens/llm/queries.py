@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.llm import block_anchors, bpe_automaton, bwt_dedup, decision_lists, decontamination, factorisation, jaccard_join, line_dedup, sharding, suffix_tree
+from authlens.llm.shared import importable
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table of the folder ``base``."""
+    importable(spark)
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
