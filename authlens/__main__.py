@@ -103,7 +103,9 @@ def main(argv: list[str] | None = None) -> int:
             raise SystemExit(f"unknown plan {args.plan!r}; see `python -m authlens list`")
         df = PLANS[args.plan](spark, args.tables, **parse_params(args.param))
         if args.out:
-            df.write.mode("overwrite").option("header", "true").format(args.format).save(args.out)
+            (df.write.mode("overwrite").option("header", "true")
+             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+             .format(args.format).save(args.out))
         if args.show or not args.out:
             df.show(args.show or 20, truncate=False)
         return 0

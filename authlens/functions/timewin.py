@@ -10,6 +10,7 @@ scan.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -111,17 +112,23 @@ def default_range(as_of: datetime | str, start=None, end=None) -> tuple[datetime
 def utc_wall_clock(column: str | Column) -> Column:
     """The UTC wall-clock time of a timestamp, as a zone-less timestamp.
 
-    Casting to TIMESTAMP_NTZ yields the wall clock of the session zone;
-    converting that from the session zone to UTC makes labels and dates UTC
-    whatever zone the session runs in (with a UTC session it folds away).
+    Counted from the epoch, so that it doesn't pass through the session zone,
+    whose wall clock repeats or skips an hour when daylight saving changes.
     """
     c = F.col(column) if isinstance(column, str) else column
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c.cast("timestamp")),
+                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+WALL_CLOCK = "yyyy-MM-dd HH:mm:ss"
 
 
 def label(column: str | Column, pattern: str) -> Column:
-    """Text label of a timestamp's UTC wall clock, e.g. 'yyyy-MM-dd HH:00'."""
-    return F.date_format(utc_wall_clock(column), pattern)
+    """Text label of a timestamp's UTC wall clock: the start of ``WALL_CLOCK``,
+    then literal text, e.g. 'yyyy-MM-dd HH:00'."""
+    shown = len(os.path.commonprefix([pattern, WALL_CLOCK]))
+    text = F.substring(utc_wall_clock(column).cast("string"), 1, shown)
+    return F.concat(text, F.lit(pattern[shown:])) if pattern[shown:] else text
 
 
 def utc_date(column: str | Column) -> Column:

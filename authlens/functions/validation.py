@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Dotted-quad IPv4: four decimal octets 0-255 without leading zeros.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
-IPV4_PATTERN = rf"^({_OCTET}\.){{3}}{_OCTET}$"
+IPV4_PATTERN = rf"^({_OCTET}\.){{3}}{_OCTET}\z"
 
 # IPv6: eight hex groups, or six followed by a dotted IPv4 address; one '::'
 # may stand for one or more zero groups; an optional '%zone' suffix.  The
@@ -33,16 +33,16 @@ def _ipv6_pattern() -> str:
     forms += [f"{_groups(a)}::{_groups(b)}" for a in range(8) for b in range(8 - a)]
     forms += [f"{_groups(a)}::" + (rf"({_H}:){{{b}}}" if b else "") + _V4
               for a in range(6) for b in range(6 - a)]
-    return "^(" + "|".join(forms) + r")(%[0-9A-Za-z._~-]+)?$"
+    return "^(" + "|".join(forms) + r")(%[0-9A-Za-z._~-]+)?\z"
 
 
 IPV6_PATTERN = _ipv6_pattern()
 
-PLAIN_DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+PLAIN_DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 JSON_NULL = r"^\s*null\s*$"
 # ISO 8601 date-time with optional fraction and offset, or 'YYYY-MM-DD HH:MM:SS'.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?\z"
 
 
 def present(column: str) -> Column:
@@ -82,13 +82,15 @@ def is_json_object(column: str) -> Column:
 
     The parser stops after the first complete value, so trailing text is
     caught separately: the text must start with '{' and end with '}', and the
-    text wrapped in brackets must parse as an array of exactly one element.
+    text wrapped in brackets must parse as an array of exactly one element, and
+    as the value of another object's only field.
     """
     c = F.col(column)
     as_object = F.from_json(c, "map<string,string>", STRICT_JSON)
     as_array = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>",
                            STRICT_JSON)
-    return (c.rlike(r"^\s*\{[\s\S]*\}\s*$") & as_object.isNotNull()
+    as_value = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "map<string,string>", STRICT_JSON)
+    return (c.rlike(r"^\s*\{[\s\S]*\}\s*$") & as_object.isNotNull() & as_value.isNotNull()
             & (F.coalesce(F.size(as_array), F.lit(-1)) == 1))
 
 
@@ -124,6 +126,6 @@ def parse_instant(column: str) -> Column:
     """Instant of ISO-8601 text (offset optional, none meaning UTC) or
     'YYYY-MM-DD HH:MM:SS' (UTC); NULL when the text is unreadable."""
     c = F.col(column)
-    has_zone = c.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+    has_zone = c.rlike(r"(Z|[+-]\d{2}:?\d{2})\z")
     text = F.when(has_zone, c).otherwise(F.concat(c, F.lit("Z")))
     return F.when(c.rlike(ISO_DATETIME), text.try_cast("timestamp"))

@@ -7,8 +7,7 @@ eligible command of each kind can take effect.  So the commands are reduced per
 target with ``min`` over (cmd_ts, cmd_id) — a two-phase aggregate, immune to a
 target that receives a flood of commands — and the reduced set is joined 1:1 to
 the table.  Adaptive execution broadcasts the reduced commands when they are
-small; the write jobs also broadcast them explicitly up to a counted bound
-(``broadcast=True``), and beyond it both sides shuffle on the row id.
+small; otherwise both sides shuffle on the row id.
 
 Each operator returns ``(table, refused)``: the whole table after the
 commands, and every command that did not take effect with its reason.
@@ -39,7 +38,8 @@ def _refused(cmds: DataFrame, target: str, table: DataFrame, effective: DataFram
              reason_other: Column) -> DataFrame:
     """Commands that did not take effect: unknown target, or the ``reason_other``
     of a known target; ``effective`` holds the cmd_ids that did take effect."""
-    known = table.select(F.col("id").alias(target), F.col("status").alias("_status"))
+    known = (table.select(F.col("id").alias(target), F.col("status").alias("_status"))
+             .join(cmds.select(target).distinct(), target, "left_semi"))
     return (cmds.join(effective, "cmd_id", "left_anti")
             .join(known, target, "left")
             .withColumn("reason", F.when(F.col("_status").isNull(), F.lit("unknown_id"))
@@ -47,18 +47,13 @@ def _refused(cmds: DataFrame, target: str, table: DataFrame, effective: DataFram
             .drop("_status"))
 
 
-def end_sessions(sessions: DataFrame, commands: DataFrame,
-                 broadcast: bool = False) -> tuple[DataFrame, DataFrame]:
+def end_sessions(sessions: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """End active sessions: status 'ended', ended_at = time of the first command.
 
     Only a session whose status is exactly 'active' can be ended; later
     commands for it, commands for other statuses and unknown ids are refused.
-    ``broadcast`` ships the reduced commands to every task instead of
-    shuffling the table; pass it only when their size has been checked.
     """
     first = _first(commands, "session_row_id", "cmd")
-    if broadcast:
-        first = F.broadcast(first)
     joined = sessions.join(first.withColumnRenamed("session_row_id", "id"), "id", "left")
     ends = (F.col("status") == "active") & F.col("cmd").isNotNull()
     replace = {
@@ -97,15 +92,14 @@ def first_commands(commands: DataFrame,
                                              earliest("resolve").alias("res"))
 
 
-def _transition(alerts: DataFrame, state: DataFrame,
-                broadcast: bool = False) -> tuple[DataFrame, DataFrame]:
+def _transition(alerts: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Alerts after the reduced commands, and the cmd_ids that took effect.
 
     From 'active' an acknowledge counts when it precedes the first resolve (or
     there is none); a resolve counts from 'active' or 'acknowledged'.
     """
     state = state.withColumnRenamed("alert_row_id", "id")
-    joined = alerts.join(F.broadcast(state) if broadcast else state, "id", "left")
+    joined = alerts.join(state, "id", "left")
     ack_ok = ((F.col("status") == "active") & F.col("ack").isNotNull()
               & (F.col("res").isNull()
                  | (F.struct("ack.cmd_ts", "ack.cmd_id") < F.struct("res.cmd_ts", "res.cmd_id"))))
@@ -131,10 +125,9 @@ def apply_first_commands(alerts: DataFrame, state: DataFrame) -> DataFrame:
     return _transition(alerts, state)[0]
 
 
-def _alert_commands(alerts: DataFrame, commands: DataFrame, actions: tuple[str, ...],
-                    broadcast: bool = False) -> tuple[DataFrame, DataFrame]:
+def _alert_commands(alerts: DataFrame, commands: DataFrame, actions: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Shared body of the acknowledge / resolve / mixed operators."""
-    table, effective = _transition(alerts, first_commands(commands, actions), broadcast)
+    table, effective = _transition(alerts, first_commands(commands, actions))
     invalid_reason = (F.when(~F.coalesce(_valid_actor(), F.lit(False)), F.lit("actor_required"))
                       .when(~F.col("action").isin(*actions), F.lit("unknown_action")))
     reason_other = F.when(F.col("action") == "acknowledge", F.lit("not_active")).otherwise(
@@ -144,21 +137,17 @@ def _alert_commands(alerts: DataFrame, commands: DataFrame, actions: tuple[str,
     return table, refused
 
 
-def acknowledge_alerts(alerts: DataFrame, commands: DataFrame,
-                       broadcast: bool = False) -> tuple[DataFrame, DataFrame]:
+def acknowledge_alerts(alerts: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Acknowledge active alerts (commands with action 'acknowledge' only)."""
     return _alert_commands(alerts, commands.where(F.col("action") == "acknowledge"),
-                           ("acknowledge",), broadcast)
+                           ("acknowledge",))
 
 
-def resolve_alerts(alerts: DataFrame, commands: DataFrame,
-                   broadcast: bool = False) -> tuple[DataFrame, DataFrame]:
+def resolve_alerts(alerts: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolve active or acknowledged alerts (commands with action 'resolve' only)."""
-    return _alert_commands(alerts, commands.where(F.col("action") == "resolve"), ("resolve",),
-                           broadcast)
+    return _alert_commands(alerts, commands.where(F.col("action") == "resolve"), ("resolve",))
 
 
-def apply_alert_actions(alerts: DataFrame, commands: DataFrame,
-                        broadcast: bool = False) -> tuple[DataFrame, DataFrame]:
+def apply_alert_actions(alerts: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply a mixed acknowledge / resolve log in command order."""
-    return _alert_commands(alerts, commands, ("acknowledge", "resolve"), broadcast)
+    return _alert_commands(alerts, commands, ("acknowledge", "resolve"))

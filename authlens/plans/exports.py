@@ -50,5 +50,6 @@ def export_range(spark: SparkSession, base_dir: str, export_dir: str, kind: str,
     if fmt == "json":
         writer.option("ignoreNullFields", "false").json(target)
     else:
-        writer.option("header", "true").option("quote", '"').option("escape", '"').csv(target)
+        (writer.option("header", "true").option("quote", '"').option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(target))
     return target

@@ -9,6 +9,7 @@ command that took effect left its target in a state it cannot act on again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from authlens.operators import lifecycle
 from authlens.sources import read_table
@@ -47,41 +48,46 @@ _OPERATORS = {
 }
 
 
-# Largest number of distinct command targets shipped to every task (about
-# 50 bytes each once reduced, so at most about 100 MB); beyond it the join
-# shuffles the table on its row id.
-BROADCAST_TARGETS = 2_000_000
-
-
 def run_commands(spark: SparkSession, store: TableStore, operation: str,
-                 commands: DataFrame, broadcast_targets: int = BROADCAST_TARGETS) -> dict:
+                 commands: DataFrame) -> dict:
     """Apply ``commands`` to the current version of the table in ``store``.
 
     The new table is written as the next version (never over the version being
     read).  Every command processed is recorded: refused ones with their reason
-    in ``<operation>_refused``, the others in ``<operation>_applied``.  Commands
-    already recorded are skipped, so running a job again on the same commands
-    changes nothing, not even the refusal record.  Everything is derived from
-    the version read at the start, whose files stay in place.  The reduced
-    commands are broadcast when they target at most ``broadcast_targets``
-    rows (counted on the materialised commands), so the table is not
-    shuffled; above that the join shuffles both sides on the row id.
+    in ``<operation>_refused``, the others in ``<operation>_applied``, each with
+    the version it leads to and before that version is written.  A record counts
+    once its version is committed (:func:`recorded`), so after a stop at any
+    point a rerun gives the table and the records of a clean run.  Commands
+    already recorded are skipped.
     """
     table_name, operator = _OPERATORS[operation]
-    refused_name, applied_name = f"{operation}_refused", f"{operation}_applied"
-    for seen in (refused_name, applied_name):
-        if store.exists(seen):
-            done = in_span(store.read(seen), commands, "cmd_ts").select("cmd_id")
-            commands = commands.join(done, "cmd_id", "left_anti")
+    for outcome in ("refused", "applied"):
+        done = recorded(store, operation, outcome)
+        if done is not None:
+            commands = commands.join(in_span(done, commands, "cmd_ts").select("cmd_id"), "cmd_id", "left_anti")
     commands = commands.checkpoint()
-    target = "session_row_id" if operation == "end_sessions" else "alert_row_id"
-    targets = commands.select(target).distinct().count()
-    current = store.read(table_name)
-    table, refused = operator(current, commands, broadcast=targets <= broadcast_targets)
-    version = store.replace(table_name, table)
-    store.append(refused_name, refused)
-    store.append(applied_name, commands.join(refused.select("cmd_id"), "cmd_id", "left_anti"))
-    return {"version": version}
+    table, refused = operator(store.read(table_name), commands)
+    refused = refused.checkpoint()
+    version = store.next_version(table_name)
+    for outcome in ("refused", "applied"):  # a stopped run may have recorded for this version
+        if store.exists(f"{operation}_{outcome}"):
+            last = store.read(f"{operation}_{outcome}").agg(F.max("table_version")).first()[0]
+            version = max(version, (last or 0) + 1)
+    leads_to = F.lit(version).alias("table_version")
+    store.append(f"{operation}_refused", refused.select("*", leads_to))
+    store.append(f"{operation}_applied",
+                 commands.join(refused.select("cmd_id"), "cmd_id", "left_anti").select("*", leads_to))
+    return {"version": store.replace(table_name, table, version=version)}
+
+
+def recorded(store: TableStore, operation: str, outcome: str) -> DataFrame | None:
+    """Commands recorded as 'refused' or 'applied' whose table version was
+    committed; None before the first run."""
+    name = f"{operation}_{outcome}"
+    if not store.exists(name):
+        return None
+    versions = store.versions(_OPERATORS[operation][0])
+    return store.read(name).where(F.col("table_version").isin(versions)).drop("table_version")
 
 
 _ALERT_COLS = """a.id, a.alert_id, a.alert_type, a.severity, a.title, a.description, a.source"""

@@ -36,6 +36,7 @@ def write_csv(rows: DataFrame, path: str) -> str:
     (rows.coalesce(1).write.mode("overwrite")
      .option("header", "true" if has_rows else "false")
      .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("nullValue", "").option("emptyValue", '""')
      .option("timestampFormat", ISO_TIMESTAMP)
      .csv(path))

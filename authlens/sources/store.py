@@ -73,12 +73,18 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version of ``name``; returns the version number."""
-        # Number past every folder, committed or not: a write that stopped
-        # half-way leaves a folder that must not be reused.
+    def next_version(self, name: str) -> int:
+        """The number that the next :meth:`replace` gives: past every folder,
+        committed or not, as a write that stopped half-way leaves a folder that
+        must not be reused."""
         numbers = self._version_numbers(name)
-        version = (numbers[-1] + 1) if numbers else 1
+        return (numbers[-1] + 1) if numbers else 1
+
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                version: int | None = None) -> int:
+        """Write ``df`` as the next version of ``name``, or as a given later one;
+        returns the version number."""
+        version = version or self.next_version(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -128,16 +128,30 @@ def test_jobs_are_idempotent(spark, sf_dir, scratch_dir):
     assert refused.select("cmd_id").distinct().count() == refused.count()
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_job_with_and_without_broadcast(spark, sf_dir, scratch_dir, limit):
+@pytest.mark.parametrize("stop_before", ["end_sessions_refused", "end_sessions_applied", "auth_sessions"])
+def test_a_rerun_after_a_stop_records_what_a_clean_run_does(spark, sf_dir, scratch_dir, stop_before):
     from authlens.sources.store import TableStore
-    store = TableStore(spark, scratch_dir + f"/store{limit}")
-    store.replace("alerts", read_table(spark, sf_dir, "alerts"))
-    plans.run_commands(spark, store, "apply_alert_actions",
-                       read_table(spark, sf_dir, "alert_actions"), broadcast_targets=limit)
-    assert sorted_rows(store.read("alerts")) == sorted_rows(
-        plans.apply_alert_actions(spark, sf_dir))
-    table, _ = lifecycle.apply_alert_actions(read_table(spark, sf_dir, "alerts"),
-                                             read_table(spark, sf_dir, "alert_actions"),
-                                             broadcast=True)
-    assert "BroadcastHashJoin" in table._jdf.queryExecution().executedPlan().toString()
+
+    class Stopping(TableStore):
+        """Fails just before it writes one of the tables."""
+
+        def replace(self, name, df, *more, **named):
+            if name == stop_before:
+                raise RuntimeError("stopped")
+            return super().replace(name, df, *more, **named)
+
+    ends = read_table(spark, sf_dir, "session_ends")
+    found = []
+    for folder in ("clean", "stopped"):
+        root = f"{scratch_dir}/{folder}"
+        store = TableStore(spark, root)
+        store.replace("auth_sessions", read_table(spark, sf_dir, "auth_sessions"))
+        if folder == "stopped":
+            with pytest.raises(RuntimeError):
+                plans.run_commands(spark, Stopping(spark, root), "end_sessions", ends)
+        plans.run_commands(spark, store, "end_sessions", ends)
+        found.append([sorted_rows(store.read("auth_sessions"))] + [
+            sorted_rows(plans.recorded(store, "end_sessions", o)) for o in ("refused", "applied")])
+    assert found[0] == found[1]
+    assert found[0][1] and found[0][2]
+

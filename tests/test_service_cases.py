@@ -1,6 +1,5 @@
-"""The service's own scenarios as small frames built here: the 20 metric
-events, listing and lookup, single and bulk posts, session and alert requests
-and commands.  Identifiers and names are made up for the tests."""
+"""Scenarios as small frames built here: a morning of sign-ins, listing and
+lookup, single and bulk posts, session and alert requests and commands.  Identifiers and names are made up for the tests."""
 
 from __future__ import annotations
 
@@ -22,50 +21,45 @@ def frame(spark, schema, rows):
 
 
 @pytest.fixture()
-def metric_events(spark):
-    rows = [{
-        "id": i + 1, "event_id": f"metrics-event-{i}",
-        "event_type": "LOGIN" if i % 2 == 0 else "LOGOUT",
-        "status": "failure" if i % 4 == 0 else "success",
-        "user_id": f"user-{i % 5}", "username": f"user{i % 5}",
-        "application": "app-a" if i % 3 == 0 else "app-b",
-        "realm": "realm-1" if i % 2 == 0 else "realm-2",
-        "timestamp": NOW - timedelta(hours=i), "created_at": NOW,
-    } for i in range(20)]
+def morning(spark):
+    """Sign-ins of one morning at two made-up sites: a shared kiosk that keeps
+    failing, one clean user, an expired badge and an old event."""
+    minutes = {"kiosk": (3, 9, 21, 48, 95), "vera": (30, 400), "badge": (700,), "old": (60 * 30,)}
+    failed = {3, 9, 48, 700}
+    rows = [{"id": 100 + m, "event_id": f"{who}@{m}", "event_type": "BADGE" if who == "badge" else "LOGIN",
+             "status": "pending" if m == 95 else "failure" if m in failed else "success",
+             "user_id": who, "username": who.title(), "application": "payroll" if who == "vera" else "door",
+             "realm": None if who == "badge" else "north", "timestamp": NOW - timedelta(minutes=m), "created_at": NOW}
+            for who, times in minutes.items() for m in times]
     return frame(spark, AUTH_EVENTS, rows)
 
 
-def test_overview_of_metric_events(spark, metric_events):
-    row = metrics.overview_auth(metric_events, NOW).collect()[0]
-    assert (row.auth_total, row.auth_success, row.auth_failure, row.success_rate) == (
-        20, 15, 5, 75.0)
-
-
-def test_breakdowns_of_metric_events(spark, metric_events):
-    apps = {r.application: r.total_events
-            for r in metrics.metrics_by_application(metric_events, NOW).collect()}
-    realms = {r.realm: r.total_events
-              for r in metrics.metrics_by_realm(metric_events, NOW).collect()}
-    users = {r.user_id: r.total_events for r in metrics.top_users(metric_events, NOW).collect()}
-    assert apps == {"app-a": 7, "app-b": 13}
-    assert realms == {"realm-1": 10, "realm-2": 10}
-    assert users == {f"user-{k}": 4 for k in range(5)}
-    assert metrics.top_users(metric_events, NOW, limit=2).count() == 2
+def test_overview_of_a_morning(morning):
+    row = metrics.overview_auth(morning, NOW).collect()[0]
+    assert (row.auth_total, row.auth_success, row.auth_failure, row.success_rate) == (8, 3, 4, 37.5)
+
+
+def test_breakdowns_of_a_morning(morning):
+    apps = {r.application: r.total_events for r in metrics.metrics_by_application(morning, NOW).collect()}
+    realms = {r.realm: r.total_events for r in metrics.metrics_by_realm(morning, NOW).collect()}
+    users = [(r.user_id, r.total_events) for r in metrics.top_users(morning, NOW, limit=2).collect()]
+    assert apps == {"door": 6, "payroll": 2}
+    assert realms == {"north": 7, None: 1}
+    assert users == [("kiosk", 5), ("vera", 2)]
     with pytest.raises(ValueError):
-        metrics.top_users(metric_events, NOW, limit=51)
+        metrics.top_users(morning, NOW, limit=51)
 
 
-@pytest.mark.parametrize("period,buckets", [("hour", 2), ("day", 20), ("week", 2),
-                                            ("month", 2)])
-def test_every_trend_period(spark, metric_events, period, buckets):
-    rows = metrics.auth_trends(metric_events, NOW, period).collect()
-    assert len(rows) == buckets
-    assert all(r.total == r.success + r.failure for r in rows)
+@pytest.mark.parametrize("period,total", [("hour", 5), ("day", 8), ("week", 9), ("month", 9)])
+def test_every_trend_period(morning, period, total):
+    rows = metrics.auth_trends(morning, NOW, period).collect()
+    assert sum(r.total for r in rows) == total
+    assert all(r.total >= r.success + r.failure for r in rows)
 
 
-def test_trend_period_rule(spark, metric_events):
+def test_trend_period_rule(morning):
     with pytest.raises(ValueError):
-        metrics.auth_trends(metric_events, NOW, "year")
+        metrics.auth_trends(morning, NOW, "year")
 
 
 def test_listing_filters_and_lookup(spark):
@@ -82,28 +76,22 @@ def test_listing_filters_and_lookup(spark):
 
 
 def test_single_and_bulk_posts(spark):
-    base = {"route": "single", "received_at": NOW, "request_ip": "192.0.2.1",
-            "request_agent": "test-agent"}
+    single = {"route": "single", "received_at": NOW, "request_ip": "198.51.100.7", "request_agent": "gate/2", "item_no": 0}
     posts = frame(spark, EVENT_POSTS, [
-        base | {"batch_id": "p1", "item_no": 0, "event_type": "LOGIN", "status": "success",
-                "user_id": "user-123", "username": "testuser", "application": "test-app",
-                "realm": "test-realm"},
-        base | {"batch_id": "p2", "item_no": 0, "event_type": "LOGIN"},
-        base | {"batch_id": "p3", "item_no": 0, "event_type": "LOGIN",
-                "status": "invalid_status"},
-    ] + [base | {"route": "bulk", "batch_id": "b1", "item_no": i, "event_type": t, "status": s,
-                 "user_id": "user-1"}
-         for i, (t, s) in enumerate([("LOGIN", "success"), ("LOGOUT", "success"),
-                                     ("LOGIN", "failure")])])
+        single | {"batch_id": "good", "event_type": "BADGE", "status": "pending", "realm": "north"},
+        single | {"batch_id": "no status", "event_type": "BADGE"},
+        # line breaks behind an address, a number and an object are made up for the test
+        single | {"batch_id": "address", "event_type": "BADGE", "status": "pending", "client_ip": "1.2.3.4\n"},
+        single | {"batch_id": "metadata", "event_type": "BADGE", "status": "pending", "metadata": '{"a":1}]}'},
+    ] + [single | {"route": "bulk", "batch_id": "call", "item_no": i, "event_type": "BADGE", "status": "success",
+                   "duration_ms": d} for i, d in enumerate(["12", "12\n"])])
     accepted, rejected = ingest.ingest_single_events(posts)
-    assert [r.batch_id for r in accepted.collect()] == ["p1"]
-    one = accepted.collect()[0]
-    assert (one.client_ip, one.user_agent, one.realm) == ("192.0.2.1", "test-agent", "test-realm")
-    assert {r.batch_id: r.errors for r in rejected.collect()} == {
-        "p2": ["status_invalid"], "p3": ["status_invalid"]}
+    one, = accepted.collect()
+    assert (one.batch_id, one.client_ip, one.user_agent, one.realm) == ("good", "198.51.100.7", "gate/2", "north")
+    assert {r.batch_id for r in rejected.collect()} == {"no status", "address", "metadata"}
     bulk, refused = ingest.ingest_bulk_events(posts)
-    assert bulk.count() == 3 and refused.count() == 0
-    assert bulk.where(F.col("client_ip").isNotNull()).count() == 0
+    assert {r.item_no: r.duration_ms for r in bulk.collect()} == {0: 12, 1: None}
+    assert refused.count() == 0 and bulk.where(F.col("client_ip").isNotNull()).count() == 0
 
 
 def test_non_atomic_bulk_keeps_valid_rows(spark):
