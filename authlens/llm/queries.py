@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.llm import block_anchors, bpe_automaton, bwt_dedup, decision_lists, decontamination, factorisation, jaccard_join, line_dedup, sharding, suffix_tree
+from authlens.llm import (
+    block_anchors, bpe_automaton, bwt_dedup, decision_lists, decontamination, factorisation, jaccard_join, line_dedup,
+    sharding, suffix_tree,
+)
 from authlens.llm.shared import importable
 
 
