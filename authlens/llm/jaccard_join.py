@@ -5,11 +5,11 @@ share an element among the first n - ceil(t n) + 1 of each.  Shingles that many
 texts hold come last in that order, so that most prefixes are rare.  Texts with
 equal sets are one set, and sets with the same prefix and size form one group.
 
-Links are sought in two steps, so that a set of many near copies costs its size,
+Links are sought in three steps, so that a set of many near copies costs its size,
 not its square.  First each list of groups that share a prefix element, and each
-group, links its members to one of them.  Then only members of different
-components that share an element are compared; within a component a further link
-would change nothing.
+group, links its members to two of them.  Then small cells of each list are
+compared.  Last, all members of different components that share an element are
+compared; within a component a further link would change nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from authlens.llm.shared import written
 from authlens.llm.text_arrays import LOWER, NOT_SPACE, U64, Piece, byte_prefix, mixed, pieces, span_hash
 
 HELD = 6_000_000
+CELL = 16  # sets compared with each other at once in a long list, before the exact pass over what is left
 COMMON = 500_000  # shingles ranked by frequency; this orders prefixes and leaves the result as it is
 
 
@@ -153,12 +154,11 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     near = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
     middle = lists.groupBy("e").agg(F.min(F.struct("n", "id")).alias("low"), F.max(F.struct("n", "id")).alias("high"),
                                     F.count("*").alias("size")).where("size > 1")
-    first = (lists.join(middle, "e").select("id", "n", F.explode(F.array("low", "high")).alias("to"))
+    first = written(lists.join(middle, "e").select("id", "n", F.explode(F.array("low", "high")).alias("to"))
              .where((F.col("id") != F.col("to.id")) & near(F.col("n"), F.col("to.n")))
              .select(F.least("id", "to.id").alias("a"), F.greatest("id", "to.id").alias("b")).distinct())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs)
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         texts = rows.join(written(ids), F.col("key") == F.col("id")).select("id", "text").dropDuplicates(["id"])
         grams = written(texts.mapInArrow(_sets(width), f"id {kind}, grams binary"))
@@ -169,20 +169,37 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = verified(first)
     members = written(components(links))
 
-    # every two sets that share an element and aren't in one component yet
-    spread = (sets.select("id", "n", F.explode("prefix").alias("e"))
-              .join(members.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("c", F.coalesce("component", "id")).drop("component"))
-    mixed_lists = spread.groupBy("e").agg(F.min("c").alias("c1"), F.max("c").alias("c2")).where("c1 != c2").select("e")
-    spread = written(spread.join(mixed_lists, "e"))
-    parts = spread.groupBy("e", "c").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    # at the first element two sets share, what follows in either must be enough for the overlap a link takes
+    may_link = (near(F.col("x.n"), F.col("y.n"))
+                & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))))
+    pair = (F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    spread = sets.select("id", "n", F.posexplode("prefix").alias("at", "e")).select("id", "n", "e", (F.col("n") - F.col("at")).alias("rest"))
+
+    def apart(spread: DataFrame, members: DataFrame) -> DataFrame:
+        """Elements whose sets aren't in one component yet."""
+        spread = (spread.join(members.withColumnRenamed("node", "id"), "id", "left")
+                  .withColumn("c", F.coalesce("component", "id")).drop("component"))
+        return written(spread.join(spread.groupBy("e").agg(F.min("c").alias("c1"), F.max("c").alias("c2"), F.count("*").alias("size"))
+                                   .where("c1 != c2").select("e", "size"), "e"))
+
+    # small cells of each list, drawn by hash: joins most of what a long list links
+    cells = apart(spread, members).withColumn("cell", F.pmod(F.xxhash64("e", "id"), F.ceil(F.col("size") / CELL)))
+    second = written(cells.alias("x").join(cells.alias("y"), ["e", "cell"]).where((F.col("x.c") < F.col("y.c")) & may_link)
+              .select(*pair).distinct().join(first, ["a", "b"], "left_anti"))
+    links = links.union(verified(second))
+    members = written(components(links))
+
+    # every two sets that share an element and still aren't in one component
+    spread = apart(cells.select("id", "n", "e", "rest"), members)
+    parts = spread.groupBy("e", "c").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("rest").alias("rest"))
     facing = (parts.alias("p").join(parts.alias("q"), "e").where("p.c < q.c")
               .where(f"100 * p.high >= {percent} * q.low AND 100 * q.high >= {percent} * p.low")
+              .where(f"{100 + percent} * least(p.rest, q.rest) >= {percent} * (p.low + q.low)")
               .select("e", F.col("p.c").alias("c"), F.col("q.c").alias("other")))
-    second = (facing.join(spread, ["e", "c"]).select("e", F.col("other").alias("c"), F.col("id").alias("x"), F.col("n").alias("m"))
-              .join(spread, ["e", "c"]).where(near(F.col("n"), F.col("m")))
-              .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
-    members = components(links.union(verified(second.join(first, ["a", "b"], "left_anti"))))
+    third = written(facing.join(spread, ["e", "c"]).select("e", F.col("other").alias("c"), "id", "n", "rest").alias("x")
+             .join(spread.alias("y"), ["e", "c"]).where(may_link).select(*pair).distinct()
+             .join(first.union(second), ["a", "b"], "left_anti"))
+    members = components(links.union(verified(third)))
     named = sets.select("digest", "id").join(members.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
     return (found.select("key", "n", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(named, "digest", "left")
