@@ -128,9 +128,22 @@ def incremental_slice(events: DataFrame, since: datetime | Column,
             .orderBy("created_at", "id").limit(max_events))
 
 
-def next_mark(slice_: DataFrame) -> DataFrame:
-    """One row: the (created_at, id) of the last event of a slice (NULLs when
-    empty), with created_at also as epoch microseconds."""
-    return slice_.agg(F.max(F.struct("created_at", "id")).alias("m")).select(
-        F.col("m.created_at").alias("created_at"), F.col("m.id").alias("id"),
-        F.unix_micros("m.created_at").alias("created_us"))
+def sync_position(loaded_id: int) -> Column:
+    """Where an event comes in the order of extraction.  Rows up to ``loaded_id``
+    were there when extraction began and go by insertion time.  Row ids grow with
+    every append, so later rows follow by id, however old their ``created_at`` is."""
+    late = F.col("id") > loaded_id
+    return F.struct(late.alias("late"), F.when(late, F.lit(0)).otherwise(F.unix_micros("created_at"))
+                    .cast("bigint").alias("created_us"), F.col("id").cast("bigint").alias("id"))
+
+
+def slice_after(events: DataFrame, loaded_id: int, late: bool, created_us: int, last_id: int,
+                max_events: int = 10_000) -> DataFrame:
+    """The next ``max_events`` events behind a position, in the order of :func:`sync_position`."""
+    position = sync_position(loaded_id)
+    mark = F.struct(F.lit(late), F.lit(created_us).cast("bigint"), F.lit(last_id).cast("bigint"))
+    # stated on plain columns too, so that the scan can skip what was extracted
+    ahead = F.col("id") > (last_id if late else loaded_id)
+    if not late:
+        ahead = ahead | (F.col("created_at") >= F.timestamp_micros(F.lit(created_us)))
+    return events.where(ahead).where(position > mark).orderBy(position).limit(max_events)

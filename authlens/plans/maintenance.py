@@ -3,7 +3,7 @@ incremental extraction of newly inserted events."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,30 +153,33 @@ def run_incremental_sync(spark: SparkSession, events: DataFrame, store: TableSto
                          since: datetime, max_events: int = SYNC_MAX_EVENTS) -> dict:
     """Extract the next slice after the stored mark (``since`` on the first run).
 
-    The slice is written under a folder named after the mark it starts from,
-    then the new mark is stored.  A run stopped between the two writes is
-    simply repeated: it starts from the same mark and rewrites the same slice,
-    so no event is lost or delivered twice.
+    Events that were stored before the first run go by insertion time; those
+    appended since follow by row id, so that late ones with an old ``created_at``
+    are delivered too.  The slice is written under a folder named after the mark
+    it starts from, then the new mark is stored.  A run stopped between the two
+    writes is simply repeated: it starts from the same mark and rewrites the same
+    slice, so no event is lost or delivered twice.
     """
-    mark = None
-    if store.exists("sync_mark"):
-        mark = (store.read("sync_mark").orderBy(F.desc("created_us"), F.desc("id"))
-                .select("created_us", "id").first())
+    order = ("late", "created_us", "id")
+    mark = store.read("sync_mark").orderBy(*map(F.desc, order)).first() if store.exists("sync_mark") else None
     if mark is not None:
-        start, start_id = F.timestamp_micros(F.lit(mark.created_us)), mark.id
-        tag = f"{mark.created_us}_{mark.id}"
+        loaded, position = mark.loaded_id, [mark[c] for c in order]
     else:
-        start, start_id, tag = instant(since), None, "start"
-    slice_ = rollup.incremental_slice(events, start, start_id, max_events)
+        loaded = events.agg(F.max("id")).first()[0] or 0
+        epoch = datetime(1970, 1, 1, tzinfo=TABLES_AS_OF.tzinfo)
+        position = [False, (instant(since) - epoch) // timedelta(microseconds=1), 2**63 - 1]
+    tag = "start" if mark is None else "_".join(str(int(x)) for x in position)
     folder = f"{store.root}/sync_slices/after={tag}"
-    slice_.write.mode("overwrite").parquet(folder)
-    written = spark.read.parquet(folder)
-    store.append("sync_mark", rollup.next_mark(written).where(F.col("created_at").isNotNull()))
-    return {"slice": folder, "events": written.count()}
+    rollup.slice_after(events, loaded, *position, max_events).write.mode("overwrite").parquet(folder)
+    written = spark.read.schema(events.schema).parquet(folder)
+    last = written.agg(F.count("*").alias("n"), F.max(rollup.sync_position(loaded)).alias("at")).first()
+    if last.n or mark is None:
+        store.append("sync_mark", spark.createDataFrame(
+            [(loaded, *(last["at"] or position))], "loaded_id bigint, late boolean, created_us bigint, id bigint"))
+    return {"slice": folder, "events": last.n}
 
 
 def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
-    from datetime import timedelta
     as_of = instant(as_of)
     cut = {name: as_of - timedelta(days=days) for name, (days, _) in rollup.RETENTION.items()}
     from authlens.plans.sqltext import timestamp_columns, utc_naive

@@ -78,7 +78,7 @@ def stream_ingest_events(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_ingest_events")
     store = TableStore(spark, root + "/tables")
     _run(ingest.stream_ingest_events(read_stream(spark, base_dir, "event_posts"), store,
-                                     root + "/checkpoint", available_now=True))
+                                     root + "/checkpoint", grace=None, available_now=True))
     ingest.flush(store)
     return stored_events_by_post(store)
 

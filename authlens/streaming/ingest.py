@@ -4,8 +4,10 @@ Single posts are decided in the trigger that brings them.  Bulk calls must be
 stored whole or not at all, yet a call's rows may arrive over several
 triggers; so bulk rows are first staged (deduplicated on their post key), and
 a call is decided once the stream has moved ``grace`` past its receive time
-(every row of a call shares the call's receive time).  :func:`flush` decides
-the calls still open when a finite input has been read completely.
+(every row of a call shares the call's receive time).  Rows that arrive later
+still count: they are stored with their call if it stays valid, and otherwise
+the whole call is withdrawn.  :func:`flush` decides the calls still open when a
+finite input has been read completely; without ``grace`` nothing else does.
 
 Every write is keyed and idempotent — stored events by their derived
 event_id, quarantines and decisions by their keys — so a micro-batch replayed
@@ -31,6 +33,37 @@ DECISIONS_TABLE = "bulk_call_decisions"
 KEY = ["batch_id", "item_no"]
 
 
+def _settle_late_rows(store: TableStore, bulk: DataFrame) -> None:
+    """Judges accepted calls again that ``bulk`` brings new rows of.
+
+    More rows can turn an accepted call into a rejected one, never the reverse.
+    The decision is written last; a repeated trigger comes to the same one, as
+    a call's size is the larger of what was decided and what is stored."""
+    decided = (in_span(store.read(DECISIONS_TABLE), bulk, "received_at").groupBy("batch_id")
+               .agg(F.max("events").alias("before"), F.max("reason").alias("refused")).where("refused IS NULL"))
+    late = bulk.join(decided, "batch_id", "left_semi")
+    stored = in_span(store.read(EVENTS_TABLE, STORED_EVENT),
+                     late.withColumnRenamed("received_at", "created_at"), "created_at").select(*KEY)
+    late = late.join(stored, KEY, "left_anti").checkpoint()
+    if late.isEmpty():
+        return
+    size = F.col("events") + F.greatest("before", F.coalesce("now", F.lit(0)))
+    verdicts = (ingest.bulk_verdicts(late).join(decided, "batch_id")
+                .join(stored.groupBy("batch_id").agg(F.count("*").alias("now")), "batch_id", "left")
+                .withColumn("events", size)
+                .withColumn("reason", F.when(size > ingest.MAX_BULK_EVENTS, "too_many_events").otherwise(F.col("reason")))
+                .select("batch_id", "received_at", "events", "reason", F.col("reason").isNull().alias("accepted"))
+                .checkpoint())
+    refused = verdicts.where("NOT accepted")
+    if not refused.isEmpty():
+        store.replace(EVENTS_TABLE, store.read(EVENTS_TABLE, STORED_EVENT).join(
+            refused.select("batch_id"), "batch_id", "left_anti").select(*STORED_EVENT.fieldNames()))
+        quarantine(store, "bulk_call_quarantine", refused.drop("accepted"), ["batch_id"])
+    rest, _ = ingest.ingest_bulk_events(late.join(refused, "batch_id", "left_anti"))
+    append_new(store, EVENTS_TABLE, STORED_EVENT, rest, "event_id", "created_at")
+    store.append(DECISIONS_TABLE, verdicts)
+
+
 def _pending_calls(store: TableStore, grace: timedelta | None,
                    clock: DataFrame | None = None) -> DataFrame | None:
     """Staged rows of the undecided calls received more than ``grace`` before
@@ -80,19 +113,21 @@ def _store(store: TableStore, single: DataFrame | None, single_rejected: DataFra
 
 
 def stream_ingest_events(posts: DataFrame, store: TableStore, checkpoint: str,
-                         grace: timedelta = timedelta(minutes=10),
+                         grace: timedelta | None = timedelta(minutes=10),
                          available_now: bool = False) -> StreamingQuery:
     """Validate and store the stream of event posts into ``store``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         single, rejected = ingest.ingest_single_events(batch)
         bulk = batch.where(F.col("route") == "bulk").distinct()
+        if store.exists(DECISIONS_TABLE):
+            _settle_late_rows(store, bulk)
         for seen in (STAGING_TABLE, DECISIONS_TABLE):
             if store.exists(seen):
                 known = in_span(store.read(seen), bulk, "received_at")
                 cols = KEY if seen == STAGING_TABLE else ["batch_id"]
                 bulk = bulk.join(known.select(*cols).distinct(), cols, "left_anti")
         store.append(STAGING_TABLE, bulk.select(*EVENT_POSTS.fieldNames()))
-        _store(store, single, rejected, _pending_calls(store, grace, batch))
+        _store(store, single, rejected, None if grace is None else _pending_calls(store, grace, batch))
     return start(posts, checkpoint, handle, output_mode="append", available_now=available_now)
 
 

@@ -74,6 +74,22 @@ def test_incremental_sync_resumes_without_loss(spark, sf_dir, scratch_dir):
     assert marks == runs - 1
 
 
+def test_incremental_sync_delivers_rows_appended_with_an_old_time(spark, sf_dir, scratch_dir):
+    store = TableStore(spark, scratch_dir + "/store")
+    events = read_table(spark, sf_dir, "auth_events")
+    top = events.agg(F.max("id")).first()[0]
+
+    def sync(rows):
+        return sorted(r.id for r in spark.read.parquet(
+            plans.run_incremental_sync(spark, rows, store, plans.SYNC_SINCE, 10**6)["slice"]).select("id").collect())
+    first = sync(events)
+    assert first and not sync(events)
+    oldest = events.orderBy("created_at", "id").limit(25)
+    late = oldest.withColumn("id", (F.col("id") + top).cast("bigint")).cache()
+    assert sync(events.unionByName(late)) == sorted(r.id for r in late.select("id").collect())
+    assert sync(events.unionByName(late)) == []
+
+
 def test_jobs_start_from_an_empty_store(spark, sf_dir, scratch_dir):
     store = TableStore(spark, scratch_dir + "/fresh")
     events = read_table(spark, sf_dir, "auth_events")

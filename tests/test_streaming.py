@@ -189,6 +189,30 @@ def test_bulk_call_waits_for_grace(spark, scratch_dir):
     assert store.read("auth_events").count() == 3
 
 
+def test_late_rows_of_a_decided_call_are_stored_or_withdraw_it(spark, scratch_dir):
+    from datetime import timedelta
+    from authlens.schemas import EVENT_POSTS
+    t0 = datetime(2025, 3, 30, tzinfo=timezone.utc)
+
+    # Bulk calls made up for the test: "good" stays valid, "bad" gets an event without a
+    # type, "long" grows past the limit.
+    def rows(batch, items, at=t0, kind="LOGIN"):
+        return [(batch, i, "bulk", at, "x", None, kind, "success") + (None,) * 12 for i in items]
+    later = rows("clock", [0], t0 + timedelta(hours=1))
+    deliveries = [rows("good", [0, 1]) + rows("bad", [0, 1]) + rows("long", range(600)) + later,
+                  rows("good", [1, 2]) + rows("bad", [2], kind=None) + rows("long", range(600, 1001)),
+                  rows("good", [3]) + rows("bad", [3]) + rows("long", [0])]
+    store, counts = TableStore(spark, scratch_dir + "/store"), []
+    for i, part in enumerate(deliveries):
+        _deliver(spark.createDataFrame(part, EVENT_POSTS), scratch_dir + "/event_posts.parquet", str(i))
+        ingest.stream_ingest_events(read_stream(spark, scratch_dir, "event_posts"), store,
+                                    scratch_dir + "/ck", available_now=True).awaitTermination()
+        counts.append({r.batch_id: r["count"] for r in store.read("auth_events").groupBy("batch_id").count().collect()})
+    assert counts == [{"good": 2, "bad": 2, "long": 600}, {"good": 3}, {"good": 4}]
+    refused = {r.batch_id: r.reason for r in store.read("bulk_call_quarantine").collect()}
+    assert refused == {"bad": "invalid_event", "long": "too_many_events"}
+
+
 def test_state_horizon_bounds_state_and_keeps_timely_events(spark, sf_dir, scratch_dir):
     add_rest = _split_table(spark, sf_dir, "auth_events", scratch_dir, "created_at")
     store = TableStore(spark, scratch_dir + "/store")
