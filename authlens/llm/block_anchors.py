@@ -27,6 +27,7 @@ from authlens.llm.text_arrays import NOT_SPACE, U64, Piece, byte_prefix, mixed,
 WIDTH = 13
 BYTES_A_TASK = 24_000_000  # text whose windows one task owns
 SENT = "owner int, rows array<long>, keys array<long>, counts array<int>, hashes array<long>, places array<int>"
+PROBES = SENT.replace("hashes array<long>", "hashes array<int>")
 
 
 def _words(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +46,9 @@ def _windows(words: np.ndarray, before: np.ndarray, width: int) -> tuple[np.ndar
     return mixed(out[at]), text[at], at - before[text[at]]
 
 
-def _sent(hashes, text, place, rows, keys, owners: int) -> Iterator[pa.RecordBatch]:
-    """The entries of a piece, one row for each owner."""
+def _sent(hashes, text, place, rows, keys, owners: int, brief: bool = False) -> Iterator[pa.RecordBatch]:
+    """The entries of a piece, one row for each owner.  Probes are ``brief``: half of
+    the hash, as the other half picks the owner and a false hit only costs a comparison."""
     owner = ((hashes >> U64(32)) * U64(owners) >> U64(32)).astype(np.int64)
     order = np.argsort(owner, kind="stable")
     cut = np.searchsorted(owner[order], np.arange(owners + 1))
@@ -55,13 +57,13 @@ def _sent(hashes, text, place, rows, keys, owners: int) -> Iterator[pa.RecordBat
         own = order[cut[i]:cut[i + 1]]
         texts, counts = np.unique(text[own], return_counts=True)
         for name, value in (("owner", int(i)), ("rows", rows[texts]), ("keys", keys[texts]),
-                            ("counts", counts.astype(np.int32)), ("hashes", hashes[own].view(np.int64)),
+                            ("counts", counts.astype(np.int32)), ("hashes", hashes[own].astype(np.uint32).view(np.int32) if brief else hashes[own].view(np.int64)),
                             ("places", place[own].astype(np.int32))):
             out[name].append(value)
     longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
     yield pa.RecordBatch.from_arrays([pa.array(out["owner"], pa.int32()), pa.array(out["rows"], longs),
                                       pa.array(out["keys"], longs), pa.array(out["counts"], ints),
-                                      pa.array(out["hashes"], longs), pa.array(out["places"], ints)], list(out))
+                                      pa.array(out["hashes"], ints if brief else longs), pa.array(out["places"], ints)], list(out))
 
 
 def _received(table: pa.Table) -> tuple[np.ndarray, ...]:
@@ -82,6 +84,20 @@ def _returned(row: np.ndarray, place: np.ndarray) -> pa.Table:
     return pa.table({"row": pa.array(row[at], pa.int64()), "places": places})
 
 
+def _bundled(row: np.ndarray, place: np.ndarray, bundles: int) -> pa.Table:
+    """Places on their way back: one row for each bundle of texts."""
+    bundle = row % bundles
+    order = np.lexsort((row, bundle))
+    cut = pa.array(np.searchsorted(bundle[order], np.arange(bundles + 1)).astype(np.int32))
+    return pa.table({"bundle": pa.array(np.arange(bundles), pa.int32()),
+                     "rows": pa.ListArray.from_arrays(cut, pa.array(row[order], pa.int64())),
+                     "places": pa.ListArray.from_arrays(cut, pa.array(place[order], pa.int32()))})
+
+
+def _unbundled(table: pa.Table) -> pa.Table:
+    return _returned(*(table[c].combine_chunks().flatten().to_numpy() for c in ("rows", "places")))
+
+
 def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``row`` and ``places``: where windows start that a smaller key holds too.
     ``docs`` has the columns ``row``, ``key`` (long) and ``text``."""
@@ -94,7 +110,7 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             rows, keys = batch.column("row").to_numpy(), batch.column("key").to_numpy()
             for piece in pieces(batch.column("text")):
                 yield from _sent(*_windows(*_words(piece), block), rows[piece.first:piece.last],
-                                 keys[piece.first:piece.last], owners)
+                                 keys[piece.first:piece.last], owners, brief=True)
 
     def hits(table: pa.Table) -> pa.Table:
         """Windows equal to a block, where more than one document holds them."""
@@ -102,7 +118,7 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         several = np.minimum.reduceat(row, starts) != np.maximum.reduceat(row, starts)
         indexed = np.maximum.reduceat((place % block == 0).astype(np.int8), starts) > 0
         keep = np.repeat(several & indexed, counts)
-        return _returned(row[keep], place[keep])
+        return _bundled(row[keep], place[keep], owners)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,13 +138,13 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     def earlier(table: pa.Table) -> pa.Table:
         row, key, place, starts, counts = _received(table)
         keep = key > np.repeat(np.minimum.reduceat(key, starts), counts)
-        return _returned(row[keep], place[keep])
+        return _bundled(row[keep], place[keep], owners)
 
     def gathered(sent: DataFrame, judge) -> DataFrame:
-        return written(sent.groupBy("owner").applyInArrow(judge, "row long, places array<int>")
-                       .groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places")))
+        return written(sent.groupBy("owner").applyInArrow(judge, "bundle int, rows array<long>, places array<int>")
+                       .groupBy("bundle").applyInArrow(_unbundled, "row long, places array<int>"))
 
-    found = gathered(docs.mapInArrow(probe, SENT), hits)
+    found = gathered(docs.mapInArrow(probe, PROBES), hits)
     return gathered(docs.join(found, "row").select("row", "key", "text", "places").mapInArrow(extend, SENT), earlier)
 
 
