@@ -116,10 +116,39 @@ def test_repeated_lines_go(spark, none):
     rows = [(1, line + "\nshort\nshort"), (2, "new\n" + line), (3, line[:9] + "X" + line[9:] + "\nlast"),
             (4, line.replace("long", "brief")), (5, None), (6, "")]
     found = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert [found[i].text for i in range(1, 7)] == [rows[0][1], "new", "last", rows[3][1], None, ""]
+    assert [found[i].text for i in range(1, 7)] == [line + "\nshort", "new", "last", rows[3][1], None, ""]
     assert not line_dedup.drop_repeated_lines(none).count()
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_short_lines_that_repeat_go(spark):
+    draw = random.Random(9)
+    lines = ["All rights reserved.", "", " ", "}", "x", "é"]
+    lines += ["".join(draw.choice("abcdeé ") for _ in range(n)) for n in (5, 18, 19, 20, 21, 22, 38, 39, 40, 41, 42, 60) * 3]
+    for line in lines[6:] * 4:
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(line))
+            line = line[:at] + draw.choice(["", "X", line[at] + "Y"]) + line[at + 1:]
+        lines.append(line)
+    draw.shuffle(lines)
+    lines += ["All rights reserved.", "", " ", "}", "x"]
+    rows = [(i, "\n".join(lines[5 * i:5 * i + 5])) for i in range(-(-len(lines) // 5))]
+    close = lambda a, b: a == b or distance(a, b) <= min(2, min(len(a), len(b)) // 20)
+    stay = [not x.strip() or not any(close(x, y) for y in lines[:i]) for i, x in enumerate(lines)]
+    found = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, _ in rows:
+        part = slice(5 * i, 5 * i + 5)
+        assert found[i].text == "\n".join(x for x, s in zip(lines[part], stay[part]) if s)
+
+
 def test_benchmark_passages_are_found_and_cut(spark, docs, texts, none):
     items = [("b", " ".join(split(texts[0])[:40])), ("a", "X"), ("c", None), (None, texts[41]), ("e", "...")]
     table = spark.createDataFrame(items, "item_id string, text string")
