@@ -12,6 +12,11 @@ shard's Burrows-Wheeler transform, and merges the transforms: starting from the
 shards one after the other, each round reorders the rows by the transform's next
 column, which extends the sorted prefix by ``STEP`` bytes.  Rows that stay in one
 interval until the prefix has ``width`` bytes are a repeat.
+
+An anchor with more regions than one task should hold has them dealt to several.
+Each of these tasks also returns hashes of the windows: one for each repeat it found,
+and one for each window it saw once.  A window whose hash comes from two tasks is a
+repeat as well.  No hash comes from a task twice, so these groups stay small.
 """
 
 from __future__ import annotations
@@ -102,17 +107,17 @@ def _sorted_by(letters: np.ndarray) -> np.ndarray:
 def merged_repeats(shards: list[np.ndarray], width: int) -> np.ndarray:
     """Marks the places of all shards, one after the other, where ``width`` bytes
     start that start elsewhere too.  Strings in a shard end with ``END``."""
-    orders = [suffix_order(data) for data in shards]
-    offsets = np.cumsum([0, *map(len, shards)])
+    orders = [suffix_order(data).astype(np.int32) for data in shards]
+    offsets = np.cumsum([0, *map(len, shards)]).tolist()
     places = np.concatenate([order + offset for order, offset in zip(orders, offsets)])
-    rows, interval = np.arange(len(places)), np.zeros(len(places), np.int32)
+    rows, interval = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32)
     for step, rounds in ((STEP, width // STEP), (1, width % STEP)):
         if not rounds:
             continue
         column, back = [], []
         for data, order, offset in zip(shards, orders, offsets):
-            row = np.empty(len(data), np.int64)
-            row[order] = np.arange(len(data))
+            row = np.empty(len(data), np.int32)
+            row[order] = np.arange(len(data), dtype=np.int32)
             column.append(_column(data, order, step))
             back.append(row[order - step] + offset)  # the row of the rotation that begins with them
         column, back = np.concatenate(column), np.concatenate(back)
@@ -132,7 +137,19 @@ def merged_repeats(shards: list[np.ndarray], width: int) -> np.ndarray:
     return out
 
 
-def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def deal_regions(sent: DataFrame, size: int, width: int = WIDTH, task_bytes: int = BYTES_A_TASK) -> DataFrame:
+    """``sent`` with ``owner``, the task that gets a region, and ``split``, whether
+    others get regions of its anchor too.  ``kinds`` is the number of regions of the
+    anchor, and ``size`` the bytes of all regions."""
+    tasks = max(1, -(-size // task_bytes))
+    # a region has less than twice ``width`` bytes
+    shares = F.least(F.lit(tasks), F.ceil(F.col("kinds") * (2 * width) / task_bytes)).cast("long")
+    share = F.pmod(F.xxhash64("row", "start"), shares)
+    owner = F.pmod(F.pmod(F.xxhash64("anchor"), F.lit(tasks)) + share, F.lit(tasks)).cast("int")
+    return sent.withColumns({"owner": owner, "split": shares > 1})
+
+
+def repeated_spans(docs: DataFrame, width: int = WIDTH, task_bytes: int = BYTES_A_TASK) -> DataFrame:
     """``row``,
     ``starts`` and ``counts``: runs of places where repeated windows start."""
     columns = "row long, start int, count int, anchor long, region long"
@@ -153,14 +170,14 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where("all > 1")
     kinds = written(kinds.join(shared, "anchor").select("anchor", "region", "n", "kinds", "one"))
     known = written(spread.join(kinds, ["anchor", "region"]).select(
-        "anchor", "row", "start", "count", (F.col("n") > 1).alias("whole"),
+        "anchor", "row", "start", "count", "kinds", (F.col("n") > 1).alias("whole"),
         ((F.col("kinds") > 1) & (F.struct("row", "start") == F.col("one"))).alias("sent")))
     size = known.where("sent").agg(F.sum(F.col("count") + width)).first()[0] or 0
-    owner = F.pmod(F.xxhash64("anchor"), F.lit(-(-size // BYTES_A_TASK) or 1)).cast("int").alias("owner")
-    sent = known.where("sent").groupBy("row").agg(F.collect_list(F.struct(owner, "start", "count")).alias("parts"))
+    sent = (deal_regions(known.where("sent"), size, width, task_bytes).groupBy("row")
+            .agg(F.collect_list(F.struct("owner", "split", "start", "count")).alias("parts")))
     data = F.encode("text", "utf-8")
     texts = (docs.dropDuplicates(["row"]).join(sent, "row").select("row", data.alias("data"), F.explode("parts").alias("p"))
-             .select("p.owner", "row", "p.start", "p.count", F.substring("data", F.col("p.start") + 1, F.col("p.count") + width - 1).alias("data")))
+             .select("p.owner", "p.split", "row", "p.start", "p.count", F.substring("data", F.col("p.start") + 1, F.col("p.count") + width - 1).alias("data")))
 
     def merge(table: pa.Table) -> pa.Table:
         parts = table["data"].to_pylist()
@@ -175,16 +192,31 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         hit &= place < np.repeat(counts, sizes)
         edge = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
         begin, end = edge[::2], edge[1::2]
+        # windows of split anchors: the single ones by place, the repeated ones once each
+        shared = np.repeat(np.where(table["split"].to_numpy(), counts, 0), sizes) > place
+        at = np.flatnonzero(shared)
+        hashes = span_hash(byte_prefix(every), at, at + width) if len(at) else np.zeros(0, U64)
+        again, first = np.unique(hashes[hit[at]], return_index=True)
+        once = ~hit[at]
+        count = np.concatenate([end - begin, np.ones(int(once.sum()), int), np.zeros(len(again), int)])
+        begin = np.concatenate([begin, at[once], at[~once][first]])
+        window = np.concatenate([hashes[once], again]).view(np.int64)
         of = np.searchsorted(ends, begin, "right")
         return pa.table({"row": table["row"].to_numpy()[of], "start": (table["start"].to_numpy()[of] + place[begin]).astype(np.int32),
-                         "count": (end - begin).astype(np.int32)})
+                         "count": count.astype(np.int32),
+                         "window": pa.concat_arrays([pa.nulls(len(edge) // 2, pa.int64()), pa.array(window)])})
 
-    found = texts.groupBy("owner").applyInArrow(merge, "row long, start int, count int")
+    found = written(texts.groupBy("owner").applyInArrow(merge, "row long, start int, count int, window long"))
+    between = (found.where("window IS NOT NULL").groupBy("window")
+               .agg(F.count("*").alias("tasks"), F.collect_list(F.expr("IF(count = 1, struct(row, start, count), NULL)")).alias("places"))
+               .where("tasks > 1").select(F.explode("places").alias("p")).select("p.*"))
+    found = found.where("window IS NULL").drop("window").unionByName(between)
     runs = known.where("whole").select("row", "start", "count").unionByName(found)
     return written(runs.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts")))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
+                   task_bytes: int = BYTES_A_TASK) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs), ``kept`` (the bytes left) and ``kept_sha256``.
 
@@ -194,7 +226,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     texts of their own and repeat each other.
     """
     rows = docs.select(docs[key].alias("key"), F.xxhash64(docs[key], docs[text]).alias("row"), docs[text].alias("text"))
-    found = repeated_spans(rows.select("row", "text"), width)
+    found = repeated_spans(rows.select("row", "text"), width, task_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

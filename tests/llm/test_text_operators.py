@@ -83,6 +83,24 @@ def test_repeated_bytes_go(docs, texts, none):
     assert not bwt_dedup.remove_repeats(none).count()
 
 
+def test_a_passage_between_many_neighbours_is_dealt_to_several_tasks(spark):
+    draw = random.Random(8)
+    say = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    shared, sides = say(60), [say(30) for _ in range(12)]
+    texts = [say(20) + draw.choice(sides) + shared + draw.choice(sides) + say(20) for _ in range(150)]
+    count = collections.Counter(t[i:i + 50] for t in texts for i in range(len(t) - 49))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    importable(spark)
+    for size in (1_000, 5_000, bwt_dedup.BYTES_A_TASK):
+        found = by_id(bwt_dedup.remove_repeats(df, width=50, task_bytes=size))
+        for i, t in enumerate(texts):
+            gone = {p for k in range(len(t) - 49) if count[t[k:k + 50]] > 1 for p in range(k, k + 50)}
+            assert bytes(found[i].kept).decode() == "".join(x for p, x in enumerate(t) if p not in gone)
+    sent = spark.range(4000).selectExpr("7L AS anchor", "id AS row", "0 AS start", "4000L AS kinds")
+    tasks = bwt_dedup.deal_regions(sent, 4000 * 400, 200, 100_000).groupBy("owner").count().collect()
+    assert len(tasks) == 16 and max(r["count"] for r in tasks) * 400 < 200_000
+
+
 @pytest.mark.parametrize("width,percent", [(5, 80), (4, 85)])
 def test_groups_of_near_copies(docs, texts, none, width, percent):
     sets = []
