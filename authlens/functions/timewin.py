@@ -35,11 +35,11 @@ TREND_PERIODS = ("hour", "day", "week", "month")
 # calendar date for a week or a month.
 TREND_LABELS = {
     "hour": "yyyy-MM-dd HH:mm",
-    "day": "yyyy-MM-dd HH:'00'",
+    "day": "yyyy-MM-dd HH:00",
     "week": "yyyy-MM-dd",
     "month": "yyyy-MM-dd",
 }
-HOUR_LABEL = "yyyy-MM-dd HH:'00'"
+HOUR_LABEL = "yyyy-MM-dd HH:00"
 DATE_LABEL = "yyyy-MM-dd"
 
 

@@ -62,17 +62,14 @@ def test_trend_period_rule(morning):
         metrics.auth_trends(morning, NOW, "year")
 
 
-def test_listing_filters_and_lookup(spark):
-    rows = [{"id": i + 1, "event_id": f"e{i}", "event_type": "LOGIN" if i % 2 == 0 else "LOGOUT",
-             "status": "failure" if i % 3 == 0 else "success", "user_id": f"u{i}",
-             "username": f"name{i}", "application": "test-app",
-             "timestamp": NOW - timedelta(minutes=i), "created_at": NOW} for i in range(5)]
-    ev = frame(spark, AUTH_EVENTS, rows)
-    assert [r.id for r in listing.list_events(ev, page=1, limit=2).collect()] == [1, 2]
-    assert [r.id for r in listing.list_events(ev, status="failure").collect()] == [1, 4]
-    assert [r.id for r in listing.list_events(ev, event_type="LOGOUT").collect()] == [2, 4]
-    assert listing.lookup(ev, 3).collect()[0].event_id == "e2"
-    assert listing.lookup(ev, 99999).count() == 0
+def test_listing_a_morning(morning):
+    ids = lambda **how: [r.id - 100 for r in listing.list_events(morning, **how).collect()]
+    assert ids(limit=3) == [3, 9, 21] and ids(limit=3, page=3) == [400, 700, 1800]
+    assert ids(event_type="BADGE") == [700]
+    assert ids(user_id="kiosk", status="failure") == [3, 9, 48]
+    assert ids(start=NOW - timedelta(minutes=48), end=NOW - timedelta(minutes=21)) == [21, 30, 48]
+    assert listing.lookup(morning, 130).collect()[0].event_id == "vera@30"
+    assert listing.lookup(morning, 130_000).isEmpty()
 
 
 def test_single_and_bulk_posts(spark):
@@ -108,61 +105,44 @@ def test_non_atomic_bulk_keeps_valid_rows(spark):
         1: ["event_type_required"], 2: ["status_invalid"]}
 
 
-def test_session_requests_and_end(spark):
-    req = frame(spark, SESSION_POSTS, [
-        {"request_id": "r1", "received_at": NOW, "request_ip": "192.0.2.9", "user_id": "user-1",
-         "username": "u", "application": "test-app", "realm": "test-realm"},
-        {"request_id": "r2", "received_at": NOW, "request_ip": "192.0.2.9", "username": "u"}])
-    opened, rejected = ingest.open_sessions(req)
-    assert [r.request_id for r in opened.collect()] == ["r1"]
-    assert rejected.collect()[0].errors == ["user_id_required"]
-    s = opened.collect()[0]
-    assert (s.status, s.started_at, s.ended_at, s.client_ip) == ("active", s.last_activity,
-                                                                 None, "192.0.2.9")
-    sessions = frame(spark, AUTH_SESSIONS, [
-        {"id": 1, "session_id": "s1", "user_id": "user-1", "status": "active",
-         "started_at": NOW - timedelta(hours=1), "last_activity": NOW}])
-    ends = frame(spark, SESSION_ENDS, [
-        {"cmd_id": "c1", "cmd_ts": NOW, "session_row_id": 1},
-        {"cmd_id": "c2", "cmd_ts": NOW, "session_row_id": 99999}])
-    table, refused = lifecycle.end_sessions(sessions, ends)
-    row = table.collect()[0]
-    assert (row.status, row.ended_at) == ("ended", NOW.replace(tzinfo=None))
-    assert {r.cmd_id: r.reason for r in refused.collect()} == {"c2": "unknown_id"}
-
-
-def test_alert_requests_and_commands(spark):
-    req = frame(spark, ALERT_POSTS, [
-        {"request_id": "a1", "received_at": NOW, "alert_type": "BRUTE_FORCE",
-         "severity": "critical", "title": "Brute force", "description": "d",
-         "source": "auth-monitor"},
-        {"request_id": "a2", "received_at": NOW, "alert_type": "X", "severity": "high",
-         "title": "t"},
-        {"request_id": "a3", "received_at": NOW, "alert_type": "X", "severity": "info"},
-        {"request_id": "a4", "received_at": NOW, "alert_type": "X", "severity": "info",
-         "title": "x" * 256}])
-    opened, rejected = ingest.open_alerts(req)
-    assert [r.request_id for r in opened.collect()] == ["a1"]
-    assert {r.request_id: r.errors for r in rejected.collect()} == {
-        "a2": ["severity_invalid"], "a3": ["title_required"], "a4": ["title_too_long"]}
-    alerts = frame(spark, ALERTS, [
-        {"id": 1, "alert_id": "w", "alert_type": "X", "severity": "warning", "title": "t",
-         "status": "active", "triggered_at": NOW},
-        {"id": 2, "alert_id": "i", "alert_type": "X", "severity": "info", "title": "t",
-         "status": "active", "triggered_at": NOW}])
-    cmds = frame(spark, ALERT_ACTIONS, [
-        {"cmd_id": "k1", "cmd_ts": NOW, "alert_row_id": 1, "action": "acknowledge",
-         "actor": "admin"},
-        {"cmd_id": "k2", "cmd_ts": NOW, "alert_row_id": 2, "action": "resolve", "actor": "admin"},
-        {"cmd_id": "k3", "cmd_ts": NOW, "alert_row_id": 2, "action": "acknowledge"}])
-    table, refused = lifecycle.apply_alert_actions(alerts, cmds)
-    got = {r.id: (r.status, r.acknowledged_by, r.resolved_by) for r in table.collect()}
-    assert got == {1: ("acknowledged", "admin", None), 2: ("resolved", None, "admin")}
-    assert {r.cmd_id: r.reason for r in refused.collect()} == {"k3": "actor_required"}
-    summary = {r.severity: r["count"] for r in metrics.alert_severity_summary(alerts).collect()}
-    assert summary == {"warning": 1, "info": 1}
-    ranked = [r.id for r in listing.active_alerts(alerts).collect()]
-    assert ranked == [1, 2]
+def test_a_locker_room_opens_and_closes_sessions(spark):
+    """Sessions of made-up lockers: one request lacks its user; one locker is open."""
+    asked = [{"request_id": f"locker {n}", "received_at": NOW - timedelta(seconds=n), "request_ip": f"203.0.113.{n}",
+              "user_id": who, "metadata": "null"} for n, who in enumerate(["ines", None, "otto"])]
+    opened, refused = ingest.open_sessions(frame(spark, SESSION_POSTS, asked))
+    assert {r.user_id: (r.client_ip, r.status, r.metadata, r.ended_at) for r in opened.collect()} == {
+        "ines": ("203.0.113.0", "active", None, None), "otto": ("203.0.113.2", "active", None, None)}
+    assert [(r.request_id, r.errors) for r in refused.collect()] == [("locker 1", ["user_id_required"])]
+    lockers = frame(spark, AUTH_SESSIONS, [
+        {"id": n, "session_id": f"locker {n}", "status": state, "started_at": NOW - timedelta(days=n)}
+        for n, state in ((4, "active"), (5, "ended"))])
+    keys = frame(spark, SESSION_ENDS, [{"cmd_id": f"key {n}", "cmd_ts": NOW, "session_row_id": n} for n in (4, 5, 6)])
+    after, refused = lifecycle.end_sessions(lockers, keys)
+    assert {r.id: (r.status, r.ended_at is None) for r in after.collect()} == {4: ("ended", False), 5: ("ended", True)}
+    assert {r.cmd_id: r.reason for r in refused.collect()} == {"key 5": "not_active", "key 6": "unknown_id"}
+
+
+def test_alarms_of_a_greenhouse(spark):
+    """Alerts of a made-up greenhouse, raised by request and then worked off."""
+    asked = {"too dry": ("info", "Bed 7"), "too loud": ("deafening", "Pump"), "nameless": ("info", ""),
+             "wordy": ("critical", "drip " * 52)}
+    posts = [{"request_id": kind, "alert_type": kind, "severity": how, "title": title, "received_at": NOW}
+             for kind, (how, title) in asked.items()]
+    opened, refused = ingest.open_alerts(frame(spark, ALERT_POSTS, posts))
+    assert [(r.alert_type, r.status) for r in opened.collect()] == [("too dry", "active")]
+    assert {r.request_id: r.errors for r in refused.collect()} == {
+        "too loud": ["severity_invalid"], "nameless": ["title_required"], "wordy": ["title_too_long"]}
+    beds = frame(spark, ALERTS, [
+        {"id": bed, "alert_id": f"bed {bed}", "severity": how, "status": "active", "triggered_at": NOW - timedelta(hours=bed)}
+        for bed, how in ((11, "info"), (12, "critical"), (13, "info"))])
+    assert [r.id for r in listing.active_alerts(beds).collect()] == [12, 11, 13]
+    assert {r.severity: r["count"] for r in metrics.alert_severity_summary(beds).collect()} == {"info": 2, "critical": 1}
+    done = [("gate", 11, "resolve", "mo"), ("hose", 12, "acknowledge", "li"), ("rain", 13, "resolve", None)]
+    after, refused = lifecycle.apply_alert_actions(beds, frame(spark, ALERT_ACTIONS, [
+        {"cmd_id": c, "cmd_ts": NOW, "alert_row_id": bed, "action": what, "actor": who} for c, bed, what, who in done]))
+    assert {r.id: (r.status, r.acknowledged_by, r.resolved_by) for r in after.collect()} == {
+        11: ("resolved", None, "mo"), 12: ("acknowledged", "li", None), 13: ("active", None, None)}
+    assert [(r.cmd_id, r.reason) for r in refused.collect()] == [("rain", "actor_required")]
 
 
 def test_page_counts_for_sessions_and_alerts(spark):
