@@ -7,15 +7,16 @@ needs from the same folder, and returns one row per document.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.llm import (
     block_anchors, bpe_automaton, bwt_dedup, decision_lists, decontamination, factorisation, jaccard_join, line_dedup,
-    sharding, suffix_tree,
+    sharding, suffix_tree, token_alignment, token_files,
 )
-from authlens.llm.shared import importable
+from authlens.llm.shared import importable, shared_folder
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -105,3 +106,18 @@ def remove_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur twice."""
     out = bwt_dedup.remove_repeats(table(spark, base, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def store_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the token ids of all documents, each followed by id 2, to a new folder
+    of the shared folder, and returns where each document's ids lie in it."""
+    path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_tokens(table(spark, base, "documents"), path, vocabulary(), end_id=2)
+    return token_files.read_tokens(spark, path, ids=False, crc32=True)
+
+
+def align_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model line up."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return token_alignment.align_texts(table(spark, base, "documents"), vocabulary(), model)
