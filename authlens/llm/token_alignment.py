@@ -18,13 +18,11 @@ frequent pairs are weighed with a broadcast table of bounded size, all others by
 from __future__ import annotations
 
 import hashlib
-import json
-import os
 import pickle
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.llm.shared import written
-from authlens.llm.word_encoding import byte_level_encoder, cut_words, join_runs, slices
+from authlens.llm.word_encoding import byte_level_encoder, piece_encoder, slices
 
 STRETCH_BYTES = 1_000_000
 #: Pairs that make up at least this share of all links count as frequent.
@@ -137,41 +135,12 @@ class Aligner:
     """Both tokenizers, as their files' contents describe them."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        from authlens.llm.bpe_automaton import byte_letters
-        letters = byte_letters()
-        spec = json.loads(vocabulary)
-        names = dict(spec["model"]["vocab"]) | {t["content"]: t["id"] for t in spec.get("added_tokens") or ()}
-        self.bytes_a = [b""] * (max(names.values()) + 1)
-        for token, i in names.items():
-            self.bytes_a[i] = bytes(letters[x] for x in token) if all(x in letters for x in token) else token.encode()
-        self.encode_a = byte_level_encoder(vocabulary, special=False)
-        pieces = SentencePieceProcessor(model_proto=model)
-        self.bytes_b = [bytes([int(p[1:-1], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(pieces.id_to_piece, range(len(pieces))))]
-        # the model itself puts a space before what it encodes
-        self.encode_b = lambda words: pieces.encode([w[1:].decode("utf-8", "replace") for w in words], num_threads=1)
-        self.names = Names(len(self.bytes_a), len(self.bytes_b))
-
-    def tokens(self, texts: pa.Array, encode: Callable, labels: Sequence[bytes]) -> tuple[Tokens, np.ndarray, np.ndarray]:
-        """Tokens of a column of texts that begin with a space, in one row; where each
-        text's tokens begin; whether the tokens spell the text.  Ends count from the
-        start of the column."""
-        words, before = cut_words(texts)
-        coded = words.dictionary_encode()
-        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
-        lists = encode(distinct)
-        wrong = np.array([b"".join(map(labels.__getitem__, ids)) != w for w, ids in zip(distinct, lists)], bool)
-        ids, ends = join_runs(lists, codes)
-        sizes = np.fromiter(map(len, labels), np.int64, len(labels))
-        bad = np.concatenate([[0], np.cumsum(wrong[codes])])[before]
-        return Tokens(ids, np.cumsum(sizes[ids])), ends[before], np.diff(bad) == 0
+        self.a, self.b = byte_level_encoder(vocabulary, special=False), piece_encoder(model)
+        self.names = Names(len(self.a.labels), len(self.b.labels))
 
     def align_whole(self, texts: pa.Array) -> Iterator[dict]:
         """The results of texts that are encoded at once, a column at a time."""
-        a, first_a, right_a = self.tokens(texts, self.encode_a, self.bytes_a)
-        b, first_b, right_b = self.tokens(texts, self.encode_b, self.bytes_b)
+        (a, first_a, right_a), (b, first_b, right_b) = self.a.column(texts), self.b.column(texts)
         lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
         valid = right_a & right_b & (lengths > 1)  # the added space alone is an empty text
         if not valid.all():  # ends are comparable only where both spell the texts
@@ -180,6 +149,7 @@ class Aligner:
             for ok in valid:
                 yield next(found) if ok else NOTHING
             return
+        a, b = Tokens(a, np.cumsum(self.a.sizes[a])), Tokens(b, np.cumsum(self.b.sizes[b]))
         common = np.intersect1d(a.ends, b.ends, assume_unique=True)
         data, places = self.names.write(a, b, common)
         links = self.names.links(a, b, common)
@@ -193,10 +163,9 @@ class Aligner:
     def stretch(self, text_a: bytes, start_a: int, text_b: bytes, start_b: int) -> Fragment:
         """The fragment of a stretch that begins at byte ``start_a`` for A, ``start_b`` for B."""
         both, valid = [], True
-        for text, start, encode, labels in ((text_a, start_a, self.encode_a, self.bytes_a),
-                                            (text_b, start_b, self.encode_b, self.bytes_b)):
-            found, _, right = self.tokens(pa.array([text], pa.large_binary()), encode, labels)
-            both.append(Tokens(found.ids, found.ends + start))
+        for encoder, text, start in ((self.a, text_a, start_a), (self.b, text_b, start_b)):
+            ids, _, right = encoder.column(pa.array([text], pa.large_binary()))
+            both.append(Tokens(ids, np.cumsum(encoder.sizes[ids]) + start))
             valid &= bool(right[0])
         return Fragment.of(*both, self.names, valid)
 
@@ -214,16 +183,10 @@ def joined(fragments: Iterable[Fragment], names: Names) -> Fragment:
     return reduce(lambda one, after: one.join(after, names), fragments)
 
 
-_ready: dict[int, Aligner] = {}
-
-
+@lru_cache(4)
 def aligner(vocabulary: str, model: bytes) -> Aligner:
-    """Built once per worker."""
-    if (key := hash((vocabulary, model))) not in _ready:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark uses the cores
-        _ready.clear()
-        _ready[key] = Aligner(vocabulary, model)
-    return _ready[key]
+    """Made once per worker."""
+    return Aligner(vocabulary, model)
 
 
 CUT_A = re.compile(rb" (?=[!-~])")

@@ -23,7 +23,6 @@ any file system, however often a task had to be repeated:
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -34,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from authlens.llm.word_encoding import byte_level_encoder, encode_column, slices
+from authlens.llm.word_encoding import byte_level_encoder, slices
 
 SEGMENT_IDS = 2_000_000
 SAMPLE_EVERY = 256
@@ -106,8 +105,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark uses the cores
-        encode = byte_level_encoder(shared.value)
+        encoder = byte_level_encoder(shared.value)
         part = TaskContext.get().partitionId()
         number = before = waiting = 0
         keys: list[pa.Array] = []
@@ -129,7 +127,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id
 
         for batch in batches:
             for first, texts in slices(batch.column("text")):
-                found, bounds = encode_column(texts, encode)
+                found, bounds, _ = encoder.column(texts)
                 if end_id is not None:
                     found = np.insert(found, bounds[1:], end_id)
                     bounds = bounds + np.arange(len(bounds))
