@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,10 +79,11 @@ def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """A tokenizer: the bytes of each token, and what encodes a list of strings."""
+    """A tokenizer: the bytes of each token, what encodes a list of strings, and whether
+    its tokens spell every text, so that this needn't be compared."""
 
-    def __init__(self, labels: list[bytes], encode: Callable[[list[str]], list[list[int]]]):
-        self.labels, self.encode = labels, encode
+    def __init__(self, labels: list[bytes], encode: Callable[[list[str]], list[list[int]]], exact: bool = False):
+        self.labels, self.encode, self.exact = labels, encode, exact
         self.sizes = np.fromiter(map(len, labels), np.int64, len(labels))
         self.forget()
 
@@ -119,17 +121,19 @@ class Encoder:
         bounds = np.append(starts[first], offsets[-1])
         found = self.encode([data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])])
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.int64, int(counts.sum()))
+        ids = np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum()))
         ends = np.cumsum(self.sizes[ids])
         if np.array_equal(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])], bounds - bounds[0]):
             return ids, np.searchsorted(ends, offsets - offsets[0], "right")
         # some string isn't spelled by its tokens: words can't be told apart by their lengths
         found = self.encode([data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets, offsets[1:])])
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for x in found for i in x), np.int64, int(counts.sum())), np.concatenate([[0], np.cumsum(counts)])
+        return np.fromiter(chain.from_iterable(found), np.int64, int(counts.sum())), np.concatenate([[0], np.cumsum(counts)])
 
     def misspelled(self, words: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Which words differ from what their tokens spell."""
+        if self.exact:
+            return np.zeros(len(words), bool)
         spell = lambda a, b: b"".join(map(self.labels.__getitem__, ids[a:b].tolist()))
         offsets, data = buffers(words)
         if spell(0, len(ids)) == data[offsets[0]:offsets[-1]].tobytes() and np.array_equal(
@@ -174,7 +178,8 @@ def byte_level_encoder(vocabulary: str, special: bool = True) -> Encoder:
         for first in range(0, len(strings), 200):  # bounds what the library keeps of the strings
             found += [x.ids for x in tokenizer.encode_batch_fast(strings[first:first + 200], add_special_tokens=False)]
         return found
-    return Encoder(labels, encode)
+    whole = spec.get("normalizer") is None and set(letters) <= set(tokens)
+    return Encoder(labels, encode, exact=whole)
 
 
 @lru_cache(4)
