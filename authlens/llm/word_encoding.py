@@ -22,11 +22,11 @@ import pyarrow.compute as pc
 
 from authlens.llm.bpe_automaton import byte_letters
 
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_500_000
 #: Words are handed over in strings of about this many bytes.
 CHUNK_BYTES = 4096
 #: Known words are dropped when they take more than this.
-KEPT_BYTES = 16_000_000
+KEPT_BYTES = 8_000_000
 SPACE = 0x20
 #: First bytes of characters that surely aren't white space.
 VISIBLE = np.zeros(256, bool)
