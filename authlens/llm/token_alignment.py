@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.llm.shared import written
-from authlens.llm.word_encoding import byte_level_encoder, piece_encoder, slices
+from authlens.llm.word_encoding import byte_level_encoder, cut_words, piece_encoder, slices
 
 STRETCH_BYTES = 1_000_000
 #: Pairs that make up at least this share of all links count as frequent.
@@ -140,7 +140,8 @@ class Aligner:
 
     def align_whole(self, texts: pa.Array) -> Iterator[dict]:
         """The results of texts that are encoded at once, a column at a time."""
-        (a, first_a, right_a), (b, first_b, right_b) = self.a.column(texts), self.b.column(texts)
+        words = cut_words(texts)
+        (a, first_a, right_a), (b, first_b, right_b) = self.a.texts(*words), self.b.texts(*words)
         lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
         valid = right_a & right_b & (lengths > 1)  # the added space alone is an empty text
         if not valid.all():  # ends are comparable only where both spell the texts
@@ -164,7 +165,7 @@ class Aligner:
         """The fragment of a stretch that begins at byte ``start_a`` for A, ``start_b`` for B."""
         both, valid = [], True
         for encoder, text, start in ((self.a, text_a, start_a), (self.b, text_b, start_b)):
-            ids, _, right = encoder.column(pa.array([text], pa.large_binary()))
+            ids, _, right = encoder.texts(*cut_words(pa.array([text], pa.large_binary())))
             both.append(Tokens(ids, np.cumsum(encoder.sizes[ids]) + start))
             valid &= bool(right[0])
         return Fragment.of(*both, self.names, valid)
@@ -277,10 +278,17 @@ def _align(docs: DataFrame, shared: Broadcast, groups: bool, stretch: int) -> Da
     return short.unionByName(parts.mapInArrow(finish, columns))
 
 
+def few(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, as each row holds many links."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def _count_pairs(aligned: DataFrame, n_b: int) -> DataFrame:
     """How often each ``pair`` is linked, and whether no other pair of its B id is more frequent."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few(batches):
             pairs, times = np.unique(batch.column("links").flatten().to_numpy(zero_copy_only=False), return_counts=True)
             yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int64()), "times": pa.array(times, pa.int64())})
 
@@ -328,7 +336,7 @@ def align_texts(docs: DataFrame, vocabulary: str, model: bytes, key: str = "doc_
         return batch.column("links").flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few(batches):
             links, ends = flat(batch)
             at, known = look_up(links)
             out = {c: batch.column(c) for c in batch.schema.names if c != "links"}
@@ -340,7 +348,7 @@ def align_texts(docs: DataFrame, vocabulary: str, model: bytes, key: str = "doc_
             yield pa.RecordBatch.from_pydict(out)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few(batches):
             links, ends = flat(batch)
             rare = ~look_up(links)[1]
             texts = np.repeat(batch.column("text_no").to_numpy(), np.diff(ends))

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from authlens.llm.word_encoding import byte_level_encoder, slices
+from authlens.llm.word_encoding import byte_level_encoder, cut_words, slices
 
 SEGMENT_IDS = 2_000_000
 SAMPLE_EVERY = 256
@@ -127,7 +127,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id
 
         for batch in batches:
             for first, texts in slices(batch.column("text")):
-                found, bounds, _ = encoder.column(texts)
+                found, bounds, _ = encoder.texts(*cut_words(texts))
                 if end_id is not None:
                     found = np.insert(found, bounds[1:], end_id)
                     bounds = bounds + np.arange(len(bounds))

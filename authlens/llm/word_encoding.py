@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 
 from authlens.llm.bpe_automaton import byte_letters
 
-PIECE_BYTES = 1_500_000
+PIECE_BYTES = 2_500_000
 #: Words are handed over in strings of about this many bytes.
 CHUNK_BYTES = 4096
 #: Known words are dropped when they take more than this.
@@ -54,8 +54,9 @@ def slices(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, pa.A
         first = last
 
 
-def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of a ``large_binary`` column, and per text the number of words before it."""
+def cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of a ``large_binary`` column, and per text the number of words before it
+    (and after the last one)."""
     offsets, data = buffers(texts)
     data = data[offsets[0]:offsets[-1]]
     cuts = np.zeros(len(data) + 1, bool)
@@ -68,7 +69,7 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts = np.flatnonzero(cuts)
     ends = np.append(starts, len(data))
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-    return words, np.searchsorted(starts, bounds)
+    return words.dictionary_encode(), np.searchsorted(starts, bounds)
 
 
 def gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -141,12 +142,10 @@ class Encoder:
             return np.zeros(len(words), bool)
         return np.array([spell(*b) != w for b, w in zip(zip(bounds, bounds[1:]), words.to_pylist())], bool)
 
-    def column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts of a ``large_binary`` column, where each text's ids begin
-        (and the last ones end), and whether each text's tokens spell it."""
-        words, before = cut_words(texts)
-        coded = words.dictionary_encode()
-        codes = self.look_up(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
+    def texts(self, words: pa.DictionaryArray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts that :func:`cut_words` cut, where each text's ids begin (and
+        the last ones end), and whether each text's tokens spell it."""
+        codes = self.look_up(words.dictionary)[words.indices.to_numpy(zero_copy_only=False)]
         sizes = np.diff(self.bounds)[codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         bad = np.concatenate([[0], np.cumsum(self.wrong[codes])])[before]
