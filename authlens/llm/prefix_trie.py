@@ -122,10 +122,10 @@ def build_trie(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role:
     one are left out.  An empty table has no nodes.
     """
     content = [F.coalesce(turns[c], F.lit("")) for c in (role, text)]
-    rows = turns.select(
+    rows = written(turns.select(
         turns[key].cast("long").alias("conv"), turns[turn].alias("turn"), F.xxhash64(*content).alias("c"),
         F.xxhash64(*content[::-1], F.lit(1)).alias("d"), F.octet_length(content[1]).cast("long").alias("bytes"),
-        (turns[role].isNotNull() | turns[text].isNotNull()).alias("real")).where("conv IS NOT NULL")
+        (turns[role].isNotNull() | turns[text].isNotNull()).alias("real")).where("conv IS NOT NULL"))
     blocks = written(_blocks(rows.where("real"), block))
     convs = rows.groupBy("conv").agg(F.max("real").alias("any"))
     root = convs.agg(F.lit(0).cast("long").alias("depth"), *[F.lit(0).cast("long").alias(k) for k in KEY],
