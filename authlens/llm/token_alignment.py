@@ -35,6 +35,7 @@ from authlens.llm.shared import written
 from authlens.llm.word_encoding import byte_level_encoder, cut_words, piece_encoder, slices
 
 STRETCH_BYTES = 1_000_000
+WHOLE_BYTES = 1_000_000
 #: Pairs that make up at least this share of all links count as frequent.
 FREQUENT = 2**-20
 FAN_IN = 8
@@ -62,6 +63,7 @@ class Names:
 
     def __init__(self, n_a: int, n_b: int):
         self.n_a, self.n_b = n_a, n_b
+        self.pair = "<u4" if n_a * n_b <= 2**32 else "<u8"  # holds a pair of ids
         self.table = pa.array([f"{i}{sign}".encode() for n, signs in ((n_a, ",|"), (n_b, ",;"))
                                for sign in signs for i in range(n)], pa.binary())
 
@@ -207,11 +209,10 @@ def stretches(text: bytes, size: int) -> Iterator[dict]:
         at_a, at_b = end_a, end_b
 
 
-def _results(keys: list[pa.Array], found: list[dict], groups: bool) -> pa.RecordBatch:
-    ends = np.cumsum([0, *(len(r["links"]) for r in found)])
+def _results(keys: list[pa.Array], found: list[dict], pair: str, groups: bool) -> pa.RecordBatch:
     out = dict(zip(("text_no", "key"), keys)) | {
         "n_a": pa.array([r["n_a"] for r in found], pa.int64()), "n_b": pa.array([r["n_b"] for r in found], pa.int64()),
-        "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([r["links"] for r in found]))),
+        "links": pa.array([r["links"].astype(pair).tobytes() for r in found], pa.binary()),
         "groups_sha256": pa.array([r["groups_sha256"] for r in found], pa.string())}
     if groups:
         out["groups"] = pa.array([r["groups"] for r in found], pa.string())
@@ -223,15 +224,15 @@ def _align(docs: DataFrame, shared: Broadcast, groups: bool, stretch: int) -> Da
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     number = F.monotonically_increasing_id()
     kind = docs.schema["key"].dataType.simpleString()
-    columns = f"text_no long, key {kind}, n_a long, n_b long, links array<bigint>, groups_sha256 string" + (
+    columns = f"text_no long, key {kind}, n_a long, n_b long, links binary, groups_sha256 string" + (
         ", groups string" if groups else "")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(*shared.value)
         for batch in batches:
-            for first, texts in slices(batch.column("text")):
+            for first, texts in slices(batch.column("text"), WHOLE_BYTES):
                 keys = [batch.column(c).slice(first, len(texts)) for c in ("text_no", "key")]
-                yield _results(keys, list(tool.align_whole(texts)), groups)
+                yield _results(keys, list(tool.align_whole(texts)), tool.names.pair, groups)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,7 +262,7 @@ def _align(docs: DataFrame, shared: Broadcast, groups: bool, stretch: int) -> Da
             for i, data in enumerate(batch.column("fragment")):
                 f = pickle.loads(data.as_py())
                 found = result(f.n_a, f.n_b, f.links, names.group(*f.left) + f.closed) if f.valid else NOTHING
-                yield _results([batch.column(c).slice(i, 1) for c in ("text_no", "key")], [found], groups)
+                yield _results([batch.column(c).slice(i, 1) for c in ("text_no", "key")], [found], names.pair, groups)
 
     # even numbers for short texts, odd ones for long texts
     spaced = docs.select((2 * number).alias("text_no"), "key", F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("text"), size.alias("size"))
@@ -278,18 +279,21 @@ def _align(docs: DataFrame, shared: Broadcast, groups: bool, stretch: int) -> Da
     return short.unionByName(parts.mapInArrow(finish, columns))
 
 
-def few(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, as each row holds many links."""
+def linked(batches: Iterator[pa.RecordBatch], pair: str, rows: int = 1000) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Few rows at a time, all their links, and where each row's links begin."""
     for batch in batches:
         for first in range(0, len(batch), rows):
-            yield batch.slice(first, rows)
+            part = batch.slice(first, rows)
+            links = part.column("links").to_pylist()
+            ends = np.cumsum([0, *map(len, links)]) // np.dtype(pair).itemsize
+            yield part, np.frombuffer(b"".join(links), pair).astype(np.int64), ends
 
 
-def _count_pairs(aligned: DataFrame, n_b: int) -> DataFrame:
+def _count_pairs(aligned: DataFrame, n_b: int, pair: str) -> DataFrame:
     """How often each ``pair`` is linked, and whether no other pair of its B id is more frequent."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few(batches):
-            pairs, times = np.unique(batch.column("links").flatten().to_numpy(zero_copy_only=False), return_counts=True)
+        for _, links, _ in linked(batches, pair):
+            pairs, times = np.unique(links, return_counts=True)
             yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int64()), "times": pa.array(times, pa.int64())})
 
     counts = written(aligned.select("links").mapInArrow(count, "pair long, times long")
@@ -316,11 +320,11 @@ def align_texts(docs: DataFrame, vocabulary: str, model: bytes, key: str = "doc_
     Pairs that make up the share ``frequent`` of all links are broadcast, so at most
     ``1 / frequent`` of them; links of other pairs are joined with their counts.
     """
-    from sentencepiece import SentencePieceProcessor
-    spark = docs.sparkSession
+    spark, names = docs.sparkSession, aligner(vocabulary, model).names
+    pair = names.pair
     shared = spark.sparkContext.broadcast((vocabulary, model))
     aligned = written(_align(docs.select(docs[key].alias("key"), docs[text].alias("text")), shared, groups, stretch))
-    counts = written(_count_pairs(aligned, SentencePieceProcessor(model_proto=model).vocab_size()))
+    counts = written(_count_pairs(aligned, names.n_b, pair))
     total = counts.agg(F.sum("times")).first()[0] or 0
     top = counts.where(F.col("times") >= total * frequent).orderBy("pair").toArrow()
     table = spark.sparkContext.broadcast([top[c].to_numpy() for c in ("pair", "times", "best")])
@@ -331,13 +335,8 @@ def align_texts(docs: DataFrame, vocabulary: str, model: bytes, key: str = "doc_
         at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
         return at, pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
 
-    def flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        sizes = pc.list_value_length(batch.column("links")).to_numpy(zero_copy_only=False)
-        return batch.column("links").flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
-
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few(batches):
-            links, ends = flat(batch)
+        for batch, links, ends in linked(batches, pair):
             at, known = look_up(links)
             out = {c: batch.column(c) for c in batch.schema.names if c != "links"}
             out["n_links"] = pa.array(np.diff(ends), pa.int64())
@@ -348,8 +347,7 @@ def align_texts(docs: DataFrame, vocabulary: str, model: bytes, key: str = "doc_
             yield pa.RecordBatch.from_pydict(out)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few(batches):
-            links, ends = flat(batch)
+        for batch, links, ends in linked(batches, pair):
             rare = ~look_up(links)[1]
             texts = np.repeat(batch.column("text_no").to_numpy(), np.diff(ends))
             yield pa.RecordBatch.from_pydict({"text_no": pa.array(texts[rare]), "pair": pa.array(links[rare], pa.int64())})
