@@ -9,11 +9,10 @@ command that took effect left its target in a state it cannot act on again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from authlens.operators import lifecycle
 from authlens.sources import read_table
-from authlens.sources.store import TableStore, in_span
+from authlens.sources.store import Job, TableStore, not_yet_in
 
 
 def end_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,42 +51,27 @@ def run_commands(spark: SparkSession, store: TableStore, operation: str,
                  commands: DataFrame) -> dict:
     """Apply ``commands`` to the current version of the table in ``store``.
 
-    The new table is written as the next version (never over the version being
-    read).  Every command processed is recorded: refused ones with their reason
-    in ``<operation>_refused``, the others in ``<operation>_applied``, each with
-    the version it leads to and before that version is written.  A record counts
-    once its version is committed (:func:`recorded`), so after a stop at any
-    point a rerun gives the table and the records of a clean run.  Commands
-    already recorded are skipped.
+    The table's next version and the records of the commands become visible
+    together, so a job that stops at any point has done nothing, whatever other
+    jobs do before it runs again.  Commands already recorded are skipped.
     """
+    with store.job() as job:
+        return {"version": job.replace(_OPERATORS[operation][0], after_commands(store, job, operation, commands))}
+
+
+def after_commands(store: TableStore, job: Job, operation: str, commands: DataFrame) -> DataFrame:
+    """The table after the commands that have no record yet; ``job`` records them:
+    refused ones with their reason in ``<operation>_refused``, the others in
+    ``<operation>_applied``."""
     table_name, operator = _OPERATORS[operation]
     for outcome in ("refused", "applied"):
-        done = recorded(store, operation, outcome)
-        if done is not None:
-            commands = commands.join(in_span(done, commands, "cmd_ts").select("cmd_id"), "cmd_id", "left_anti")
+        commands = not_yet_in(store, f"{operation}_{outcome}", commands, ["cmd_id"], "cmd_ts")
     commands = commands.checkpoint()
     table, refused = operator(store.read(table_name), commands)
     refused = refused.checkpoint()
-    version = store.next_version(table_name)
-    for outcome in ("refused", "applied"):  # a stopped run may have recorded for this version
-        if store.exists(f"{operation}_{outcome}"):
-            last = store.read(f"{operation}_{outcome}").agg(F.max("table_version")).first()[0]
-            version = max(version, (last or 0) + 1)
-    leads_to = F.lit(version).alias("table_version")
-    store.append(f"{operation}_refused", refused.select("*", leads_to))
-    store.append(f"{operation}_applied",
-                 commands.join(refused.select("cmd_id"), "cmd_id", "left_anti").select("*", leads_to))
-    return {"version": store.replace(table_name, table, version=version)}
-
-
-def recorded(store: TableStore, operation: str, outcome: str) -> DataFrame | None:
-    """Commands recorded as 'refused' or 'applied' whose table version was
-    committed; None before the first run."""
-    name = f"{operation}_{outcome}"
-    if not store.exists(name):
-        return None
-    versions = store.versions(_OPERATORS[operation][0])
-    return store.read(name).where(F.col("table_version").isin(versions)).drop("table_version")
+    job.add(f"{operation}_refused", refused)
+    job.add(f"{operation}_applied", commands.join(refused.select("cmd_id"), "cmd_id", "left_anti"))
+    return table
 
 
 _ALERT_COLS = """a.id, a.alert_id, a.alert_type, a.severity, a.title, a.description, a.source"""

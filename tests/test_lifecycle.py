@@ -11,6 +11,7 @@ from authlens.operators import lifecycle
 from authlens.plans import lifecycle as plans
 from authlens.schemas import ALERTS
 from authlens.sources import read_table
+from authlens.sources.store import TableStore
 from tests.compare import assert_same, sorted_rows
 
 PLANS = {"end_sessions": plans.end_sessions, "acknowledge_alerts": plans.acknowledge_alerts,
@@ -105,7 +106,6 @@ def test_mixed_log_on_one_alert(spark):
 
 
 def test_jobs_are_idempotent(spark, sf_dir, scratch_dir):
-    from authlens.sources.store import TableStore
     store = TableStore(spark, scratch_dir + "/store")
     store.replace("alerts", read_table(spark, sf_dir, "alerts"))
     store.replace("auth_sessions", read_table(spark, sf_dir, "auth_sessions"))
@@ -128,30 +128,31 @@ def test_jobs_are_idempotent(spark, sf_dir, scratch_dir):
     assert refused.select("cmd_id").distinct().count() == refused.count()
 
 
-@pytest.mark.parametrize("stop_before", ["end_sessions_refused", "end_sessions_applied", "auth_sessions"])
-def test_a_rerun_after_a_stop_records_what_a_clean_run_does(spark, sf_dir, scratch_dir, stop_before):
-    from authlens.sources.store import TableStore
+class Stopping(TableStore):
+    """Fails just before it writes one of the tables."""
 
-    class Stopping(TableStore):
-        """Fails just before it writes one of the tables."""
+    stop_before = ""
 
-        def replace(self, name, df, *more, **named):
-            if name == stop_before:
-                raise RuntimeError("stopped")
-            return super().replace(name, df, *more, **named)
+    def write(self, name, *more, **named):
+        if name == self.stop_before:
+            raise RuntimeError("stopped")
+        super().write(name, *more, **named)
 
-    ends = read_table(spark, sf_dir, "session_ends")
+
+@pytest.mark.parametrize("stop_before", ["acknowledge_alerts_refused", "acknowledge_alerts_applied", "alerts"])
+def test_a_stopped_job_loses_nothing_when_another_one_comes_between(spark, sf_dir, scratch_dir, stop_before):
+    actions = read_table(spark, sf_dir, "alert_actions")
     found = []
     for folder in ("clean", "stopped"):
-        root = f"{scratch_dir}/{folder}"
-        store = TableStore(spark, root)
-        store.replace("auth_sessions", read_table(spark, sf_dir, "auth_sessions"))
+        store = Stopping(spark, f"{scratch_dir}/{folder}")
+        store.replace("alerts", read_table(spark, sf_dir, "alerts"))
         if folder == "stopped":
+            store.stop_before = stop_before
             with pytest.raises(RuntimeError):
-                plans.run_commands(spark, Stopping(spark, root), "end_sessions", ends)
-        plans.run_commands(spark, store, "end_sessions", ends)
-        found.append([sorted_rows(store.read("auth_sessions"))] + [
-            sorted_rows(plans.recorded(store, "end_sessions", o)) for o in ("refused", "applied")])
+                plans.run_commands(spark, store, "acknowledge_alerts", actions)
+            store.stop_before = ""
+        plans.run_commands(spark, store, "resolve_alerts", actions.where("alert_row_id % 2 = 0"))
+        plans.run_commands(spark, store, "acknowledge_alerts", actions)
+        found.append([sorted_rows(store.read(t)) for t in ("alerts", "acknowledge_alerts_refused", "acknowledge_alerts_applied")])
     assert found[0] == found[1]
-    assert found[0][1] and found[0][2]
-
+    assert all(found[0])
