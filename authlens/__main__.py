@@ -8,6 +8,7 @@
     python -m authlens requests sessions --requests /incoming/session_posts --store /warehouse
     python -m authlens commands apply_alert_actions --commands /incoming/alert_actions \\
         --store /warehouse
+    python -m authlens refresh --posted /incoming --store /warehouse --as-of 2025-03-31T00:00:00Z
     python -m authlens rollup --store /warehouse --as-of 2025-03-31T00:00:00Z
     python -m authlens retention --store /warehouse --as-of 2025-03-31T00:00:00Z
     python -m authlens sync --store /warehouse --since 2025-03-30T00:00:00Z
@@ -75,7 +76,11 @@ def main(argv: list[str] | None = None) -> int:
                                            "resolve_alerts", "apply_alert_actions"])
     cmd.add_argument("--commands", required=True)
     cmd.add_argument("--store", required=True)
-    for name in ("rollup", "retention"):
+    fresh = sub.add_parser("refresh", help="take in all posts and commands at once and show the dashboard's headline")
+    fresh.add_argument("--posted", required=True, help="folder of the posted requests and commands")
+    fresh.add_argument("--store", required=True)
+    fresh.add_argument("--as-of", required=True)
+    for name in ("rollup", "retention", "expire-idle", "raise-alerts"):
         job = sub.add_parser(name)
         job.add_argument("--store", required=True)
         job.add_argument("--as-of", required=True)
@@ -128,6 +133,16 @@ def main(argv: list[str] | None = None) -> int:
         schema = SESSION_ENDS if args.operation == "end_sessions" else ALERT_ACTIONS
         print(run_commands(spark, store, args.operation,
                            spark.read.schema(schema).parquet(args.commands)))
+    elif args.command == "refresh":
+        from authlens.plans.refresh import Incoming, run_refresh, stored_overview
+        run_refresh(store, Incoming.read(spark, args.posted))
+        stored_overview(store, instant(args.as_of)).show(truncate=False)
+    elif args.command == "expire-idle":
+        from authlens.plans.upkeep import run_expire_idle_sessions
+        print({"version": run_expire_idle_sessions(store, instant(args.as_of))})
+    elif args.command == "raise-alerts":
+        from authlens.plans.upkeep import run_raise_security_alerts
+        run_raise_security_alerts(store, instant(args.as_of)).show(truncate=False)
     elif args.command == "rollup":
         from authlens.plans.maintenance import run_rollup
         print(run_rollup(spark, store.read("auth_events"), store, instant(args.as_of)))

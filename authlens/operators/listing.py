@@ -139,6 +139,28 @@ def list_alerts(alerts: DataFrame, status=None, severity=None, alert_type=None,
     return _page(df, alert_order(), page, limit)
 
 
+def list_sessions_after(sessions: DataFrame, cursor_ts: datetime, cursor_id: int, limit: int = 20,
+                        status=None, user_id=None, start=None, end=None) -> DataFrame:
+    """The page after cursor (started_at, id), most recently started first."""
+    check_limit(limit, 1, MAX_PAGE_SIZE)
+    c_ts = ts(cursor_ts)
+    after = (F.col("started_at") < c_ts) | ((F.col("started_at") == c_ts) & (F.col("id") < cursor_id))
+    matching = _range(_equal_filters(sessions, status=status, user_id=user_id), "started_at", start, end)
+    return matching.where(F.col("started_at") <= c_ts).where(after).orderBy(*session_order()).limit(limit)
+
+
+def list_alerts_after(alerts: DataFrame, cursor_severity: str, cursor_ts: datetime, cursor_id: int,
+                      limit: int = 20, status=None, severity=None, alert_type=None) -> DataFrame:
+    """The page after cursor (severity, triggered_at, id), most severe first; alerts of
+    a later rank follow whatever their time."""
+    check_limit(limit, 1, MAX_PAGE_SIZE)
+    rank, c_ts = severity_rank(), ts(cursor_ts)
+    c_rank = F.lit({"critical": 1, "warning": 2}.get(cursor_severity, 3))
+    earlier = (F.col("triggered_at") < c_ts) | ((F.col("triggered_at") == c_ts) & (F.col("id") < cursor_id))
+    return (_equal_filters(alerts, status=status, severity=severity, alert_type=alert_type)
+            .where((rank > c_rank) | ((rank == c_rank) & earlier)).orderBy(*alert_order()).limit(limit))
+
+
 def lookup(df: DataFrame, row_id) -> DataFrame:
     """The row with ``id = row_id`` (none when absent).
 

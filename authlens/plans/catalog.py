@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from authlens.plans import dashboard, ingest, lifecycle, listings, maintenance, reports, streams
+from authlens.plans import (
+    dashboard, exports, ingest, lifecycle, listings, maintenance, refresh, reports, streams, upkeep,
+)
 
 PLANS = {
     # dashboard
@@ -40,6 +42,8 @@ PLANS = {
     "list_events_after": listings.list_events_after,
     "list_sessions_page": listings.list_sessions_page,
     "page_info_sessions": listings.page_info_sessions,
+    "list_sessions_after": listings.list_sessions_after,
+    "list_alerts_after": listings.list_alerts_after,
     "list_alerts_page": listings.list_alerts_page,
     "page_info_alerts": listings.page_info_alerts,
     "active_sessions": listings.active_sessions,
@@ -63,6 +67,16 @@ PLANS = {
     "upsert_rollup": maintenance.upsert_rollup,
     "apply_retention": maintenance.apply_retention,
     "incremental_sync": maintenance.incremental_sync,
+    # jobs on top of the tables, which stay as they are
+    "refresh_dashboard": refresh.refresh_dashboard,
+    "store_tables_by_day": upkeep.store_tables_by_day,
+    "expire_idle_sessions": upkeep.expire_idle_sessions,
+    "remove_repeated_events": upkeep.remove_repeated_events,
+    "raise_security_alerts": upkeep.raise_security_alerts,
+    "export_events_range": exports.export_events_range,
+    # replays and reports
+    "account_lockouts": upkeep.account_lockouts,
+    "api_endpoint_report": upkeep.api_endpoint_report,
     # streams run to the end of the available input
     "stream_ingest_events": streams.stream_ingest_events,
     "stream_auth_trends": streams.stream_auth_trends,

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from authlens.functions.timewin import default_range, in_range
 from authlens.plans import TABLES_AS_OF
 from authlens.plans.listings import export_rows
 from authlens.schemas import TABLES, TIME_COLUMN
+from authlens.session import run_folder
 from authlens.sources import read_table
 from authlens.sources.exports import ISO_TIMESTAMP, write_csv, write_json
 from authlens.sources.layout import with_day
 
+# Start of the month that the range export covers by default.
+RANGE_START = datetime(2025, 3, 1, tzinfo=TABLES_AS_OF.tzinfo)
 EXPORT_TABLES = {"events": "auth_events", "sessions": "auth_sessions", "alerts": "alerts"}
 
 
@@ -53,3 +57,26 @@ def export_range(spark: SparkSession, base_dir: str, export_dir: str, kind: str,
         (writer.option("header", "true").option("quote", '"').option("escape", '"')
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(target))
     return target
+
+
+def read_range(spark: SparkSession, folder: str, kind: str, fmt: str) -> DataFrame:
+    """The rows of a folder that :func:`export_range` wrote, with their UTC date as ``event_date``."""
+    table = EXPORT_TABLES[kind]
+    day = f"{TIME_COLUMN[table]}_day"
+    reader = spark.read.schema(StructType([*TABLES[table].fields]).add(day, "date")).option("timestampFormat", ISO_TIMESTAMP)
+    rows = reader.json(folder) if fmt == "json" else reader.options(header=True, quote='"', escape='"', multiLine=True).csv(folder)
+    return rows.withColumnRenamed(day, "event_date")
+
+
+def export_events_range(spark: SparkSession, base_dir: str, start=RANGE_START, end=TABLES_AS_OF,
+                        fmt: str = "json") -> DataFrame:
+    """Exports every event of a time range to files by date, in a new folder, and
+    returns what the files hold."""
+    folder = run_folder(spark, "export_events_range")
+    return read_range(spark, export_range(spark, base_dir, folder, "events", fmt, start, end), "events", fmt)
+
+
+EXPORT_EVENTS_RANGE_SQL = """
+SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM auth_events WHERE "timestamp" BETWEEN {start} AND {end}
+"""

@@ -123,6 +123,35 @@ FROM alerts WHERE status = {status}
 """
 
 
+def list_sessions_after(spark: SparkSession, base_dir: str, cursor_ts=CURSOR_TS, cursor_id: int = CURSOR_ID,
+                        limit: int = 100, status=None, user_id=None, start=None, end=None) -> DataFrame:
+    """The page of sessions after a (started_at, id) cursor."""
+    return _stored(listing.list_sessions_after(read_table(spark, base_dir, "auth_sessions"), cursor_ts, cursor_id, limit,
+                                               status, user_id, start, end), "auth_sessions")
+
+
+LIST_SESSIONS_AFTER_SQL = """
+SELECT * FROM auth_sessions
+WHERE started_at < {cursor_ts} OR (started_at = {cursor_ts} AND id < {cursor_id})
+ORDER BY started_at DESC, id DESC LIMIT {limit}
+"""
+
+
+def list_alerts_after(spark: SparkSession, base_dir: str, cursor_severity: str = "warning", cursor_ts=CURSOR_TS,
+                      cursor_id: int = CURSOR_ID, limit: int = 100, status=None, severity=None,
+                      alert_type=None) -> DataFrame:
+    """The page of alerts after a (severity, triggered_at, id) cursor."""
+    return _stored(listing.list_alerts_after(read_table(spark, base_dir, "alerts"), cursor_severity, cursor_ts, cursor_id,
+                                             limit, status, severity, alert_type), "alerts")
+
+
+LIST_ALERTS_AFTER_SQL = """
+SELECT * FROM alerts WHERE """ + SEVERITY_RANK_SQL + """ > 2 OR (severity = 'warning'
+  AND (triggered_at < {cursor_ts} OR (triggered_at = {cursor_ts} AND id < {cursor_id})))
+ORDER BY """ + SEVERITY_RANK_SQL + """, triggered_at DESC, id DESC LIMIT {limit}
+"""
+
+
 def _lookup_smallest(spark, base_dir, name):
     table = read_table(spark, base_dir, name)
     return _stored(listing.lookup(table, listing.smallest_id(table)), name)
@@ -245,6 +274,10 @@ def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
         "page_info_alerts": render(PAGE_INFO_ALERTS_SQL, status="active", limit=100, page=1),
         "list_events_after": render(LIST_EVENTS_AFTER_SQL, cursor_ts=CURSOR_TS,
                                     cursor_id=CURSOR_ID, limit=100),
+        "list_sessions_after": render(LIST_SESSIONS_AFTER_SQL, cursor_ts=CURSOR_TS,
+                                      cursor_id=CURSOR_ID, limit=100),
+        "list_alerts_after": render(LIST_ALERTS_AFTER_SQL, cursor_ts=CURSOR_TS,
+                                    cursor_id=CURSOR_ID, limit=100),
         "list_sessions_page": render(LIST_SESSIONS_PAGE_SQL, status="ended", limit=50, offset=0),
         "list_alerts_page": render(LIST_ALERTS_PAGE_SQL, status="active", limit=100, offset=0),
         "active_sessions": ACTIVE_SESSIONS_SQL,
@@ -261,7 +294,8 @@ def oracle_statements(as_of: datetime = TABLES_AS_OF) -> dict[str, str]:
         sql = EXPORT_ROWS_SQL.format(table=table, time_col=TIME_COLUMN[table],
                                      start="{start}", end="{end}", limit=1000)
         out[f"export_{name}_json"] = out[f"export_{name}_csv"] = render(sql, start=lo, end=hi)
-    source = {"list_events_page": "auth_events", "list_events_after": "auth_events",
+    source = {"list_sessions_after": "auth_sessions", "list_alerts_after": "alerts",
+              "list_events_page": "auth_events", "list_events_after": "auth_events",
               "list_sessions_page": "auth_sessions", "list_alerts_page": "alerts",
               "active_sessions": "auth_sessions", "active_alerts": "alerts",
               "dashboard_top_alerts": "alerts", "lookup_event": "auth_events",

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authlens.schemas import INGESTED_EVENT_COLUMNS, STORED_EVENT
+from authlens.session import run_folder
 from authlens.sources import read_stream, read_table
 from authlens.sources.store import TableStore
 from authlens.streaming import alerts, ingest, rollup, trends
-from authlens.streaming.runner import run_folder
 
 
 def _run(query) -> None:

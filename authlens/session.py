@@ -9,6 +9,8 @@ skewed shuffle partitions are split.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -54,3 +56,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/authlens-runs/{job}/{uuid.uuid4().hex}"
