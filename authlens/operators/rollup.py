@@ -32,39 +32,47 @@ RETENTION = {
 }
 
 
-def hourly_rollup(events: DataFrame, metric_type: str = "auth") -> DataFrame:
-    """Metric rows per UTC hour: overall, per raw application, per raw realm.
+SUM_KEY = ("hour_timestamp", "dimension", "dimension_value")
+SUMS = ("total", "success", "failure", "duration_ms", "durations")
 
-    Metrics: total, success, failure (exact status; 0 allowed) and
-    avg_duration_ms (only where some duration is known).  The NULL value of a
-    dimension is its own group with NULL dimension_value.
-    """
+
+def hourly_sums(events: DataFrame) -> DataFrame:
+    """What the metrics are made of, per UTC hour: overall, per raw application, per raw
+    realm.  Sums of the same hour from several batches of events can be added."""
     grouped = (events.where(F.col("timestamp").isNotNull())
                .withColumn("hour_timestamp", hour_start("timestamp"))
                .groupingSets([["hour_timestamp"], ["hour_timestamp", "application"],
                               ["hour_timestamp", "realm"]],
                              "hour_timestamp", "application", "realm")
-               .agg(F.count(F.lit(1)).cast("double").alias("total"),
-                    successes().cast("double").alias("success"),
-                    failures().cast("double").alias("failure"),
-                    F.avg("duration_ms").alias("avg_duration_ms"),
+               .agg(F.count(F.lit(1)).alias("total"), successes().alias("success"), failures().alias("failure"),
+                    F.coalesce(F.sum("duration_ms"), F.lit(0)).alias("duration_ms"),
+                    F.count("duration_ms").alias("durations"),
                     F.grouping("application").alias("_g_app"),
                     F.grouping("realm").alias("_g_realm")))
     dimension = (F.when(F.col("_g_app") == 0, F.lit("application"))
                  .when(F.col("_g_realm") == 0, F.lit("realm")))
     value = F.when(F.col("_g_app") == 0, F.col("application")).when(
         F.col("_g_realm") == 0, F.col("realm"))
-    wide = grouped.select("hour_timestamp", dimension.alias("dimension"),
-                          value.alias("dimension_value"),
-                          "total", "success", "failure", "avg_duration_ms")
-    long = wide.unpivot(["hour_timestamp", "dimension", "dimension_value"],
-                        ["total", "success", "failure", "avg_duration_ms"],
-                        "metric_name", "metric_value")
+    return grouped.select("hour_timestamp", dimension.alias("dimension"), value.alias("dimension_value"), *SUMS)
+
+
+def metric_rows(sums: DataFrame, metric_type: str = "auth") -> DataFrame:
+    """One row per metric of :func:`hourly_sums`: total, success, failure (0 allowed)
+    and avg_duration_ms (only where some duration is known)."""
+    mean = F.col("duration_ms") / F.nullif(F.col("durations"), F.lit(0))
+    wide = sums.select(*SUM_KEY, *[F.col(c).cast("double").alias(c) for c in SUMS[:3]], mean.alias("avg_duration_ms"))
+    long = wide.unpivot([*SUM_KEY], [*SUMS[:3], "avg_duration_ms"], "metric_name", "metric_value")
     return (long.where(F.col("metric_value").isNotNull())
             .select(F.lit(metric_type).alias("metric_type"), "metric_name", "metric_value",
                     "dimension", "dimension_value", "hour_timestamp"))
 
 
+def hourly_rollup(events: DataFrame, metric_type: str = "auth") -> DataFrame:
+    """Metric rows per UTC hour.  The NULL value of a dimension is its own group with
+    NULL dimension_value."""
+    return metric_rows(hourly_sums(events), metric_type)
+
+
 def upsert_rollup(old: DataFrame, new: DataFrame, created_at: datetime) -> DataFrame:
     """Merge ``new`` rollup rows (stamped ``created_at``) into the ``old`` table.
 

@@ -55,11 +55,9 @@ def stream_suspicious_ips(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_hourly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The metrics table after merging the rollup of the event stream."""
     root = run_folder(spark, "stream_hourly_rollup")
-    store = TableStore(spark, root + "/tables")
+    store = TableStore(spark, root + "/tables", tables=base_dir)
     _run(rollup.stream_hourly_rollup(read_stream(spark, base_dir, "auth_events"), store,
-                                     root + "/checkpoint",
-                                     initial=read_table(spark, base_dir, "metrics_hourly"),
-                                     available_now=True))
+                                     root + "/checkpoint", available_now=True))
     return rollup.current_metrics(store).drop("created_at")
 
 

@@ -1,26 +1,24 @@
-"""The hourly metrics table kept current from the event stream.
-
-A streaming aggregation with the rollup's three grouping sets keeps, per
-(hour, dimension, value), the running counts and duration mean in the state
-store; each trigger turns the touched groups into metric rows, stamped with
-the write time, and appends them to ``metrics_hourly``; readers take the
-latest row per key (NULL equal to NULL).  Keys the stream never touched keep
-the values they had.
+"""The hourly metrics kept current from the event stream.
+
+Each trigger appends the sums of its own events per hour, application and realm;
+readers add them up and put the metrics made of them over those of the metrics
+table, the later value of a key first.  The table itself stays what the rollup job
+writes, so both can work on one store.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from authlens.operators.rollup import METRIC_KEY, ROLLUP_COLUMNS, hourly_rollup
+from authlens.operators.rollup import METRIC_KEY, SUM_KEY, SUMS, hourly_sums, metric_rows
+from authlens.schemas import METRICS_HOURLY
 from authlens.sources.store import TableStore
-from authlens.streaming.runner import append_changes, latest, start
+from authlens.streaming.runner import add_parts, parts_of, start
 
 METRICS_TABLE = "metrics_hourly"
+SUMS_TABLE = "metrics_hourly_sums"
 
 
 def latest_per_key(metrics: DataFrame) -> DataFrame:
@@ -33,24 +31,24 @@ def latest_per_key(metrics: DataFrame) -> DataFrame:
                     F.col("_w.created_at").alias("created_at")))
 
 
-def stream_hourly_rollup(events: DataFrame, store: TableStore, checkpoint: str,
-                         initial: DataFrame | None = None, available_now: bool = False,
-                         state_horizon: str | None = None) -> StreamingQuery:
-    """Merge the rollup of the event stream into ``metrics_hourly`` of ``store``.
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*SUM_KEY).agg(*[F.sum(c).alias(c) for c in SUMS], F.max("written_at").alias("written_at"))
 
-    ``initial`` is the existing metrics table (with ids and created_at); it
-    seeds the result, one row per key, on the first trigger.
-    """
-    ev = events.withWatermark("timestamp", state_horizon) if state_horizon else events
-    seed = latest_per_key(initial) if initial is not None else None
 
+def stream_hourly_rollup(events: DataFrame, store: TableStore, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the metrics of ``store`` current; read them with :func:`current_metrics`."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(datetime.now(timezone.utc))
-        rows = batch.select(*ROLLUP_COLUMNS, stamp.alias("created_at"))
-        append_changes(store, METRICS_TABLE, rows, batch_id, METRIC_KEY, initial=seed)
-    return start(hourly_rollup(ev), checkpoint, handle, available_now=available_now)
+        sums = hourly_sums(batch).withColumn("written_at", F.current_timestamp())
+        add_parts(store, SUMS_TABLE, sums, batch_id, SUM_KEY, _add_up)
+    return start(events, checkpoint, handle, output_mode="append", available_now=available_now)
 
 
 def current_metrics(store: TableStore) -> DataFrame:
-    """The metrics table as the stream has left it, one row per key."""
-    return latest(store, METRICS_TABLE, METRIC_KEY).select(*ROLLUP_COLUMNS, "created_at")
+    """The metrics table with what the stream has added, one row per key."""
+    table = store.read(METRICS_TABLE, METRICS_HOURLY)
+    if not store.exists(SUMS_TABLE):
+        return latest_per_key(table)
+    sums = _add_up(parts_of(store, SUMS_TABLE, SUM_KEY))
+    written = sums.select(F.max("written_at")).scalar()
+    streamed = metric_rows(sums).select("*", written.alias("created_at"), F.lit(None).cast("long").alias("id"))
+    return latest_per_key(table.unionByName(streamed))

@@ -30,32 +30,27 @@ BATCH_COLUMN = "_batch"
 COMPACT_EVERY = 50
 
 
-def append_changes(store: TableStore, table: str, rows: DataFrame, batch_id: int,
-                   keys: tuple[str, ...], initial: DataFrame | None = None,
-                   compact_every: int = COMPACT_EVERY) -> None:
-    """Append one trigger's changed rows (one per key) tagged with its batch id.
-
-    Readers take the latest row per key (:func:`latest`), so a trigger costs in
-    proportion to the keys it changed.  Every ``compact_every`` batches the
-    table is rewritten as a new version holding only the latest rows, which
-    bounds what readers scan.  A replayed batch appends the same rows with the
-    same batch id, which readers treat as one.  ``initial`` seeds the table
-    (as batch -1) on the first write.
+def add_parts(store: TableStore, table: str, parts: DataFrame, batch_id: int, keys: tuple[str, ...],
+              add_up: Callable[[DataFrame], DataFrame], compact_every: int = COMPACT_EVERY) -> None:
+    """Append what one trigger adds to each key's values, tagged with its batch id.
+
+    Nothing is kept between triggers; readers add the parts up (:func:`parts_of`), so
+    an event counts however late it comes.  A replayed batch appends equal parts under
+    the same id, which readers take once.  Every ``compact_every`` batches, the parts of
+    all earlier batches, which are never replayed, are replaced by their sums.
     """
-    if not store.exists(table) and initial is not None:
-        store.replace(table, initial.withColumn(BATCH_COLUMN, F.lit(-1).cast("bigint")))
-    store.append(table, rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
-    if compact_every and batch_id % compact_every == compact_every - 1:
-        store.replace(table, latest(store, table, keys, keep_batch=True))
-
-
-def latest(store: TableStore, table: str, keys: tuple[str, ...],
-           keep_batch: bool = False) -> DataFrame:
-    """The latest row per key (NULL equal to NULL) of a table written by
-    :func:`append_changes`: one aggregation, combined map-side."""
-    rows = store.read(table)
-    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
-    carried = values + ([BATCH_COLUMN] if keep_batch else [])
-    return (rows.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("_v"))
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in carried]))
+    tag = lambda n: F.lit(n).cast("bigint").alias(BATCH_COLUMN)
+    if batch_id and batch_id % compact_every == 0 and store.exists(table):
+        stored = store.read(table)
+        sums = add_up(_once(stored.where(F.col(BATCH_COLUMN) < batch_id), keys))
+        store.replace(table, sums.select("*", tag(batch_id - 1)).unionByName(stored.where(F.col(BATCH_COLUMN) >= batch_id)))
+    store.append(table, parts.select("*", tag(batch_id)))
+
+
+def _once(stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    return stored.dropDuplicates([*keys, BATCH_COLUMN]).drop(BATCH_COLUMN)
+
+
+def parts_of(store: TableStore, table: str, keys: tuple[str, ...]) -> DataFrame:
+    """All parts of a table that :func:`add_parts` writes, each once."""
+    return _once(store.read(table), keys)

@@ -1,12 +1,8 @@
-"""Hourly sign-in counts and brute-force windows maintained from the event stream.
-
-Both are streaming aggregations in update mode: each trigger emits the groups
-its new events touched, with their running totals from the state store, and
-the handler appends those rows; readers take the latest row per key.  Events arriving
-days late still update their window.  No watermark is set by default, because
-late events must count; the state then holds one row per window (per address
-for brute force), and ``state_horizon`` bounds it when very late events may be
-dropped.
+"""Sign-in counts and brute-force windows maintained from the event stream.
+
+Each trigger counts its own events and appends these partial counts; readers add
+them up.  So no state grows with the stream, and events count however late they
+arrive.
 """
 
 from __future__ import annotations
@@ -16,88 +12,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from authlens.functions.outcomes import failures, successes
+from authlens.functions.timewin import MINUTE_US, floor_to
 from authlens.sources.store import TableStore
-from authlens.streaming.runner import append_changes, latest, start
+from authlens.streaming.runner import add_parts, parts_of, start
 
 TREND_TABLE = "auth_trends_hourly"
-SUSPICIOUS_TABLE = "suspicious_ip_windows"
-# lgConfigK of the per-window user sketches: about 1.6% relative error, and
-# exact (coupon list) for small sets.
+FAILURE_TABLE = "failure_slices"
+WINDOW = ("window_start", "window_end")
+SLICE = ("slice", "client_ip")
+# lgConfigK of the users' sketches: about 1.6% relative error, and exact (coupon
+# list) for small sets.
 USER_SKETCH_LG_K = 12
 
 
-def hourly_counts(events: DataFrame, state_horizon: str | None = None,
-                  bucket: str = "1 hour") -> DataFrame:
-    """Streaming aggregate: per tumbling window of length ``bucket`` (an hour by
-    default; '1 minute' or '1 day' for the other chart views), total, success
-    and failure."""
-    ev = events.where(F.col("timestamp").isNotNull())
-    if state_horizon:
-        ev = ev.withWatermark("timestamp", state_horizon)
-    return (ev.groupBy(F.window("timestamp", bucket).alias("w"))
-            .agg(F.count(F.lit(1)).alias("total"), successes().alias("success"),
-                 failures().alias("failure"))
+def window_counts(events: DataFrame, bucket: str = "1 hour") -> DataFrame:
+    """Per tumbling window of length ``bucket`` (an hour by default; '1 minute' or
+    '1 day' for the other chart views): total, success and failure."""
+    return (events.where(F.col("timestamp").isNotNull()).groupBy(F.window("timestamp", bucket).alias("w"))
+            .agg(F.count(F.lit(1)).alias("total"), successes().alias("success"), failures().alias("failure"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "total", "success", "failure"))
 
 
-def stream_auth_trends(events: DataFrame, store: TableStore, checkpoint: str,
-                       available_now: bool = False, state_horizon: str | None = None,
-                       bucket: str = "1 hour", table: str = TREND_TABLE,
-                       final_only: bool = False) -> StreamingQuery:
-    """Keep the window counts table ``table`` of ``store`` current from the event stream.
+def add_up_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*WINDOW).agg(*[F.sum(c).alias(c) for c in ("total", "success", "failure")])
 
-    By default every trigger writes the windows it changed (update mode), so
-    open windows are visible while they fill.  With ``final_only`` (which needs
-    ``state_horizon``) a window is written once, when the watermark passes its
-    end (append mode) — for consumers that must never see a partial count.
-    """
-    if final_only and not state_horizon:
-        raise ValueError("final_only needs a state_horizon to close windows")
 
+def stream_auth_trends(events: DataFrame, store: TableStore, checkpoint: str, available_now: bool = False,
+                       bucket: str = "1 hour", table: str = TREND_TABLE) -> StreamingQuery:
+    """Keep the window counts in ``table`` of ``store`` current from the event stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_changes(store, table, batch, batch_id, ("window_start",))
-    return start(hourly_counts(events, state_horizon, bucket), checkpoint, handle,
-                 output_mode="append" if final_only else "update",
-                 available_now=available_now)
+        add_parts(store, table, window_counts(batch, bucket), batch_id, WINDOW, add_up_windows)
+    return start(events, checkpoint, handle, output_mode="append", available_now=available_now)
 
 
 def current_trends(store: TableStore, table: str = TREND_TABLE) -> DataFrame:
     """The window counts as the stream has left them."""
-    return latest(store, table, ("window_start",)).select(
-        "window_start", "window_end", "total", "success", "failure")
+    return add_up_windows(parts_of(store, table, WINDOW))
+
+
+def failure_slices(events: DataFrame) -> DataFrame:
+    """Failures per address and slice of five minutes, with a sketch of the targeted
+    users.  Twelve slices make up a window of an hour."""
+    failed = events.where((F.col("status") == "failure") & F.col("client_ip").isNotNull() & F.col("timestamp").isNotNull())
+    return failed.groupBy(floor_to("timestamp", 5 * MINUTE_US).alias("slice"), "client_ip").agg(
+        F.count(F.lit(1)).alias("failure_count"), F.hll_sketch_agg("user_id", USER_SKETCH_LG_K).alias("users"))
 
 
-def failure_windows(events: DataFrame, state_horizon: str | None = None) -> DataFrame:
-    """Streaming aggregate: failures per (1-hour window sliding by 5 minutes,
-    address), with a sketch of the targeted users."""
-    ev = events.where((F.col("status") == "failure") & F.col("client_ip").isNotNull()
-                      & F.col("timestamp").isNotNull())
-    if state_horizon:
-        ev = ev.withWatermark("timestamp", state_horizon)
-    return (ev.groupBy(F.window("timestamp", "1 hour", "5 minutes").alias("w"), "client_ip")
-            .agg(F.count(F.lit(1)).alias("failure_count"),
-                 F.hll_sketch_agg("user_id", USER_SKETCH_LG_K).alias("users_sketch")))
+def _sums() -> list:
+    return [F.sum("failure_count").alias("failure_count"), F.hll_union_agg("users").alias("users")]
 
 
 def stream_suspicious_ips(events: DataFrame, store: TableStore, checkpoint: str,
-                          min_failures: int = 5, available_now: bool = False,
-                          state_horizon: str | None = None) -> StreamingQuery:
-    """Keep ``suspicious_ip_windows`` in ``store``: windows with at least
-    ``min_failures`` failures from one address.  Counts only grow, so a window
-    once flagged stays flagged and later triggers only refresh its numbers."""
+                          available_now: bool = False) -> StreamingQuery:
+    """Keep the failures per address current; read them with :func:`current_flagged`."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = (batch.where(F.col("failure_count") >= min_failures)
-                   .select(F.col("w.start").alias("window_start"),
-                           F.col("w.end").alias("window_end"), "client_ip", "failure_count",
-                           F.hll_sketch_estimate("users_sketch").cast("bigint")
-                           .alias("targeted_users")))
-        append_changes(store, SUSPICIOUS_TABLE, flagged, batch_id, ("window_start", "client_ip"))
-    return start(failure_windows(events, state_horizon), checkpoint, handle,
-                 available_now=available_now)
-
-
-def current_flagged(store: TableStore) -> DataFrame:
-    """The flagged windows as the stream has left them."""
-    return latest(store, SUSPICIOUS_TABLE, ("window_start", "client_ip")).select(
-        "window_start", "window_end", "client_ip", "failure_count", "targeted_users")
+        add_parts(store, FAILURE_TABLE, failure_slices(batch), batch_id, SLICE, lambda parts: parts.groupBy(*SLICE).agg(*_sums()))
+    return start(events, checkpoint, handle, output_mode="append", available_now=available_now)
+
+
+def current_flagged(store: TableStore, min_failures: int = 5) -> DataFrame:
+    """Windows of an hour, one every five minutes, in which one address failed at
+    least ``min_failures`` times."""
+    minutes = lambda n: F.expr(f"INTERVAL {n} MINUTES")
+    starts = F.sequence(F.col("slice") - minutes(55), F.col("slice"), minutes(5))
+    slices = parts_of(store, FAILURE_TABLE, SLICE).select(F.explode(starts).alias("window_start"), "client_ip", "failure_count", "users")
+    return (slices.groupBy("window_start", "client_ip").agg(*_sums()).where(F.col("failure_count") >= min_failures)
+            .select("window_start", (F.col("window_start") + minutes(60)).alias("window_end"), "client_ip", "failure_count",
+                    F.hll_sketch_estimate("users").cast("bigint").alias("targeted_users")))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from authlens.sources.store import TableStore, in_span, reserve_ids
+from authlens.streaming.runner import add_parts, parts_of
 
 T0 = datetime(2025, 3, 30, tzinfo=timezone.utc)
 
@@ -61,21 +62,15 @@ def test_replacement_skips_an_unfinished_version(spark, scratch_dir):
     assert [r.id for r in store.read("t").collect()] == [2]
 
 
-def test_change_log_latest_and_compaction(spark, scratch_dir):
-    from authlens.streaming.runner import append_changes, latest
-    store = TableStore(spark, scratch_dir + "/store")
-    initial = spark.createDataFrame([("a", None, 1.0), ("z", "x", 9.0)], "k string, d string, v double")
-    keys = ("k", "d")
-    expected = {("a", None): 1.0, ("z", "x"): 9.0}
+def test_parts_of_replayed_batches_count_once(spark, scratch_dir):
+    """Made-up sums of seven batches, the last of which is written again each time."""
+    store, want = TableStore(spark, scratch_dir + "/store"), {}
+    add_up = lambda parts: parts.groupBy("k", "d").agg(F.sum("n").alias("n"))
     for batch_id in range(7):
-        rows = [("a", None, float(batch_id)), (f"n{batch_id % 3}", "x", float(batch_id))]
-        append_changes(store, "t", spark.createDataFrame(rows, "k string, d string, v double"),
-                       batch_id, keys, initial=initial, compact_every=3)
-        if batch_id == 4:   # a replayed batch writes its rows again
-            append_changes(store, "t", spark.createDataFrame(rows, "k string, d string, v double"),
-                           batch_id, keys, initial=initial, compact_every=3)
-        for k, d, v in rows:
-            expected[(k, d)] = v
-        got = {(r.k, r.d): r.v for r in latest(store, "t", keys).collect()}
-        assert got == expected
-    assert len(store.versions("t")) == 3
+        rows = [("a", None, batch_id), (f"n{batch_id % 3}", "x", 1)]
+        for _ in range(2):
+            add_parts(store, "t", spark.createDataFrame(rows, "k string, d string, n long"), batch_id, ("k", "d"), add_up, compact_every=3)
+        for k, d, n in rows:
+            want[k, d] = want.get((k, d), 0) + n
+        assert {(r.k, r.d): r.n for r in add_up(parts_of(store, "t", ("k", "d"))).collect()} == want
+    assert len(store.versions("t")) == 5

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from authlens.operators import ingest as ingest_ops
 from authlens.operators import lifecycle
 from authlens.plans import streams
+from authlens.plans.maintenance import run_rollup
 from authlens.sources import read_stream, read_table
 from authlens.sources.store import TableStore
 from authlens.streaming import alerts, ingest, rollup, trends
@@ -213,31 +214,14 @@ def test_late_rows_of_a_decided_call_are_stored_or_withdraw_it(spark, scratch_di
     assert refused == {"bad": "invalid_event", "long": "too_many_events"}
 
 
-def test_state_horizon_bounds_state_and_keeps_timely_events(spark, sf_dir, scratch_dir):
-    add_rest = _split_table(spark, sf_dir, "auth_events", scratch_dir, "created_at")
-    store = TableStore(spark, scratch_dir + "/store")
-    for step in range(2):
-        trends.stream_auth_trends(read_stream(spark, scratch_dir, "auth_events"), store,
-                                  scratch_dir + "/ck", available_now=True,
-                                  state_horizon="400 days").awaitTermination()
-        if step == 0:
-            add_rest()
-    got = {r.window_start: r.total for r in trends.current_trends(store).collect()}
-    events = spark.read.parquet(scratch_dir + "/auth_events.parquet").where(
-        F.col("timestamp") >= F.lit(datetime(2025, 1, 1, tzinfo=timezone.utc)))
-    want = {r.w.start: r["count"] for r in events.groupBy(
-        F.window("timestamp", "1 hour").alias("w")).count().collect()}
-    assert {k: v for k, v in got.items() if k in want} == want
-
-
 def test_rollup_and_brute_force_survive_restart(spark, sf_dir, scratch_dir):
     from authlens.operators.rollup import hourly_rollup
     add_rest = _split_table(spark, sf_dir, "auth_events", scratch_dir, "created_at")
-    store = TableStore(spark, scratch_dir + "/store")
+    store = TableStore(spark, scratch_dir + "/store", tables=sf_dir)
     initial = read_table(spark, sf_dir, "metrics_hourly")
     for step in range(2):
         events = read_stream(spark, scratch_dir, "auth_events")
-        rollup.stream_hourly_rollup(events, store, scratch_dir + "/ck1", initial=initial,
+        rollup.stream_hourly_rollup(events, store, scratch_dir + "/ck1",
                                     available_now=True).awaitTermination()
         trends.stream_suspicious_ips(events, store, scratch_dir + "/ck2",
                                      available_now=True).awaitTermination()
@@ -250,8 +234,12 @@ def test_rollup_and_brute_force_survive_restart(spark, sf_dir, scratch_dir):
     untouched = old.join(new, [old[k].eqNullSafe(new[k]) for k in keys], "left_anti")
     got = rollup.current_metrics(store).drop("created_at")
     assert sorted_rows(got) == sorted_rows(untouched.unionByName(new))
-    flagged = (trends.failure_windows(delivered)
-               .where(F.col("failure_count") >= 5)
+    # the rollup job can replace the metrics table while the stream adds to it
+    run_rollup(spark, delivered, store, SPLIT)
+    assert sorted_rows(rollup.current_metrics(store).drop("created_at")) == sorted_rows(untouched.unionByName(new))
+    flagged = (delivered.where("status = 'failure' AND client_ip IS NOT NULL AND timestamp IS NOT NULL")
+               .groupBy(F.window("timestamp", "1 hour", "5 minutes").alias("w"), "client_ip")
+               .agg(F.count(F.lit(1)).alias("failure_count")).where("failure_count >= 5")
                .select(F.col("w.start").alias("window_start"), "client_ip", "failure_count"))
     windows = trends.current_flagged(store).select("window_start", "client_ip",
                                                    "failure_count")
@@ -268,29 +256,6 @@ def test_stream_plans_on_odd_tables(spark, odd_dir):
     assert sorted_rows(streams.stream_alert_actions(spark, odd_dir)) == sorted_rows(table)
 
 
-def test_final_only_windows_are_closed_windows(spark, sf_dir, scratch_dir):
-    add_rest = _split_table(spark, sf_dir, "auth_events", scratch_dir, "created_at")
-    store = TableStore(spark, scratch_dir + "/store")
-    for step in range(2):
-        trends.stream_auth_trends(read_stream(spark, scratch_dir, "auth_events"), store,
-                                  scratch_dir + "/ck", available_now=True, bucket="1 day",
-                                  state_horizon="1 hour", final_only=True).awaitTermination()
-        if step == 0:
-            add_rest()
-    got = {r.window_start: r.total for r in trends.current_trends(store).collect()}
-    assert got
-    delivered = spark.read.parquet(scratch_dir + "/auth_events.parquet").where(
-        F.col("timestamp").isNotNull())
-    want = {r.w.start: r["count"] for r in delivered.groupBy(
-        F.window("timestamp", "1 day").alias("w")).count().collect()}
-    # Closed windows only, each written once with its final count (events that
-    # arrived after their window had closed are dropped in this mode).
-    assert all(got[k] <= want[k] for k in got)
-    with pytest.raises(ValueError):
-        trends.stream_auth_trends(read_stream(spark, scratch_dir, "auth_events"), store,
-                                  scratch_dir + "/ck2", final_only=True)
-
-
 def test_stream_minute_trends_equal_grouping_by_minute(spark, sf_dir):
     got = streams.stream_auth_trends_minute(spark, sf_dir)
     events = read_table(spark, sf_dir, "auth_events").where(F.col("timestamp").isNotNull())
