@@ -160,3 +160,10 @@ def floor_to(column: str | Column, length_us: int) -> Column:
 def hour_start(column: str | Column) -> Column:
     """Start of the UTC hour holding the timestamp, independent of the session zone."""
     return floor_to(column, HOUR_US)
+
+
+def event_rank(time: str = "timestamp", row_id: str = "id") -> Column:
+    """Place of a row in the order of (time, id) as one number.  Unlike a struct, it can
+    be aggregated without sorting."""
+    micros = F.unix_micros(time).cast("decimal(38,0)")
+    return (micros * F.lit("1e19").cast("decimal(20,0)")).cast("decimal(38,0)") + F.col(row_id)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions.outcomes import count_where, failures, labelled, rate, successes
 from authlens.functions.timewin import (
-    HOUR_LABEL, PERIODS, TREND_BUCKETS, TREND_LABELS, TREND_PERIODS, floor_to, hour_start,
+    HOUR_LABEL, PERIODS, TREND_BUCKETS, TREND_LABELS, TREND_PERIODS, event_rank, floor_to, hour_start,
     instant, label, look_back, period_length, ts,
 )
 
@@ -108,18 +108,20 @@ def top_users(events: DataFrame, as_of: datetime, limit: int = 10,
               window: timedelta = DAY) -> DataFrame:
     """The most active users of the window with their outcomes and last activity.
 
-    The shown username is the one of the user's latest event (ties: larger id),
-    via ``max_by`` over (timestamp, id), which aggregates partially.
+    The shown username is the one of the user's latest event (ties: larger id).
+    Events are first counted per user and name, with numbers only in the buffers, so
+    they are aggregated by hashing; only these few rows per user are ranked by name.
     """
     check_limit(limit, 1, 50)
-    return (look_back(events, "timestamp", as_of, window)
-            .where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .agg(F.max_by("username", F.struct("timestamp", "id")).alias("username"),
-                 F.count(F.lit(1)).alias("total_events"),
-                 successes().alias("success_count"),
-                 failures().alias("failure_count"),
-                 F.max("timestamp").alias("last_activity"))
+    per_name = (look_back(events, "timestamp", as_of, window)
+                .where(F.col("user_id").isNotNull())
+                .groupBy("user_id", "username")
+                .agg(F.max(event_rank()).alias("_rank"), F.count(F.lit(1)).alias("total_events"),
+                     successes().alias("success_count"), failures().alias("failure_count"),
+                     F.max("timestamp").alias("last_activity")))
+    sums = [F.sum(c).alias(c) for c in ("total_events", "success_count", "failure_count")]
+    return (per_name.groupBy("user_id")
+            .agg(F.max_by("username", "_rank").alias("username"), *sums, F.max("last_activity").alias("last_activity"))
             .orderBy(F.desc("total_events"), F.asc("user_id"))
             .limit(limit))
 

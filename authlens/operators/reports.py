@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from authlens.functions.outcomes import count_where, failures, labelled, rate, successes
 from authlens.functions.timewin import (
-    DATE_LABEL, DAY_US, HOUR_LABEL, HOUR_US, SECURITY_PERIODS, SUMMARY_PERIODS, floor_to,
-    in_range, label, look_back, period_length,
+    DATE_LABEL, DAY_US, HOUR_LABEL, HOUR_US, SECURITY_PERIODS, SUMMARY_PERIODS, event_rank,
+    floor_to, in_range, label, look_back, period_length,
 )
 from authlens.operators.metrics import check_limit, one_row
 
@@ -175,15 +175,19 @@ def security_ips(events: DataFrame, as_of: datetime, period: str = "day",
 def security_users(events: DataFrame, as_of: datetime, period: str = "day",
                    min_failures: int = 3, limit: int = 20) -> DataFrame:
     """Lockout candidates: users with at least ``min_failures`` failures,
-    distinct source addresses and first / last attempt; the busiest ``limit``."""
-    return (_failures(events, as_of, period)
-            .where(F.col("user_id").isNotNull())
-            .groupBy("user_id")
-            .agg(F.max_by("username", F.struct("timestamp", "id")).alias("username"),
-                 F.count(F.lit(1)).alias("failure_count"),
-                 F.count_distinct("client_ip").alias("unique_ips"),
-                 F.min("timestamp").alias("first_attempt"),
-                 F.max("timestamp").alias("last_attempt"))
+    distinct source addresses and first / last attempt; the busiest ``limit``.
+
+    Failures are first counted per user, name and address, by hashing; the few rows
+    that are left of a user give the latest name and the distinct addresses."""
+    grouped = (_failures(events, as_of, period)
+               .where(F.col("user_id").isNotNull())
+               .groupBy("user_id", "username", "client_ip")
+               .agg(F.max(event_rank()).alias("_rank"), F.count(F.lit(1)).alias("failure_count"),
+                    F.min("timestamp").alias("first_attempt"), F.max("timestamp").alias("last_attempt")))
+    return (grouped.groupBy("user_id")
+            .agg(F.max_by("username", "_rank").alias("username"), F.sum("failure_count").alias("failure_count"),
+                 F.count_distinct("client_ip").alias("unique_ips"), F.min("first_attempt").alias("first_attempt"),
+                 F.max("last_attempt").alias("last_attempt"))
             .where(F.col("failure_count") >= min_failures)
             .orderBy(F.desc("failure_count"), F.asc("user_id"))
             .limit(limit))

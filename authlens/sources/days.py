@@ -32,10 +32,13 @@ class DayTable:
         self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
         self.time, self.day = time_column, day_column(time_column)
 
+    def exists(self) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/log")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def _log(self) -> DataFrame:
         """The latest entry of each day."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/log")
-        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        if not self.exists():
             return self.spark.createDataFrame([], LOG)
         entries = self.spark.read.schema(LOG).parquet(f"{self.folder}/log")
         last = F.max_by(F.struct("run", "part", "row_count", "digest"), "run")

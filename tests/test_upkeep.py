@@ -6,12 +6,15 @@ import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from authlens.functions.timewin import look_back
 from authlens.operators import access, lockouts, security
-from authlens.plans import TABLES_AS_OF, exports, upkeep
+from authlens.plans import TABLES_AS_OF, dashboard, exports, upkeep
 from authlens.plans.sqltext import render, timestamp_columns, utc_naive
 from authlens.schemas import API_ACCESS_LOGS, AUTH_EVENTS
+from authlens.sources import read_table
 from authlens.sources.days import DayTable
 from authlens.sources.store import TableStore
 from tests.compare import assert_same, sorted_rows
@@ -131,3 +134,19 @@ def test_days_are_replaced_one_by_one(spark, scratch_dir):
     assert days.drop_before(NOON + 24 * hour) == [date(1970, 1, 1), date(2025, 3, 10), date(2025, 3, 11)]
     assert sorted(r.id for r in days.read().collect()) == [2, 3, 4, 5, 6, 7]
     assert days.drop_before(NOON + 24 * hour) == []
+
+
+def test_reports_see_what_jobs_stored(spark, odd_dir, scratch_dir):
+    upkeep.store_by_day(spark, odd_dir, f"{scratch_dir}/days")
+    store = TableStore(spark, f"{scratch_dir}/store")
+    for name in ("auth_events", "auth_sessions", "alerts", "api_access_logs"):
+        store.replace(name, read_table(spark, odd_dir, name))
+    for report in (dashboard.dashboard_overview, dashboard.top_users):
+        want = sorted_rows(report(spark, odd_dir))
+        assert sorted_rows(report(spark, store.root)) == sorted_rows(report(spark, f"{scratch_dir}/days")) == want
+    with pytest.raises(AnalysisException):
+        read_table(spark, f"{scratch_dir}/days", "event_posts")
+    # a report on the last day reads that day's files only
+    recent = look_back(read_table(spark, f"{scratch_dir}/days", "auth_events"), "timestamp", TABLES_AS_OF, timedelta(days=1))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(timestamp_day" in plan
