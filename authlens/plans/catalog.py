@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from authlens.plans import (
-    dashboard, exports, ingest, lifecycle, listings, maintenance, refresh, reports, streams, upkeep,
+    dashboard, exports, findings, ingest, lifecycle, listings, maintenance, refresh, reports, streams, upkeep,
 )
 
 PLANS = {
@@ -75,6 +75,11 @@ PLANS = {
     "raise_security_alerts": upkeep.raise_security_alerts,
     "export_events_range": exports.export_events_range,
     # replays and reports
+    "check_stored_tables": findings.check_stored_tables,
+    "breached_accounts": findings.breached_accounts,
+    "misused_sessions": findings.misused_sessions,
+    "alert_response_times": findings.alert_response_times,
+    "usage_history": findings.usage_history,
     "account_lockouts": upkeep.account_lockouts,
     "api_endpoint_report": upkeep.api_endpoint_report,
     # streams run to the end of the available input
