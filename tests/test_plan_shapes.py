@@ -26,7 +26,7 @@ TOP_K = {"top_users", "failures_by_error_code", "suspicious_ips", "top_event_typ
 # command struct) and so aggregate by sorting; every other plan must hash.
 SORT_AGGREGATES = {"top_users", "security_users", "security_report", "upsert_rollup",
                    "end_sessions", "acknowledge_alerts", "resolve_alerts",
-                   "apply_alert_actions"}
+                   "apply_alert_actions", "usage_history"}  # the last reads upsert_rollup
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin")
 
