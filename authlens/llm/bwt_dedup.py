@@ -10,8 +10,9 @@ What is left are regions that share an anchor but differ, mostly where a repeat
 begins or ends.  The task that owns the anchor puts them into shards, builds each
 shard's Burrows-Wheeler transform, and merges the transforms: starting from the
 shards one after the other, each round reorders the rows by the transform's next
-column, which extends the sorted prefix by ``STEP`` bytes.  Rows that stay in one
-interval until the prefix has ``width`` bytes are a repeat.
+column, which extends the sorted prefix by ``STEP`` bytes.  A row alone in its
+interval is settled and leaves; rows that share one until the prefix has ``width``
+bytes are a repeat.
 
 An anchor with more regions than one task should hold has them dealt to several.
 Each of these tasks also returns hashes of the windows: one for each repeat it found,
@@ -34,7 +35,7 @@ from authlens.llm.text_arrays import END, U64, Piece, byte_prefix, pieces, span_
 
 WIDTH = 200
 ANCHOR = 32
-STEP = 4
+STEP = 8
 SHARD_BYTES = 1_000_000
 BYTES_A_TASK = 4_000_000
 
@@ -74,26 +75,33 @@ def regions(piece: Piece, width: int) -> dict[str, np.ndarray]:
     return dict(zip(names, (text, start - piece.starts[text], count, hashes[place], region)))
 
 
-def suffix_order(data: np.ndarray) -> np.ndarray:
-    """Rotations of ``data`` in order, by doubling the sorted prefix."""
-    rank, step = data.astype(np.int64), 1
+def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
+    """Rotations of ``data``, less than 2**21 bytes, in the order of their first
+    ``depth`` bytes or more, by doubling the sorted prefix.  Sorted values carry
+    their place in the low bits, which is faster than sorting places by value."""
+    place, low = np.arange(len(data), dtype=U64), U64(2**21 - 1)
+    key, step = np.zeros(len(data), U64), 5
+    for i in range(step):
+        key = (key << U64(8)) | np.roll(data, -i)
     while True:
-        key = rank * (len(data) + 256) + np.roll(rank, -step)
-        order = np.argsort(key, kind="stable")
+        rows = np.sort((key << U64(21)) | place)
+        order = (rows & low).astype(np.int64)
+        rows >>= U64(21)
         new = np.ones(len(data), bool)
-        new[1:] = key[order[1:]] != key[order[:-1]]
-        rank = np.empty(len(data), np.int64)
+        new[1:] = rows[1:] != rows[:-1]
+        if new.all() or step >= min(depth, len(data)):
+            return order
+        rank = np.empty(len(data), U64)
         rank[order] = np.cumsum(new) - 1
+        key = (rank << U64(21)) | np.roll(rank, -step)
         step *= 2
-        if new.all() or step >= len(data):
-            return order
 
 
 def _column(data: np.ndarray, order: np.ndarray, step: int) -> np.ndarray:
     """The transform's column: the ``step`` bytes before each rotation."""
-    out = np.zeros(len(data), np.uint32)
+    out = np.zeros(len(data), U64)
     for i in range(step, 0, -1):
-        out = (out << np.uint32(8)) | data[order - i]
+        out = (out << U64(8)) | data[order - i]
     return out
 
 
@@ -104,13 +112,24 @@ def _sorted_by(letters: np.ndarray) -> np.ndarray:
     return order[np.argsort(high[order], kind="stable")] if high.any() else order
 
 
+def _ahead_of(data: np.ndarray, width: int) -> np.ndarray:
+    """Places with ``width`` bytes before them, none of them ``END``."""
+    place = np.arange(len(data))
+    last = np.maximum.accumulate(np.where(data == END, place, -1))
+    return place - np.concatenate([[-1], last[:-1]]) > width
+
+
 def merged_repeats(shards: list[np.ndarray], width: int) -> np.ndarray:
     """Marks the places of all shards, one after the other, where ``width`` bytes
-    start that start elsewhere too.  Strings in a shard end with ``END``."""
-    orders = [suffix_order(data).astype(np.int32) for data in shards]
+    start that start elsewhere too.  Strings in a shard end with ``END``, and none of
+    the marked places has an ``END`` in its ``width`` bytes."""
+    orders = [suffix_order(data, width).astype(np.int32) for data in shards]
     offsets = np.cumsum([0, *map(len, shards)]).tolist()
     places = np.concatenate([order + offset for order, offset in zip(orders, offsets)])
-    rows, interval = np.arange(len(places), dtype=np.int32), np.zeros(len(places), np.int32)
+    # only rows with a whole string before them can get to its start
+    whole = np.concatenate([_ahead_of(data, width)[order] for data, order in zip(shards, orders)])
+    rows = np.flatnonzero(whole).astype(np.int32)
+    interval = np.zeros(len(rows), np.int32)
     for step, rounds in ((STEP, width // STEP), (1, width % STEP)):
         if not rounds:
             continue
@@ -121,19 +140,20 @@ def merged_repeats(shards: list[np.ndarray], width: int) -> np.ndarray:
             column.append(_column(data, order, step))
             back.append(row[order - step] + offset)  # the row of the rotation that begins with them
         column, back = np.concatenate(column), np.concatenate(back)
-        used = np.sort(column)
-        used = used[np.concatenate([[True], used[1:] != used[:-1]])]
-        column = np.searchsorted(used, column).astype(np.uint32)
+        used, column = np.unique(column, return_inverse=True)
+        column = column.astype(np.uint32)
         for _ in range(rounds):
             letters = column[rows]
             order = _sorted_by(letters)
-            letters, interval = letters[order], interval[order]
-            new = np.zeros(len(rows), np.int32)
-            new[1:] = (letters[1:] != letters[:-1]) | (interval[1:] != interval[:-1])
-            interval = np.cumsum(new, dtype=np.int32)
-            rows = back[rows[order]]
+            letters, interval, rows = letters[order], interval[order], rows[order]
+            new = np.ones(len(rows) + 1, bool)
+            new[1:-1] = (letters[1:] != letters[:-1]) | (interval[1:] != interval[:-1])
+            # a string around a single one is single too, so those rows are settled
+            open_rows = ~(new[1:] & new[:-1])
+            interval = np.cumsum(new[:-1], dtype=np.int32)[open_rows]
+            rows = back[rows[open_rows]]
     out = np.zeros(len(places), bool)
-    out[places[rows]] = np.bincount(interval)[interval] > 1
+    out[places[rows]] = True
     return out
 
 
