@@ -1,20 +1,25 @@
 """Scores texts with a probabilistic suffix tree learned from the corpus.
 
-A text is the sequence of its lower-cased words and an end, each word spelled
-byte by byte and closed by a space or the end, so that words never seen before
-get a sensible probability too.  A context is the text just before a symbol, up
-to ``DEPTH`` bytes long.  The tree keeps a context if it occurs with at least the
-probability ``LEAST`` and if what follows it diverges from what follows the
-context without its first byte: their relative entropy times its count must reach
-``GAIN`` nats.  A kept context's suffixes and prefixes are kept too, so the tree
-is also an automaton whose state is the longest kept suffix of the text so far.
-Each distribution is smoothed with the one of its parent.
-
-All training texts are counted.  At most ``(DEPTH + 1) / LEAST`` contexts reach
-``LEAST``, whatever the size of the corpus: that bounds what the driver gets and
-broadcasts.  Beside the score there is a word-frequency baseline, whose table
-grows with the corpus and is never broadcast: texts send their rarer words to the
-tasks that own them, and those send back sums per text.
+A text is the sequence of its lower-cased words.  The tree has two parts.
+
+Near the root, contexts are bytes: each word is spelled byte by byte and closed by a
+space or the end, so that words never seen before get a sensible probability too.  A
+context is the text just before a symbol, up to ``DEPTH`` bytes long.  It is kept if it
+occurs with at least the probability ``LEAST`` and if what follows it diverges from what
+follows the context without its first byte: their relative entropy times its count must
+reach ``GAIN`` nats.  A kept context's suffixes and prefixes are kept too, so this part
+is also an automaton whose state is the longest kept suffix of the text so far.  At most
+``(DEPTH + 1) / LEAST`` contexts reach ``LEAST``, which bounds what is broadcast.
+
+Below, contexts are whole words, and what follows is the next word.  This part grows with
+the corpus: it holds every word of the training texts that passes the same test, judged
+by how well the other occurrences of the word foretell each one.  It is never in one
+place.  Texts send their words, each with the word behind it and the probability that
+the bytes give it, to the tasks that own them; those count, test, score, and send back
+sums per text.  Each distribution is smoothed with the one of the shorter context.
+
+The word-frequency baseline comes from the same counts.  Words and pairs that make up a
+large share of the text are counted first and broadcast, so that no owner gets them.
 """
 
 from __future__ import annotations
@@ -28,19 +33,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.llm.shared import kept
-from authlens.llm.text_arrays import END, LOWER, NOT_SPACE, U64, Piece, byte_prefix, pieces, span_hash
+from authlens.llm.text_arrays import END, LOWER, NOT_SPACE, U64, Piece, byte_prefix, mixed, pieces, span_hash
 
 DEPTH = 5
-LEAST = 2e-6
+LEAST = 1e-5
 GAIN = 3.0
+PULL_WORD, PULL_GROWTH = 2.5, 0.8
 PULL = 2.5  # how many observations the parent counts for, per distinct symbol
 FREQUENT = 1e-4  # share of all tokens from which a word's count is broadcast
+FREQUENT_PAIR = 1e-3  # the same for pairs; both words of such a pair are as frequent
+LEAST_LOG = 60_000.0
 TOKENS_A_TASK = 4_000_000
 HELD = 4_000_000
 
 
-def _spelled(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as symbols, each behind ``DEPTH`` ends, and where each begins."""
+def _spelled(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as symbols, each behind ``DEPTH`` ends; where each begins; and where
+    each word is closed."""
     begin, _, before = piece.words(NOT_SPACE)
     keep = NOT_SPACE[piece.data]
     keep[piece.ends] = True
@@ -55,7 +64,10 @@ def _spelled(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     out = np.full(len(ends) * DEPTH + int(keep.sum()), END, np.uint8)
     sizes = np.diff(np.concatenate([[-1], ends]))
     out[np.arange(int(ends[-1]) + 1) + np.repeat(shift, sizes)] = data[keep]
-    return out, np.concatenate([[0], ends[:-1] + 1]) + shift
+    text = np.repeat(np.arange(len(ends)), np.diff(before))
+    last = np.append(text[1:] != text[:-1], True)[:len(text)]
+    close = np.where(last, piece.ends[text], np.append(begin[1:], 0)[:len(text)] - 1)
+    return out, np.concatenate([[0], ends[:-1] + 1]) + shift, (np.cumsum(keep) - 1)[close] + shift[text]
 
 
 def _runs(x: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +110,7 @@ def _counts(batches: Iterator[pa.RecordBatch], of) -> Iterator[pa.RecordBatch]:
 
 def _contexts(piece: Piece) -> np.ndarray:
     """Each symbol with the ``DEPTH`` before it, as one number."""
-    symbols, starts = _spelled(piece)
+    symbols, starts, _ = _spelled(piece)
     symbols = symbols.astype(U64)
     out = np.zeros(len(symbols) - DEPTH, U64)
     for i in range(DEPTH + 1):
@@ -161,10 +173,10 @@ def grow_tree(rows: list[tuple[int, int, int, list]]) -> Tree:
     return Tree(classes, log_p, moves)
 
 
-def tree_scores(tree: Tree, piece: Piece, stretch: int = 512) -> np.ndarray:
-    """log10 probability of each text.  Stretches of the piece advance side by
+def tree_scores(tree: Tree, piece: Piece, stretch: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each text and of each word with what closes it.  Stretches of the piece advance side by
     side; each first reads the ``DEPTH`` symbols before it, which fix its state."""
-    symbols, starts = _spelled(piece)
+    symbols, starts, closed = _spelled(piece)
     rows = -(-len(symbols) // stretch)
     padded = np.full(rows * stretch + DEPTH, END, np.uint8)
     padded[DEPTH:DEPTH + len(symbols)] = symbols
@@ -181,77 +193,154 @@ def tree_scores(tree: Tree, piece: Piece, stretch: int = 512) -> np.ndarray:
         state = moves[at].astype(np.int64)
     total = np.concatenate([[0.0], np.cumsum(out.T.ravel().astype(np.float64))])
     ends = np.append(starts[1:] - DEPTH, len(symbols))
-    return total[ends] - total[starts]
+    texts, at = total[ends] - total[starts], total[closed + 1]
+    first = np.searchsorted(starts, closed, "right") - 1
+    new = np.append(True, first[1:] != first[:-1])[:len(first)]
+    return texts, at - np.where(new, total[starts[first]], np.append(0, at[:-1])[:len(at)])
+
+
+def _pull(n: np.ndarray) -> np.ndarray:
+    """How many observations the shorter context counts for behind a word seen ``n``
+    times; the kinds of words that follow it grow about so."""
+    return PULL_WORD * np.maximum(n, 1) ** PULL_GROWTH
+
+
+def _log_sum(n: np.ndarray, log_rest: np.ndarray) -> np.ndarray:
+    """log10 of ``n`` and a part given as log10, which may be far too small for a float."""
+    return np.where(n > 0, np.log10(np.maximum(n, 1) + 10.0 ** log_rest), log_rest)
+
+
+def _followers(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' hashes and texts, and a number over 0 for the word behind each and
+    whether it is the text's last; 0 behind the last."""
+    hashes, text = _token_hashes(piece)
+    last = np.append(text[1:] != text[:-1], True)[:len(text)]
+    kind = ((hashes >> U64(34)).astype(np.int64) << 1) + last + 2
+    follow = np.where(last, 0, np.append(kind[1:], 0)[:len(text)])
+    return hashes, text, follow.astype(np.uint32)
+
+
+def _pair_hashes(words: np.ndarray, follow: np.ndarray) -> np.ndarray:
+    return mixed(words ^ (follow.astype(U64) * U64(0x9E3779B97F4A7C15)))
+
+
+def _place(table: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values of ``x`` are in the sorted ``table``, and whether they are."""
+    at = np.minimum(np.searchsorted(table, x), len(table) - 1)
+    return at, table[at] == x
+
+
+def _pairs_of(words: np.ndarray):
+    """Hashes of the pairs in a piece whose words are both among ``words``."""
+    def of(piece: Piece) -> np.ndarray:
+        hashes, _, follow = _followers(piece)
+        often = _place(words, hashes)[1]
+        return _pair_hashes(hashes, follow)[(follow > 0) & often & np.append(often[1:], False)[:len(often)]]
+    return of
+
+
+def _packs(keys, follow, log_q, text, ids, train, owners: int) -> Iterator[tuple[int, bytes]]:
+    """The occurrences each owner gets, as arrays behind their lengths."""
+    order = np.argsort(keys)
+    keys, follow, log_q, text = keys[order], follow[order], log_q[order], text[order]
+    bounds = np.array([(i << 64) // owners for i in range(1, owners)], U64)
+    cut = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
+    for owner in np.flatnonzero(np.diff(cut)).tolist():
+        part = slice(cut[owner], cut[owner + 1])
+        key, n = _runs(keys[part])
+        used, t = np.unique(text[part], return_inverse=True)
+        arrays = (np.array([len(key), len(used), len(t)], np.int64), key, ids[used], n.astype(np.uint32), follow[part],
+                  log_q[part].astype(np.float16),
+                  t.astype(np.uint32 if len(used) > 65_535 else np.uint16), train[used])
+        yield owner, b"".join(x.tobytes() for x in arrays)
+
+
+def _unpacked(packs: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Per occurrence its key, follower, log10 probability, place among the rows, and
+    whether it is learned from; and the rows."""
+    parts, before = [], 0
+    for pack in packs:
+        keys, rows, tokens = np.frombuffer(pack, np.int64, 3)
+        at, arrays = 24, []
+        for kind, n in ((U64, keys), (np.int64, rows), (np.uint32, keys), (np.uint32, tokens), (np.float16, tokens),
+                        (np.uint32 if rows > 65_535 else np.uint16, tokens), (bool, rows)):
+            arrays.append(np.frombuffer(pack, kind, n, at))
+            at += arrays[-1].nbytes
+        key, ids, n, follow, log_q, text, train = arrays
+        parts.append((np.repeat(key, n), follow, log_q, text.astype(np.int64) + before, train[text], ids))
+        before += len(ids)
+    key, follow, log_q, text, train, ids = (np.concatenate(x) for x in zip(*parts))
+    return key, follow, log_q.astype(float), text, train, ids
 
 
-def _scan(tree, frequent, tokens: int, owners: int):
-    """Per text its score and what its frequent words add to the baseline; per
-    owner the rarer words, as packed arrays."""
+def _scan(tree, words, pairs, owners: int):
+    """Per text what can be said where it is: its length, the score of its first word,
+    and what frequent words and pairs add.  Per owner the other occurrences; owners from
+    ``owners`` on get pairs whose first word is frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, logs = frequent.value
+        (often, often_n), (pair, pair_n) = words.value, pairs.value
         for batch in batches:
-            train, ids = np.asarray(batch.column("train").to_numpy(zero_copy_only=False), bool), batch.column("row")
-            ids = ids.to_numpy()
+            train = np.asarray(batch.column("train").to_numpy(zero_copy_only=False), bool)
+            ids = batch.column("row").to_numpy()
             for piece in pieces(batch.column("text")):
                 own, of = slice(piece.first, piece.last), len(piece.ends)
-                hashes, text = _token_hashes(piece)
-                at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-                known = words[at] == hashes
+                hashes, text, follow = _followers(piece)
+                whole, log_q = tree_scores(tree.value, piece)
                 count = np.bincount(text, minlength=of)
+                first = np.append(True, text[1:] != text[:-1])[:len(text)]
+                score = np.where(count > 0, np.bincount(text[first], log_q[first], of), whole)
+                log_q = np.append(log_q[1:], 0.0)[:len(text)]  # of the word behind each
+                log_q[follow == 0] = 0
+                # what half precision can't hold, of words of many thousand bytes, is added here
+                score += np.bincount(text, np.minimum(log_q + LEAST_LOG, 0), of)
+                log_q = np.maximum(log_q, -LEAST_LOG)
+                at, known = _place(often, hashes)
+                logs = np.bincount(text[known], np.log10(often_n[at[known]] + 0.1), of)
+                behind = known & (follow > 0)
+                n, key = often_n[at[behind]], _pair_hashes(hashes[behind], follow[behind])
+                pull, to = _pull(n), text[behind]
+                score = score - np.bincount(to, np.log10(n + pull), of)
+                scaled = log_q[behind] + np.log10(pull)
+                place, common = _place(pair, key)
+                score += np.bincount(to[common], _log_sum(pair_n[place[common]], scaled[common]), of)
                 yield pa.RecordBatch.from_pydict({
                     "owner": pa.nulls(of, pa.int32()), "row": pa.array(ids[own]), "pack": pa.nulls(of, pa.binary()),
-                    "score": pa.array(tree_scores(tree.value, piece)), "n_tokens": pa.array(count + 1),
-                    "n_known": pa.array(np.bincount(text[known], minlength=of)),
-                    "logs": pa.array(np.bincount(text[known], logs[at[known]], of))})
-                hashes, text = hashes[~known], text[~known]
-                order = np.argsort(hashes)
-                hashes, text = hashes[order], text[order]
-                bounds = [*(((i << 64) // owners) for i in range(1, owners))]
-                cut = np.concatenate([[0], np.searchsorted(hashes, np.array(bounds, U64)), [len(hashes)]])
-                packs, to = [], []
-                for owner in np.flatnonzero(np.diff(cut)):
-                    part = slice(cut[owner], cut[owner + 1])
-                    h, n = _runs(hashes[part])
-                    used, t = np.unique(text[part], return_inverse=True)
-                    packs.append(b"".join([np.array([len(h), len(used), len(t)], np.int64).tobytes(), h.tobytes(),
-                                           ids[own][used].tobytes(), n.astype(np.uint32).tobytes(),
-                                           t.astype(np.uint32 if len(used) > 65_535 else np.uint16).tobytes(),
-                                           train[own][used].tobytes()]))
-                    to.append(int(owner))
-                none = pa.nulls(len(to), pa.float64())
+                    "score": pa.array(score.astype(float)), "n_tokens": pa.array(count + 1),
+                    "n_known": pa.array(np.bincount(text[known], minlength=of)), "logs": pa.array(logs.astype(float))})
+                rare = ~common
+                sent = [*_packs(hashes[~known], follow[~known], log_q[~known], text[~known], ids[own], train[own], owners)]
+                sent += [(owner + owners, pack) for owner, pack in _packs(
+                    key[rare], follow[behind][rare], scaled[rare], to[rare], ids[own], train[own], owners)]
+                none, whole = pa.nulls(len(sent), pa.float64()), pa.nulls(len(sent), pa.int64())
                 yield pa.RecordBatch.from_pydict({
-                    "owner": pa.array(to, pa.int32()), "row": pa.nulls(len(to), pa.int64()),
-                    "pack": pa.array(packs, pa.binary()), "score": none, "n_tokens": pa.nulls(len(to), pa.int64()),
-                    "n_known": pa.nulls(len(to), pa.int64()), "logs": none})
+                    "owner": pa.array([o for o, _ in sent], pa.int32()), "row": whole,
+                    "pack": pa.array([x for _, x in sent], pa.binary()), "score": none, "n_tokens": whole,
+                    "n_known": whole, "logs": none})
     return run
 
 
-def _owned(table: pa.Table) -> pa.Table:
-    """Counts an owner's words over all texts and sums their logarithms per text."""
-    parts = []
-    for pack in table.column("pack").to_pylist():
-        words, rows, tokens = np.frombuffer(pack, np.int64, 3)
-        at, arrays = 24, []
-        for kind, n in ((U64, words), (np.int64, rows), (np.uint32, words),
-                        (np.uint32 if rows > 65_535 else np.uint16, tokens), (bool, rows)):
-            arrays.append(np.frombuffer(pack, kind, n, at))
-            at += arrays[-1].nbytes
-        h, ids, n, text, train = arrays
-        first = np.cumsum(n, dtype=np.int64) - n
-        parts.append((h, np.add.reduceat(train[text].astype(np.int64), first), n, text, ids))
-    order = np.argsort(every := np.concatenate([p[0] for p in parts]))
-    new = np.concatenate([[True], np.diff(every[order]) != 0])
-    group = np.empty(len(every), np.int64)
-    group[order] = np.cumsum(new) - 1
-    seen = np.bincount(group, np.concatenate([p[1] for p in parts]))[group]
-    at, ids, known, logs = 0, [], [], []
-    for h, _, n, text, rows in parts:
-        c = np.repeat(seen[at:at + len(h)], n)
-        at += len(h)
-        ids.append(rows)
-        known.append(np.bincount(text[c > 0], minlength=len(rows)))
-        logs.append(np.bincount(text, np.log10(c + 0.1), len(rows)))
-    return pa.table({"row": np.concatenate(ids), "n_known": np.concatenate(known), "logs": np.concatenate(logs)})
+def _owned(owners: int):
+    """Counts an owner's words and what follows them over all texts, keeps the contexts
+    that pass the test, and sums scores and logarithms per text."""
+    def run(table: pa.Table) -> pa.Table:
+        key, follow, log_q, text, train, ids = _unpacked(table.column("pack").to_pylist())
+        size = len(ids)
+        key = np.unique(key, return_inverse=True)[1]
+        pair = np.unique((key << 32) | follow, return_inverse=True)[1]
+        both = np.bincount(pair, train)[pair]
+        if table.column("owner")[0].as_py() >= owners:  # the frequent first word is accounted for where the text is
+            score = np.bincount(text, _log_sum(both, log_q), size)
+            return pa.table({"row": ids, "n_known": np.zeros(size, np.int64), "logs": np.zeros(size), "score": score})
+        seen = np.bincount(key, train)[key]
+        others = np.maximum(seen - 1, 0)
+        pull = _pull(others)
+        gain = np.log(10) * (_log_sum(both - 1, log_q + np.log10(pull)) - np.log10(others + pull) - log_q)
+        kept_here = np.bincount(key, gain * (train & (follow > 0)))[key] >= GAIN
+        pull = _pull(seen)
+        score = np.where(kept_here, _log_sum(both, log_q + np.log10(pull)) - np.log10(seen + pull), log_q) * (follow > 0)
+        return pa.table({"row": ids, "n_known": np.bincount(text[seen > 0], minlength=size),
+                         "logs": np.bincount(text, np.log10(seen + 0.1), size), "score": np.bincount(text, score, size)})
+    return run
 
 
 def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -271,7 +360,18 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + texts, distinct + (texts > 0)
     often = words.where(F.col("n") >= max(1.0, FREQUENT * total)).toArrow()
-    often = sorted(zip(often["key"].to_numpy().view(U64).tolist(), often["n"].to_pylist())) or [(0, 0)]
+    context = docs.sparkSession.sparkContext
+
+    def table(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(found["key"].to_numpy().view(U64))
+        key, n = found["key"].to_numpy().view(U64)[order], found["n"].to_numpy()[order].astype(float)
+        return (key, n) if len(key) else (np.zeros(1, U64), np.zeros(1))
+
+    frequent = table(often)
+    both = frequent[0][frequent[1] >= FREQUENT_PAIR * total]
+    both = both if len(both) else np.zeros(1, U64)
+    pairs = (learn.mapInArrow(lambda b: _counts(b, _pairs_of(both)), pair).groupBy("key").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= max(1.0, FREQUENT_PAIR * total)).toArrow())
 
     grams = learn.mapInArrow(lambda b: _counts(b, _contexts), pair).groupBy("key").agg(F.sum("n").alias("n"))
     parts = grams.select("n", F.col("key").bitwiseAND(255).alias("symbol"), F.explode(F.array(*[
@@ -284,17 +384,16 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     found = [(r.size, r.context, r.total, [tuple(x) for x in r.next])
              for r in contexts.where(F.col("total") >= LEAST * symbols)
              .select(F.col("size").alias("size"), "context", "total", "next").collect()]
-    context = docs.sparkSession.sparkContext
     tree = context.broadcast(grow_tree(found))
-    frequent = context.broadcast((np.array([w for w, _ in often], U64), np.log10(np.array([n for _, n in often]) + 0.1)))
+    frequent, pairs = context.broadcast(frequent), context.broadcast(table(pairs))
 
     owners = max(1, -(-total // TOKENS_A_TASK))
     keyed = rows.select(F.xxhash64("key", "text").alias("row"), "text", "train")
-    scanned = keyed.mapInArrow(_scan(tree, frequent, total, owners),
+    scanned = keyed.mapInArrow(_scan(tree, frequent, pairs, owners),
                                "owner int, row long, pack binary, score double, n_tokens long, n_known long, logs double")
     scanned = kept(scanned)
     rare = (scanned.where("owner IS NOT NULL").select("owner", "pack").groupBy("owner")
-            .applyInArrow(_owned, "row long, n_known long, logs double"))
+            .applyInArrow(_owned(owners), "row long, n_known long, logs double, score double"))
     sums = (scanned.where("owner IS NULL").select("row", "score", "n_tokens", "n_known", "logs", F.lit(1).alias("copies"))
             .unionByName(rare, allowMissingColumns=True).groupBy("row")
             .agg(F.sum("score").alias("score"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),

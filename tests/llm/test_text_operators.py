@@ -9,6 +9,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,6 +208,49 @@ def test_scores_of_the_suffix_tree(docs, texts, none):
     assert not suffix_tree.score_texts(none, F.lit(True)).count()
 
 
+def test_word_contexts_match_a_plain_count():
+    """Two packs of one owner, with made-up words and byte probabilities."""
+    rng = np.random.default_rng(3)
+    parts = []
+    for first in (0, 5):
+        n = 300
+        parts.append((rng.integers(1, 9, n).astype(np.uint64), rng.integers(0, 4, n).astype(np.uint32),
+                      -rng.integers(1, 5000, n) / 1024, np.sort(rng.integers(0, 5, n)),
+                      np.arange(first, first + 5), np.arange(first, first + 5) % 3 != 0))
+    packs = [pack for part in parts for _, pack in suffix_tree._packs(*part, 1)]
+    for owner in (0, 1):
+        found = suffix_tree._owned(1)(pa.table({"owner": [owner] * len(packs), "pack": packs})).to_pylist()
+        rows = [(k, f, q, ids[t], train[t]) for keys, follow, log_q, text, ids, train in parts
+                for k, f, q, t in zip(keys, follow, log_q, text)]
+        seen = collections.Counter(k for k, *_, train in rows if train)
+        both = collections.Counter((k, f) for k, f, *_, train in rows if train)
+        pull = lambda n: suffix_tree.PULL_WORD * max(n, 1) ** suffix_tree.PULL_GROWTH
+        gain, score = collections.Counter(), collections.Counter()
+        for k, f, q, _, train in rows:
+            if train and f:
+                n, p = pull(seen[k] - 1), 10 ** q
+                gain[k] += math.log((both[k, f] - 1 + n * p) / (seen[k] - 1 + n) / p)
+        for k, f, q, row, _ in rows:
+            if owner:
+                score[row] += math.log10(both[k, f] + 10 ** q)
+            elif f:
+                n = pull(seen[k])
+                score[row] += math.log10((both[k, f] + n * 10 ** q) / (seen[k] + n)) if gain[k] >= suffix_tree.GAIN else q
+        assert {r["row"]: pytest.approx(r["score"], rel=1e-3) for r in found} == {i: score[i] for i in range(10)}
+
+
+def test_word_contexts_foretell_texts_not_learned_from(spark):
+    """Made-up sentences in which each word fixes the next; the last texts keep to that or don't."""
+    words = [f"w{i * 7919 % 1000:03d}" for i in range(200)]
+    texts = [" ".join(words[i % 150:i % 150 + 40]) for i in range(300)]
+    texts += [" ".join(words[20:50]), " ".join(sorted(words[20:50])), None, "", "x" * 5_000_000]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(suffix_tree.score_texts(frame, F.col("doc_id") < 300))
+    assert found[300].score > found[301].score and found[300].score > found[300].base_score
+    assert found[302].score == pytest.approx(found[303].score)
+    assert math.isfinite(found[304].score)
+
+
 def test_tokens_equal_the_library(docs, texts, none):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
