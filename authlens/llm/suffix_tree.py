@@ -5,7 +5,7 @@ A text is the sequence of its lower-cased words.  The tree has two parts.
 Near the root, contexts are bytes: each word is spelled byte by byte and closed by a
 space or the end, so that words never seen before get a sensible probability too.  A
 context is the text just before a symbol, up to ``DEPTH`` bytes long.  It is kept if it
-occurs with at least the probability ``LEAST`` and if what follows it diverges from what
+occurs at least ``LEAST`` times per byte of text and if what follows it diverges from what
 follows the context without its first byte: their relative entropy times its count must
 reach ``GAIN`` nats.  A kept context's suffixes and prefixes are kept too, so this part
 is also an automaton whose state is the longest kept suffix of the text so far.  At most
@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authlens.llm.shared import kept
+from authlens.llm.shared import written
 from authlens.llm.text_arrays import END, LOWER, NOT_SPACE, U64, Piece, byte_prefix, mixed, pieces, span_hash
 
 DEPTH = 5
@@ -275,7 +275,7 @@ def _unpacked(packs: list[bytes]) -> tuple[np.ndarray, ...]:
 
 def _scan(tree, words, pairs, owners: int):
     """Per text what can be said where it is: its length, the score of its first word,
-    and what frequent words and pairs add.  Per owner the other occurrences; owners from
+    and what frequent words and pairs add; owners below 0 pass these on.  Per owner the other occurrences; owners from
     ``owners`` on get pairs whose first word is frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (often, often_n), (pair, pair_n) = words.value, pairs.value
@@ -304,13 +304,13 @@ def _scan(tree, words, pairs, owners: int):
                 place, common = _place(pair, key)
                 score += np.bincount(to[common], _log_sum(pair_n[place[common]], scaled[common]), of)
                 yield pa.RecordBatch.from_pydict({
-                    "owner": pa.nulls(of, pa.int32()), "row": pa.array(ids[own]), "pack": pa.nulls(of, pa.binary()),
+                    "owner": pa.array((-1 - ids[own] % owners).astype(np.int32)), "row": pa.array(ids[own]), "pack": pa.nulls(of, pa.binary()),
                     "score": pa.array(score.astype(float)), "n_tokens": pa.array(count + 1),
                     "n_known": pa.array(np.bincount(text[known], minlength=of)), "logs": pa.array(logs.astype(float))})
                 rare = ~common
                 sent = [*_packs(hashes[~known], follow[~known], log_q[~known], text[~known], ids[own], train[own], owners)]
                 sent += [(owner + owners, pack) for owner, pack in _packs(
-                    key[rare], follow[behind][rare], scaled[rare], to[rare], ids[own], train[own], owners)]
+                    key[rare], np.ones(int(rare.sum()), np.uint32), scaled[rare], to[rare], ids[own], train[own], owners)]
                 none, whole = pa.nulls(len(sent), pa.float64()), pa.nulls(len(sent), pa.int64())
                 yield pa.RecordBatch.from_pydict({
                     "owner": pa.array([o for o, _ in sent], pa.int32()), "row": whole,
@@ -323,14 +323,17 @@ def _owned(owners: int):
     """Counts an owner's words and what follows them over all texts, keeps the contexts
     that pass the test, and sums scores and logarithms per text."""
     def run(table: pa.Table) -> pa.Table:
+        if table.column("owner")[0].as_py() < 0:
+            return table.select(["row", "score", "n_tokens", "n_known", "logs"]).append_column("copies", pa.array(np.ones(len(table), int)))
         key, follow, log_q, text, train, ids = _unpacked(table.column("pack").to_pylist())
         size = len(ids)
+        none = {"n_tokens": np.zeros(size, int), "copies": np.zeros(size, int)}
         key = np.unique(key, return_inverse=True)[1]
         pair = np.unique((key << 32) | follow, return_inverse=True)[1]
         both = np.bincount(pair, train)[pair]
         if table.column("owner")[0].as_py() >= owners:  # the frequent first word is accounted for where the text is
             score = np.bincount(text, _log_sum(both, log_q), size)
-            return pa.table({"row": ids, "n_known": np.zeros(size, np.int64), "logs": np.zeros(size), "score": score})
+            return pa.table({"row": ids, "n_known": np.zeros(size, int), "logs": np.zeros(size), "score": score, **none})
         seen = np.bincount(key, train)[key]
         others = np.maximum(seen - 1, 0)
         pull = _pull(others)
@@ -339,7 +342,7 @@ def _owned(owners: int):
         pull = _pull(seen)
         score = np.where(kept_here, _log_sum(both, log_q + np.log10(pull)) - np.log10(seen + pull), log_q) * (follow > 0)
         return pa.table({"row": ids, "n_known": np.bincount(text[seen > 0], minlength=size),
-                         "logs": np.bincount(text, np.log10(seen + 0.1), size), "score": np.bincount(text, score, size)})
+                         "logs": np.bincount(text, np.log10(seen + 0.1), size), "score": np.bincount(text, score, size), **none})
     return run
 
 
@@ -353,9 +356,9 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     """
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     learn = rows.where("train").select("text")
-    texts = learn.count()
+    texts, size = learn.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     pair = "key long, n long"
-    words = kept(learn.mapInArrow(lambda b: _counts(b, lambda p: _token_hashes(p)[0]), pair)
+    words = written(learn.mapInArrow(lambda b: _counts(b, lambda p: _token_hashes(p)[0]), pair)
                  .groupBy("key").agg(F.sum("n").alias("n")))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + texts, distinct + (texts > 0)
@@ -379,10 +382,8 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         for k in range(DEPTH + 1)])).alias("c"))
     contexts = (parts.groupBy("c.size", "c.context", "symbol").agg(F.sum("n").alias("n"))
                 .groupBy("size", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next")))
-    contexts = kept(contexts)
-    symbols = contexts.where("size = 0").agg(F.sum("total")).first()[0] or 0
     found = [(r.size, r.context, r.total, [tuple(x) for x in r.next])
-             for r in contexts.where(F.col("total") >= LEAST * symbols)
+             for r in contexts.where(F.col("total") >= LEAST * size)
              .select(F.col("size").alias("size"), "context", "total", "next").collect()]
     tree = context.broadcast(grow_tree(found))
     frequent, pairs = context.broadcast(frequent), context.broadcast(table(pairs))
@@ -391,13 +392,9 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     keyed = rows.select(F.xxhash64("key", "text").alias("row"), "text", "train")
     scanned = keyed.mapInArrow(_scan(tree, frequent, pairs, owners),
                                "owner int, row long, pack binary, score double, n_tokens long, n_known long, logs double")
-    scanned = kept(scanned)
-    rare = (scanned.where("owner IS NOT NULL").select("owner", "pack").groupBy("owner")
-            .applyInArrow(_owned(owners), "row long, n_known long, logs double, score double"))
-    sums = (scanned.where("owner IS NULL").select("row", "score", "n_tokens", "n_known", "logs", F.lit(1).alias("copies"))
-            .unionByName(rare, allowMissingColumns=True).groupBy("row")
-            .agg(F.sum("score").alias("score"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-                 F.sum("logs").alias("logs"), F.sum("copies").alias("copies")))
+    sums = (scanned.groupBy("owner").applyInArrow(
+        _owned(owners), "row long, score double, n_tokens long, n_known long, logs double, copies long").groupBy("row")
+        .agg(*[F.sum(c).alias(c) for c in ("score", "n_tokens", "n_known", "logs", "copies")]))
     scale = float(np.log10(total + 0.1 * (distinct + 1)))
     each = lambda c: (F.col(c) / F.col("copies"))  # repeated rows share a row id
     names = rows.select("key", "train", F.xxhash64("key", "text").alias("row"))
