@@ -30,7 +30,7 @@ def broken_rules(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         keys, allowed = RULES[name]
         row = lambda rows, rule: rows.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), F.lit(rule).alias("rule"))
-        repeated = df.groupBy(*keys).count().where("count > 1").select(*[F.col(k).alias(f"_{k}") for k in keys])
+        repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*[F.col(k).alias(f"_{k}") for k in keys])
         same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
         found.append(row(df.join(repeated, same, "left_semi"), "unique"))
         found += [row(df.where(~F.coalesce(F.col(c).isin(*values), F.lit(False))), c) for c, values in allowed.items()]
