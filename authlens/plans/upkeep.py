@@ -24,6 +24,7 @@ from authlens.sources.days import DayTable
 from authlens.sources.store import TableStore, new_rows
 
 IDLE_TIMEOUT = timedelta(minutes=60)
+HELD_REPEATS = 3_000_000  # ids of removed events that each executor can hold, in about 200 MB
 
 
 def run_expire_idle_sessions(store: TableStore, as_of: datetime, timeout: timedelta = IDLE_TIMEOUT) -> int:
@@ -54,9 +55,14 @@ FROM s
 def run_remove_repeated_events(store: TableStore) -> None:
     """Replaces ``auth_events`` by its cleaned version and adds the removed rows, with
     the id of the row that stayed, to ``auth_events_repeated``, both at once.  A second
-    run finds nothing to remove."""
+    run finds nothing to remove.
+
+    Repeats are few beside the events, so their ids go to where the events are read,
+    and whole events are not shuffled; only more than ``HELD_REPEATS`` are joined by a shuffle."""
     events = store.read("auth_events")
     repeated = upkeep.repeated_events(events).checkpoint()
+    if repeated.count() <= HELD_REPEATS:
+        repeated = F.broadcast(repeated)
     with store.job() as job:
         job.replace("auth_events", events.join(repeated.select("id"), "id", "left_anti").select(events.columns))
         job.add("auth_events_repeated", events.join(repeated, "id"))

@@ -53,6 +53,24 @@ def test_repeats_are_removed_once(spark, odd_dir, scratch_dir):
     assert sorted_rows(store.read("auth_events")) == once and store.read("auth_events_repeated").count() == gone.count()
 
 
+def test_removing_repeats_shuffles_no_whole_events(spark, odd_dir, scratch_dir):
+    class Recorded(TableStore):
+        plans = []
+
+        def write(self, name, df, *args, **kwargs):
+            self.plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().write(name, df, *args, **kwargs)
+
+    store = Recorded(spark, f"{scratch_dir}/store", tables=odd_dir)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the tables were large
+    try:
+        upkeep.run_remove_repeated_events(store)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(store.plans) == 2 and not [p for p in store.plans if "Exchange hashpartitioning" in p]
+
+
 def test_idle_sessions_expire_once(spark, odd_dir, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/store", tables=odd_dir)
     found = []
