@@ -131,6 +131,13 @@ def test_banded_distance(spark):
     assert df.where(close != (F.levenshtein("a", "b") <= 2)).count() == 0 < df.where(close).count()
 
 
+def test_texts_are_compared_whole(spark):
+    rows = [("naïve 😀 text", "naive 😀 text", 1, True), ("one line", "on lime", 1, False), ("one line", "on lime", 2, True), ("", "", 0, True)]
+    df = spark.createDataFrame(rows, "a string, b string, allowed int, close boolean")
+    close = line_dedup.within_edits(F.col("a"), F.col("b"), 2, F.col("allowed"))
+    assert df.where(close == F.col("close")).count() == len(rows)
+
+
 def test_repeated_lines_go(spark, none):
     line = "a line that is long enough to be compared with all others"
     rows = [(1, line + "\nshort\nshort"), (2, "new\n" + line), (3, line[:9] + "X" + line[9:] + "\nlast"),
