@@ -24,7 +24,7 @@ from authlens.sources.days import DayTable
 from authlens.sources.store import TableStore, new_rows
 
 IDLE_TIMEOUT = timedelta(minutes=60)
-HELD_REPEATS = 3_000_000  # ids of removed events that each executor can hold, in about 200 MB
+HELD_REPEATS = 3_000_000  # ids of removed events that are sent to every executor at most
 
 
 def run_expire_idle_sessions(store: TableStore, as_of: datetime, timeout: timedelta = IDLE_TIMEOUT) -> int:
