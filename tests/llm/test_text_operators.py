@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -246,6 +247,25 @@ def test_word_contexts_match_a_plain_count():
         assert {r["row"]: pytest.approx(r["score"], rel=1e-3) for r in found} == {i: score[i] for i in range(10)}
 
 
+def test_owned_words_are_scored_range_by_range():
+    """Packs of one owner, with made-up words: the same sums in ranges of any size, in little memory."""
+    rng = np.random.default_rng(4)
+    n, rows = 1_000_000, np.arange(2_000)
+    packs = [pack for _ in range(2) for _, pack in suffix_tree._packs(
+        rng.integers(0, 2**64, 50_000, dtype=np.uint64)[rng.integers(0, 50_000, n)], rng.integers(0, 4, n).astype(np.uint32),
+        -rng.random(n), np.sort(rng.integers(0, 2_000, n)), rows, rows % 3 != 0, 1)]
+    table = pa.table({"owner": [0] * len(packs), "pack": packs})
+    whole = suffix_tree._owned(1, 10 * n)(table)
+    tracemalloc.start()
+    parts = suffix_tree._owned(1, n // 10)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * n
+    assert parts.column("n_known").equals(whole.column("n_known"))
+    for name in ("score", "logs"):
+        assert np.allclose(parts.column(name), whole.column(name), rtol=1e-12)
+
+
 def test_word_contexts_foretell_texts_not_learned_from(spark):
     """Made-up sentences in which each word fixes the next; the last texts keep to that or don't."""
     words = [f"w{i * 7919 % 1000:03d}" for i in range(200)]
