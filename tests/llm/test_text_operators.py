@@ -123,6 +123,37 @@ def test_groups_of_near_copies(docs, texts, none, width, percent):
     assert not jaccard_join.group_near_copies(none).count()
 
 
+def test_bitmaps_differ_in_no_more_bits_than_their_sets():
+    rng = np.random.default_rng(6)
+    sets = [rng.integers(0, 2**64, n, dtype=np.uint64) for n in (0, 1, 40, 147, 0, 700)]
+    sets += [np.concatenate([sets[3][k:], sets[5][:k]]) for k in (1, 8, 60)] + [sets[0]]
+    bits = jaccard_join.bitmaps(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            apart, flipped = len(np.setxor1d(a, b)), int(np.bitwise_count(x ^ y).sum())
+            assert flipped <= apart and (apart - flipped) % 2 == 0
+    assert np.bitwise_count(bits[3] ^ bits[8]).sum() > 80  # 120 elements apart
+
+
+def test_texts_too_far_apart_to_link_never_become_pairs(spark, monkeypatch):
+    """Made-up versions of one text: all share passages, few are close enough to link."""
+    draw = random.Random(12)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(120):
+        words = list(base)
+        for at in draw.sample(range(150), 9):
+            words[at] = f"x{draw.randrange(10**9)}"
+        texts.append(" ".join(words))
+    texts += [texts[0] + " end", texts[7] + " end"]
+    made, write = [], jaccard_join.written
+    monkeypatch.setattr(jaccard_join, "written", lambda df: made.append(write(df)) or made[-1])
+    importable(spark)
+    found = by_id(jaccard_join.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].component for i in range(122)] == [*range(120), 0, 7]
+    assert sum(df.count() for df in made if df.columns == ["a", "b"]) < 122
+
+
 def test_banded_distance(spark):
     draw = random.Random(3)
     word = lambda: "".join(draw.choice("abé") for _ in range(draw.randrange(9)))
