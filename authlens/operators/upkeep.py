@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlens.functions.timewin import instant, ts
@@ -39,14 +39,13 @@ def repeated_events(events: DataFrame) -> DataFrame:
 
     Two rows are one event when they agree in all columns but those of storage, null
     with null.  Rows without a time are never repeats.  Rows are compared by two 64-bit
-    hashes, so no text is shuffled; each event's first row is found map-side.
+    hashes, so no text is shuffled, and ``events`` is read once.
     """
     cells = [c for name in events.columns if name not in STORAGE_COLUMNS for c in (F.col(name), F.col(name).isNull())]
     rows = events.where(F.col("timestamp").isNotNull()).select(
         "id", "created_at", F.xxhash64(*cells).alias("h"), F.xxhash64(F.lit(1), *cells[::-1]).alias("g"))
-    first = rows.groupBy("h", "g").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("created_at", "id")).alias("first"))
-    return (rows.join(first.where("n > 1").select("h", "g", F.col("first.id").alias("kept_id")), ["h", "g"])
-            .where(F.col("id") != F.col("kept_id")).select("id", "kept_id"))
+    kept = F.first("id").over(Window.partitionBy("h", "g").orderBy("created_at", "id"))
+    return rows.select("id", kept.alias("kept_id")).where(F.col("id") != F.col("kept_id"))
 
 
 def remove_repeated_events(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions.timewin import look_back
 from authlens.operators import access, lockouts, security
+from authlens.operators import upkeep as repairs
 from authlens.plans import TABLES_AS_OF, dashboard, exports, upkeep
 from authlens.plans.sqltext import render, timestamp_columns, utc_naive
 from authlens.schemas import API_ACCESS_LOGS, AUTH_EVENTS
@@ -71,6 +72,27 @@ def test_removing_repeats_shuffles_no_whole_events(spark, odd_dir, scratch_dir):
     assert len(store.plans) == 2 and not [p for p in store.plans if "Exchange hashpartitioning" in p]
 
 
+def test_repeats_are_found_in_one_read(spark, odd_dir):
+    plan = repairs.repeated_events(read_table(spark, odd_dir, "auth_events"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
+
+
+def test_odd_rows_among_repeats(spark):
+    """Made-up events: ids stored twice, rows without an id, a time or a user, and no rows at all."""
+    def found(*rows):
+        events = frame(spark, AUTH_EVENTS, [dict(zip(("id", "created_at", "timestamp", "user_id"), row)) for row in rows])
+        return sorted((r.id, r.kept_id) for r in repairs.repeated_events(events).collect())
+
+    soon, late = NOON + timedelta(minutes=1), NOON + timedelta(minutes=2)
+    assert found() == []
+    assert found((1, NOON, NOON, "ann"), (1, NOON, NOON, "ann")) == []
+    assert found((1, NOON, NOON, "ann"), (1, late, NOON, "ann"), (2, soon, NOON, "ann"), (2, soon, NOON, "ann")) == [(2, 1), (2, 1)]
+    assert found((3, NOON, NOON, None), (4, None, NOON, None), (5, None, NOON, None), (6, NOON, NOON, "")) == [(3, 4), (5, 4)]
+    assert found((7, NOON, None, "bo"), (8, soon, None, "bo")) == []
+    assert found((None, NOON, NOON, "cy"), (9, soon, NOON, "cy")) == []
+    assert found((9, NOON, NOON, "cy"), (None, soon, NOON, "cy"), (10, soon, NOON, "cy")) == [(10, 9)]
+
+
 def test_idle_sessions_expire_once(spark, odd_dir, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/store", tables=odd_dir)
     found = []
