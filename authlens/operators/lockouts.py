account_lockouts: sign-ins are replayed as columns, not user by user

Symptom: Most of the CPU time went into Python that handled each account's hour of sign-ins by itself, though most hold one sign-in.
Evidence: On 1.2 million events 481 CPU seconds a GB, 328 of them in Python and 146 in the JVM; 933,176 such hours gave 79 lockouts.
Fix: Sign-ins are sorted instead of gathered in lists. Whole batches are thinned out at once, then searched at once for enough failures in a row; only those are walked one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 785 -> 224 s, shuffle 0.42 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 3464 -> 639 s, shuffle 2.57 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 92 -> 19 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 483 -> 208 s, shuffle 0.38 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 117 -> 101 MB.

@@ -3,10 +3,9 @@ a while, during which its sign-ins are ignored.
 
 A lockout depends on all earlier ones of the same user, but a busy user's events must
 not go through one task in order.  So each user's events are cut into spans of time.
-A task reduces a span to where runs of enough failures begin and end, the failures it
-begins with and those it ends with.  That is all that matters to whatever state the
-user is in when the span begins, and it is small where failures are rare.  The spans'
-summaries are then walked in order, user by user.
+Of a span, only the failures that can be part of a long enough row are passed on, and
+a success where one ends such a row; that is little where failures are rare.  What is
+left of a user's events is then replayed in order.
 """
 
 from __future__ import annotations
@@ -20,38 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Times are microseconds.  ``starts`` and ``locks``: first and last failure of every
-#: run of ``max_attempts``; ``head`` and ``tail``: the failures before the first success
-#: and after the last one, as far as they can matter.
-SUMMARY = ("user_id string, span long, starts array<bigint>, locks array<bigint>, head array<bigint>, "
-           "tail array<bigint>, only_failures boolean")
 
+def needed(begins: np.ndarray, failed: np.ndarray, attempts: int) -> np.ndarray:
+    """Which events a replay needs.  ``begins`` marks the first event of each span.
 
-def summarize(times: np.ndarray, failed: np.ndarray, attempts: int) -> tuple:
-    """The summary of one span's events in order."""
-    successes = np.flatnonzero(~failed)
-    row = np.cumsum(failed) - np.maximum.accumulate(np.where(failed, 0, np.cumsum(failed)))  # failures in a row
-    ends = np.flatnonzero(row >= attempts)
-    head = times[:successes[0] if len(successes) else len(times)]
-    tail = times[successes[-1] + 1 if len(successes) else 0:]
-    return times[ends - attempts + 1], times[ends], head[:attempts - 1], tail[-(attempts - 1):], not len(successes)
-
-
-def walk(state: tuple[int, int], span: dict, attempts: int, lockout: int) -> tuple[tuple[int, int], list[int]]:
-    """State after a span, and the times at which the account was locked.  A state is
-    the number of failures in a row and until when the account is locked."""
-    count, until = state
-    found: list[int] = []
-    if count and len(span["head"]) >= attempts - count:  # failures before the span count too
-        found.append(span["head"][attempts - count - 1])
-        count, until = 0, found[-1] + lockout
-    elif count and span["only_failures"]:
-        return (count + len(span["head"]), until), found
-    starts, locks = span["starts"], span["locks"]
-    while (at := int(np.searchsorted(starts, until))) < len(starts):
-        found.append(locks[at])
-        until = found[-1] + lockout
-    return (sum(t >= until for t in span["tail"]), until), found
+    Failures in a row are needed if they are ``attempts`` or more, or if the row may go
+    on in the span before or after.  One success is needed behind them, and one where a
+    span begins with successes."""
+    edge = np.flatnonzero(begins | np.append(True, failed[1:] != failed[:-1])[:len(failed)])
+    size = np.diff(np.append(edge, len(failed)))
+    first = begins[edge]
+    last = np.append(first[1:], True)[:len(first)]
+    kept = failed[edge] & (first | last | (size >= attempts))
+    behind = np.append(False, kept[:-1])[:len(kept)]
+    count = np.where(failed[edge], kept * size, first | behind)
+    return np.arange(len(failed)) - np.repeat(edge, size) < np.repeat(count, size)
 
 
 def account_lockouts(events: DataFrame, max_attempts: int = 5, lockout: timedelta = timedelta(minutes=15),
@@ -66,36 +48,34 @@ def account_lockouts(events: DataFrame, max_attempts: int = 5, lockout: timedelt
     if max_attempts < 2:
         raise ValueError("max_attempts must be 2 or more")
     length, pause = (t // timedelta(microseconds=1) for t in (span, lockout))
-    at = F.unix_micros("timestamp")
-    spans = (events.where(F.col("status").isin("success", "failure") & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-             .select("user_id", F.floor(at / length).cast("long").alias("span"),
-                     F.struct(at.alias("at"), "id", (F.col("status") == "failure").alias("failed")).alias("event"))
-             .groupBy("user_id", "span").agg(F.array_sort(F.collect_list("event")).alias("events"))
-             .select("user_id", "span", "events.at", "events.failed"))
+    order = ["user_id", "at", "id", "failed"]
+    signins = (events.where(F.col("status").isin("success", "failure") & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+               .select("user_id", F.unix_micros("timestamp").alias("at"), "id", (F.col("status") == "failure").alias("failed")))
 
-    def reduce_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            times, failed = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("at", "failed"))
-            bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("at")).to_numpy())])
-            found = [summarize(times[a:b], failed[a:b], max_attempts) for a, b in zip(bounds, bounds[1:])]
-            if found:
-                arrays = [pa.array(list(column), pa.list_(pa.int64())) for column in list(zip(*found))[:4]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("user_id"), batch.column("span"), *arrays, pa.array([f[4] for f in found])],
-                    ["user_id", "span", "starts", "locks", "head", "tail", "only_failures"])
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # a span that goes on in the next batch counts as two
+            user, spans = batch.column("user_id"), batch.column("at").to_numpy() // length
+            other = pc.not_equal(user[1:], user[:-1]).to_numpy(zero_copy_only=False) | (spans[1:] != spans[:-1])
+            failed = batch.column("failed").to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(needed(np.append(True, other)[:len(batch)], failed, max_attempts)))
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        user, state = None, (0, 0)
+        before, user, until = [], None, 0
         for batch in batches:
-            users, locked = [], []
-            for row in batch.to_pylist():
-                if row["user_id"] != user:
-                    user, state = row["user_id"], (0, -2**62)
-                state, found = walk(state, row, max_attempts, pause)
-                users += [user] * len(found)
-                locked += found
+            rows = pa.Table.from_batches([*before, batch]).combine_chunks()
+            before = rows.slice(max(0, len(rows) - max_attempts + 1)).to_batches()
+            failures = np.cumsum(np.append(0, rows["failed"].to_numpy()))
+            first = np.flatnonzero(failures[max_attempts:] - failures[:-max_attempts] == max_attempts)
+            begin, end = rows.take(first), rows.take(first + max_attempts - 1)
+            found = []
+            for one, start, last, at in zip(*(x.to_pylist() for x in (begin["user_id"], begin["at"], end["user_id"], end["at"]))):
+                if one == last and (one != user or start >= until):
+                    user, until = one, at + pause
+                    found.append((user, at))
+            users, locked = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_pydict({"user_id": pa.array(users, pa.string()), "at": pa.array(locked, pa.int64())})
 
-    return (spans.mapInArrow(reduce_spans, SUMMARY).repartition("user_id").sortWithinPartitions("user_id", "span")
+    return (signins.repartition("user_id", F.floor(F.col("at") / length)).sortWithinPartitions(*order)
+            .mapInArrow(thin_out, signins.schema).repartition("user_id").sortWithinPartitions(*order)
             .mapInArrow(replay, "user_id string, at long")
             .select("user_id", F.timestamp_micros("at").alias("locked_at"), F.timestamp_micros(F.col("at") + pause).alias("locked_until")))

@@ -145,6 +145,45 @@ def test_lockouts(spark, attempts, pause, span):
     assert len(want) > 20
 
 
+def test_lockouts_across_batches(spark):
+    """Made-up users; Python gets so few rows at a time that most rows of failures are cut."""
+    draw = random.Random(1)
+    minute = timedelta(minutes=1)
+    events = [(NOON + draw.randrange(300) * minute, n, draw.choice(["ann", "bo"]), draw.random() < 0.8) for n in range(400)]
+    rows = [{"id": n, "timestamp": at, "user_id": user, "status": "failure" if failed else "success"} for at, n, user, failed in events]
+    most = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = [(r.user_id, r.locked_at) for r in lockouts.account_lockouts(frame(spark, AUTH_EVENTS, rows)).collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", most)
+    want = [(user, at.replace(tzinfo=None)) for user, at, _ in plain_lockouts(events, 5, 15 * minute)]
+    assert sorted(found) == want and len(want) > 10
+
+
+def test_odd_rows_among_lockouts(spark):
+    """Made-up events: ids stored twice or missing, sign-ins at one time, an empty user name, and no rows at all."""
+    def found(*rows):
+        events = [{"id": n, "timestamp": NOON + timedelta(seconds=s), "user_id": user, "status": status} for n, s, user, status in rows]
+        return [(r.user_id, (r.locked_at - NOON.replace(tzinfo=None)).seconds)
+                for r in lockouts.account_lockouts(frame(spark, AUTH_EVENTS, events)).collect()]
+
+    fail = lambda *at, user="", ids=7: [(ids, s, user, "failure") for s in at]
+    assert found() == []
+    assert found(*fail(0, 0, 1, 1, 2)) == [("", 2)]  # stored twice counts twice
+    assert found(*fail(0, 1, 2, 3, user=None), *fail(4)) == []
+    assert found(*fail(0, 1, 2, 3, 4, ids=None)) == [("", 4)]
+    assert found(*fail(0, 1, 2, 3, 4), (7, 4, "", "success")) == []  # at one time and id, the success comes first
+    assert found(*fail(0, 1, 2, 3, 4), (8, 4, "", "success")) == [("", 4)]
+    assert found(*fail(0, 1, 2, 3), (None, 4, "", "success"), *fail(4)) == []
+
+
+def test_lockouts_gather_no_lists(spark, odd_dir):
+    """However many sign-ins an account has in a span, no row holds them all."""
+    plan = upkeep.account_lockouts(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_endpoint_patterns(spark):
     paths = {"/api/alerts/17/resolve?x=1": "/api/alerts/:id/resolve", "/a/1/2/": "/a/:id/:id/", "/v2/x9/9": "/v2/x9/:id",
              "/9\n": "/9\n", "12/3": "12/:id", "?a=/1": ""}
