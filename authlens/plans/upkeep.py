@@ -58,14 +58,17 @@ def run_remove_repeated_events(store: TableStore) -> None:
     run finds nothing to remove.
 
     Repeats are few beside the events, so their ids go to where the events are read,
-    and whole events are not shuffled; only more than ``HELD_REPEATS`` are joined by a shuffle."""
+    and whole events are not shuffled; only more than ``HELD_REPEATS`` are joined by a shuffle.
+    Ids grow as events are stored, so what was cleaned before isn't read again for the
+    removed rows: its files hold none of their ids."""
     events = store.read("auth_events")
     repeated = upkeep.repeated_events(events).checkpoint()
-    if repeated.count() <= HELD_REPEATS:
+    count, lowest, highest = repeated.agg(F.count("*"), F.min("id"), F.max("id")).first()
+    if count <= HELD_REPEATS:
         repeated = F.broadcast(repeated)
     with store.job() as job:
         job.replace("auth_events", events.join(repeated.select("id"), "id", "left_anti").select(events.columns))
-        job.add("auth_events_repeated", events.join(repeated, "id"))
+        job.add("auth_events_repeated", events.where(F.col("id").between(lowest, highest)).join(repeated, "id"))
 
 
 def remove_repeated_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,14 +54,19 @@ def test_repeats_are_removed_once(spark, odd_dir, scratch_dir):
     assert sorted_rows(store.read("auth_events")) == once and store.read("auth_events_repeated").count() == gone.count()
 
 
-def test_removing_repeats_shuffles_no_whole_events(spark, odd_dir, scratch_dir):
-    class Recorded(TableStore):
-        plans = []
+class Recorded(TableStore):
+    """Keeps the plan of each write."""
+
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.plans = []
 
-        def write(self, name, df, *args, **kwargs):
-            self.plans.append(df._jdf.queryExecution().executedPlan().toString())
-            super().write(name, df, *args, **kwargs)
+    def write(self, name, df, *args, **kwargs):
+        self.plans.append(df._jdf.queryExecution().executedPlan().toString())
+        super().write(name, df, *args, **kwargs)
 
+
+def test_removing_repeats_shuffles_no_whole_events(spark, odd_dir, scratch_dir):
     store = Recorded(spark, f"{scratch_dir}/store", tables=odd_dir)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # as if the tables were large
@@ -72,6 +77,18 @@ def test_removing_repeats_shuffles_no_whole_events(spark, odd_dir, scratch_dir):
     assert len(store.plans) == 2 and not [p for p in store.plans if "Exchange hashpartitioning" in p]
 
 
+def test_removed_rows_are_read_from_their_ids_on(spark, scratch_dir):
+    """Made-up events; what was stored before the first repeat needn't be read for the removed rows."""
+    store = Recorded(spark, f"{scratch_dir}/store")
+    event = {"timestamp": NOON, "created_at": NOON, "status": "success"}
+    store.replace("auth_events", frame(spark, AUTH_EVENTS, [event | {"id": n, "user_id": f"u{n % 7}"} for n in range(10)]))
+    upkeep.run_remove_repeated_events(store)
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in store.plans[-1]
+    assert sorted((r.id, r.kept_id) for r in store.read("auth_events_repeated").collect()) == [(7, 0), (8, 1), (9, 2)]
+    upkeep.run_remove_repeated_events(store)
+    assert store.read("auth_events").count() == 7 and store.read("auth_events_repeated").count() == 3
+
+
 def test_repeats_are_found_in_one_read(spark, odd_dir):
     plan = repairs.repeated_events(read_table(spark, odd_dir, "auth_events"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 1
