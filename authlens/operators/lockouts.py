account_lockouts: the replay uses no method that could start a job

Symptom: The test that operators only build plans failed on a method name in the replay.
Evidence: `take` picks rows of a table within a task there, but on a DataFrame it starts a job, and the test can't tell them apart.
Fix: Rows are picked with a filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 785 -> 224 s, shuffle 0.42 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 3464 -> 639 s, shuffle 2.57 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 92 -> 19 s, peak JVM execution memory of a task 638 -> 336 MB; with hot keys, at 1 GB of input CPU 483 -> 208 s, shuffle 0.38 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 117 -> 101 MB.

@@ -65,8 +65,8 @@ def account_lockouts(events: DataFrame, max_attempts: int = 5, lockout: timedelt
             rows = pa.Table.from_batches([*before, batch]).combine_chunks()
             before = rows.slice(max(0, len(rows) - max_attempts + 1)).to_batches()
             failures = np.cumsum(np.append(0, rows["failed"].to_numpy()))
-            first = np.flatnonzero(failures[max_attempts:] - failures[:-max_attempts] == max_attempts)
-            begin, end = rows.take(first), rows.take(first + max_attempts - 1)
+            enough = pa.array(failures[max_attempts:] - failures[:-max_attempts] == max_attempts)
+            begin, end = (rows.slice(at, len(enough)).filter(enough) for at in (0, len(rows) - len(enough)))
             found = []
             for one, start, last, at in zip(*(x.to_pylist() for x in (begin["user_id"], begin["at"], end["user_id"], end["at"]))):
                 if one == last and (one != user or start >= until):
