@@ -44,7 +44,7 @@ def repeated_events(events: DataFrame) -> DataFrame:
     cells = [c for name in events.columns if name not in STORAGE_COLUMNS for c in (F.col(name), F.col(name).isNull())]
     rows = events.where(F.col("timestamp").isNotNull()).select(
         "id", "created_at", F.xxhash64(*cells).alias("h"), F.xxhash64(F.lit(1), *cells[::-1]).alias("g"))
-    kept = F.first("id").over(Window.partitionBy("h", "g").orderBy("created_at", "id"))
+    kept = F.first_value("id").over(Window.partitionBy("h", "g").orderBy("created_at", "id"))
     return rows.select("id", kept.alias("kept_id")).where(F.col("id") != F.col("kept_id"))
 
 
